@@ -18,3 +18,13 @@ def sql_text(name: str) -> str:
 def sql_names() -> list[str]:
     """Names of the queries that have a SQL statement of their result."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def partial_sql_text(name: str) -> str:
+    """DuckDB SQL of every column of query ``name`` but an open one (such as a random id)."""
+    return (SQL_DIR / "partial" / f"{name}.sql").read_text()
+
+
+def partial_sql_names() -> list[str]:
+    """Names of the queries with a SQL statement of all columns but an open one."""
+    return sorted(p.stem for p in (SQL_DIR / "partial").glob("*.sql"))
