@@ -24,14 +24,14 @@ def _col(c: Column | str) -> Column:
 def exact_mean(c: Column | str) -> Column:
     """Mean of the non-null values of a double column, exactly rounded; NaN if any value is NaN."""
     x = _col(c)
-    pos_inf = F.count_if(x == F.lit(float("inf"))) > 0
-    neg_inf = F.count_if(x == F.lit(float("-inf"))) > 0
-    nan = F.count_if(F.isnan(x)) > 0
-    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    inf = F.lit(float("inf"))
+    # One aggregate records which non-finite values occur: 1 = +inf, 2 = -inf, 4 = NaN.
+    flags = F.bit_or(F.when(F.isnan(x), 4).when(x == inf, 1).when(x == -inf, 2).otherwise(0))
+    finite = F.when(~F.isnan(x) & (F.abs(x) != inf), x)
     return (
-        F.when(nan | (pos_inf & neg_inf), F.lit(float("nan")))
-        .when(pos_inf, F.lit(float("inf")))
-        .when(neg_inf, F.lit(float("-inf")))
+        F.when((flags >= 4) | (flags == 3), F.lit(float("nan")))
+        .when(flags == 1, inf)
+        .when(flags == 2, -inf)
         .otherwise(F.avg(finite.try_cast(MEAN_DECIMAL)).cast("double"))
     )
 

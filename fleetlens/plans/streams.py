@@ -23,7 +23,9 @@ from fleetlens.sources.topic import TopicSource, stream_path
 from fleetlens.streaming import jobs
 from fleetlens.workspace import run_folder
 
-BACKFILL = StreamSettings(backfill=True)
+# Process the whole topic and stop; the topic table is one large file, so
+# spread its records over the cores before decoding.
+BACKFILL = StreamSettings(backfill=True, spread_files=True, min_partitions=8)
 
 
 def topic_files(data_dir: str) -> TopicSource:

@@ -91,7 +91,10 @@ class StreamSettings:
 
     ``backfill`` processes everything available and then stops (Spark's
     ``availableNow`` trigger, which still honours the per-batch rate limit);
-    otherwise a micro-batch starts every ``trigger_interval``.
+    otherwise a micro-batch starts every ``trigger_interval``. A Kafka source
+    splits its offsets over ``min_partitions`` tasks; ``spread_files`` does
+    the same for a file source whose few large files would otherwise be
+    decoded by few tasks (one round-robin shuffle of the raw records).
     """
 
     trigger_interval: str = "5 seconds"
@@ -100,6 +103,7 @@ class StreamSettings:
     starting_offsets: str = "earliest"
     fail_on_data_loss: bool = False
     max_files_per_trigger: int | None = None
+    spread_files: bool = False
     backfill: bool = False
     console_rows: int = 10_000
     extra_options: dict[str, str] = field(default_factory=dict)

@@ -31,9 +31,22 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vehicle_alerts")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's cores when the input gives fewer splits.
+
+    Decoding JSON is the costliest per-row step; a topic landed as a few
+    large files would otherwise decode on a few cores. On a large input the
+    scan already has more splits than cores and nothing is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of the telemetry topic as a batch table."""
-    return read_table(spark, data_dir, "telemetry_topic")
+    """The raw records of the telemetry topic as a batch table, spread for decoding."""
+    return spread(read_table(spark, data_dir, "telemetry_topic"))
 
 
 def reading_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,10 @@ def read_topic(spark: SparkSession, source: TopicSource, settings: StreamSetting
         reader = spark.readStream.schema(TOPIC_RECORD)
         if settings.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
-        return reader.parquet(source.path)
+        records = reader.parquet(source.path)
+        if settings.spread_files:
+            records = records.repartition(settings.min_partitions)
+        return records
     raise ValueError(f"unknown topic source kind: {source.kind}")
 
 
@@ -112,11 +115,14 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = ("kafka_partitio
     ``corrupt_record``. A null or empty value or ``{}`` gives all fields null
     and no corrupt record. Works on batch and streaming input.
     """
-    text = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = records.select(*[F.col(c) for c in keep], text.alias("_text"), F.from_json(text, _PAYLOAD, _JSON_OPTIONS).alias("_p"))
-    ts_text = F.col("_p.timestamp")
+    kept = [F.col(c) for c in keep]
+    text = records.select(*kept, F.make_valid_utf8(F.col("value").cast("string")).alias("_text"))
+    # The parse is a one-row generator, so later filters on decoded fields
+    # cannot be pushed beneath it and the JSON is parsed once per record.
+    parsed = text.select(*kept, "_text", F.inline(F.array(F.from_json(F.col("_text"), _PAYLOAD, _JSON_OPTIONS))))
+    ts_text = F.col("timestamp")
     ts = parse_instant(ts_text)
     bad_time = ts_text.isNotNull() & ts.isNull()
-    corrupt = F.coalesce(F.col(f"_p.{CORRUPT_RECORD}"), F.when(bad_time, F.col("_text")))
-    fields = [F.col(f"_p.{c}").alias(c) if c != "timestamp" else ts.alias("timestamp") for c in READING_COLUMNS]
-    return parsed.select(*[F.col(c) for c in keep], *fields, corrupt.alias(CORRUPT_RECORD))
+    corrupt = F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_time, F.col("_text")))
+    fields = [F.col(c) if c != "timestamp" else ts.alias("timestamp") for c in READING_COLUMNS]
+    return parsed.select(*kept, *fields, corrupt.alias(CORRUPT_RECORD))
