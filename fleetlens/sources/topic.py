@@ -123,6 +123,11 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = ("kafka_partitio
     ts_text = F.col("timestamp")
     ts = parse_instant(ts_text)
     bad_time = ts_text.isNotNull() & ts.isNull()
-    corrupt = F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_time, F.col("_text")))
-    fields = [F.col(c) if c != "timestamp" else ts.alias("timestamp") for c in READING_COLUMNS]
+    # Spark's parser stops after the first value, so text with anything but
+    # white space after the closing brace is rejected here.
+    not_object = (F.col("_text") != "") & ~F.col("_text").rlike(r"(?s)^\s*\{.*\}\s*$")
+    corrupt = F.when(not_object, F.col("_text")).otherwise(
+        F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_time, F.col("_text")))
+    )
+    fields = [F.when(~not_object, F.col(c) if c != "timestamp" else ts).alias(c) for c in READING_COLUMNS]
     return parsed.select(*kept, *fields, corrupt.alias(CORRUPT_RECORD))

@@ -40,6 +40,9 @@ CASES = [
     b'{"vehicle_id": "VIN-000000007", "location": {"latitude": null, "longitude": 0.0}}',
     b"[1, 2]",
     b"null",
+    b'{"vehicle_id": "VIN-000000008"} trailing',
+    b"   ",
+    b'  {"vehicle_id": "VIN-000000009"}\n',
 ]
 
 
