@@ -38,10 +38,13 @@ def spread(df: DataFrame) -> DataFrame:
     large files would otherwise decode on a few cores. On a large input the
     scan already has more splits than cores and nothing is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from tests.compare import assert_same_rows
 from tests.reference_decoder import decode, parse_ts
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def _utc_parts(ts):

@@ -14,9 +14,9 @@ from fleetlens.streaming.jobs import processed_readings, record_alerts
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
