@@ -86,6 +86,13 @@ def with_stable_alert_id(df: DataFrame) -> DataFrame:
     return df.withColumn("alert_id", stable_uuid(F.col("vehicle_id"), F.col("timestamp"), F.col("alert_type")))
 
 
+def normalize_alert_columns(alerts: DataFrame) -> DataFrame:
+    """Accept alert tables that name the message column ``message`` instead of ``alert_message``."""
+    if "alert_message" not in alerts.columns and "message" in alerts.columns:
+        return alerts.withColumnRenamed("message", "alert_message")
+    return alerts
+
+
 def stored_alerts(wide: DataFrame) -> DataFrame:
     """Narrow wide alerts to the seven columns of the stored alerts table."""
     return wide.select(*STORED_ALERT_COLUMNS)
