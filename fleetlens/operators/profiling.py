@@ -200,3 +200,29 @@ def stage_counts(frames: dict[str, DataFrame]) -> DataFrame:
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out.withColumn("passed", F.col("row_count") > 0)
+
+
+# Lateness of the streaming window analyses, in seconds: sliding, 5-minute, 10-minute and daily windows.
+DELAY_LIMITS = {"late_1m": 60, "late_5m": 300, "late_10m": 600, "late_24h": 86_400}
+
+
+def arrival_delays(decoded: DataFrame, arrived: str = "broker_ts", limits: dict[str, int] = DELAY_LIMITS) -> DataFrame:
+    """Per UTC arrival day: how late records arrive relative to their event time.
+
+    ``records`` counts every record, ``timed`` those with an event time,
+    ``future`` those whose event time is after their arrival (clock faults),
+    and each ``late_*`` column those arriving more than that many seconds
+    after their event time, i.e. the records a watermark with that lateness
+    could drop. ``max_delay_s`` is the largest delay in seconds.
+    """
+    delay = (F.unix_micros(F.col(arrived)) - F.unix_micros(F.col("timestamp"))) / F.lit(1_000_000.0)
+    day = F.date_format(F.date_from_unix_date(F.floor(F.unix_micros(F.col(arrived)) / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
+    aggs = [
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.col("timestamp")).alias("timed"),
+        F.count_if(delay < 0).alias("future"),
+    ]
+    aggs += [F.count_if(delay > F.lit(float(s))).alias(name) for name, s in limits.items()]
+    aggs.append(F.max(delay).alias("max_delay_s"))
+    return decoded.groupBy(day.alias("arrival_date")).agg(*aggs)
+

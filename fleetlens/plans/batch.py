@@ -314,3 +314,9 @@ def flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.readings(spark, data_dir),
         tables.alerts(spark, data_dir),
     )
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late topic records arrive, per UTC arrival day, against each window's lateness."""
+    return profiling.arrival_delays(decode(tables.topic_records(spark, data_dir), keep=("broker_ts",)))
+

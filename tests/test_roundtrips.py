@@ -129,3 +129,23 @@ def test_approximate_box_plot_stays_within_rank_error(spark, sf):
         assert r.lower_whisker == min(v for v in vals if v >= lo)
         assert r.upper_whisker == max(v for v in vals if v <= hi)
         assert r.outlier_count == sum(1 for v in vals if v < lo or v > hi)
+
+
+def test_arrival_delays_count_late_records_per_arrival_day(spark, sf):
+    rows = pq.read_table(f"{sf}/telemetry_topic.parquet", columns=["value", "broker_ts"]).to_pylist()
+    days = {}
+    for r in rows:
+        arrived = r["broker_ts"].astimezone(dt.timezone.utc)
+        ts = decode(r["value"])[1]
+        d = days.setdefault(arrived.strftime("%Y-%m-%d"), [0, 0, 0, 0, 0, 0, 0, None])
+        d[0] += 1
+        if ts is None:
+            continue
+        delay = (arrived - ts) / dt.timedelta(seconds=1)
+        d[1] += 1
+        d[2] += delay < 0
+        for i, limit in enumerate((60, 300, 600, 86400)):
+            d[3 + i] += delay > limit
+        d[7] = delay if d[7] is None else max(d[7], delay)
+    expected = [(day, *vals) for day, vals in days.items()]
+    assert_same_rows(batch.arrival_delays(spark, sf).collect(), expected, rel=1e-12)
