@@ -44,12 +44,21 @@ def flatten_location(df: DataFrame) -> DataFrame:
     )
 
 
-def retention_tiers(df: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Per stored day: age in days at ``as_of`` and a tier, ``hot`` below N days, ``cold`` below 2N, else ``expired``.
+def with_retention_tier(df: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Add ``age_days`` (``as_of`` minus the row's day) and ``tier``: ``hot`` below N days, ``cold`` below 2N, else ``expired``.
 
-    Marks only; nothing is deleted. A day after ``as_of`` is hot.
+    Marks only; nothing is deleted. A day after ``as_of`` has a negative age and is hot.
     """
-    counts = df.filter(F.col("date_partition").isNotNull()).groupBy("date_partition").agg(F.count(F.lit(1)).alias("readings"))
     age = F.datediff(F.to_date(F.lit(as_of)), F.try_to_date(F.col("date_partition"), "yyyy-MM-dd"))
     tier = F.when(age < days, "hot").when(age < 2 * days, "cold").otherwise("expired")
-    return counts.select("date_partition", age.cast("int").alias("age_days"), tier.alias("tier"), "readings")
+    return df.withColumn("age_days", age.cast("int")).withColumn("tier", tier)
+
+
+def retention_tiers(df: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Per stored day: its reading count, age in days at ``as_of`` and retention tier.
+
+    Rows are counted per day first (a partial aggregate), then each day is
+    marked, so the marking touches one row per day.
+    """
+    counts = df.filter(F.col("date_partition").isNotNull()).groupBy("date_partition").agg(F.count(F.lit(1)).alias("readings"))
+    return with_retention_tier(counts, as_of, days).select("date_partition", "age_days", "tier", "readings")

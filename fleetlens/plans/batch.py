@@ -162,8 +162,8 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = tables.readings(spark, data_dir)
     path = f"{run_folder(spark, 'roundtrip')}/readings"
     for _ in range(2):
-        readings.write.mode("overwrite").parquet(path)
-    return spark.read.schema(PROCESSED).parquet(path)
+        tables.save_parquet(readings, path)
+    return tables.load_parquet(spark, path, PROCESSED)
 
 
 def json_archive(spark: SparkSession, data_dir: str) -> DataFrame:

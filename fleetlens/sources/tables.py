@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fleetlens.schemas import TABLE_SCHEMAS
 
@@ -55,3 +56,14 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export of readings, every cell as text."""
     return read_table(spark, data_dir, "reading_exports")
+
+
+def save_parquet(df: DataFrame, path: str) -> None:
+    """Replace the Parquet folder ``path`` with ``df`` (overwrite mode)."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def load_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder with an explicit schema, in that schema's column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
