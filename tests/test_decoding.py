@@ -43,6 +43,7 @@ CASES = [
     b'{"vehicle_id": "VIN-000000008"} trailing',
     b"   ",
     b'  {"vehicle_id": "VIN-000000009"}\n',
+    b'{"Vehicle_ID": "VIN-000000010", "TIMESTAMP": "2025-03-10T09:41:03Z", "vehicle_speed": 50.0}',
 ]
 
 
@@ -72,3 +73,20 @@ def test_decode_does_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     plain = [r.timestamp for r in decode_readings(df).orderBy("kafka_offset").collect()]
     assert shifted == plain == [dt.datetime(2025, 3, 10, 9, 41, 3), dt.datetime(2025, 3, 10, 23, 59, 59, 500000)]
+
+
+def test_flow_audit_counts_each_stage(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = pq.read_table(f"{data_dir}/telemetry_topic.parquet", columns=["value"]).to_pylist()
+    decoded = sum(1 for r in rows if (lambda d: d[0] is not None and d[1] is not None)(decode(r["value"])))
+    readings = pq.read_metadata(f"{data_dir}/vehicle_telemetry.parquet").num_rows
+    alerts = pq.read_table(f"{data_dir}/vehicle_alerts.parquet", columns=["severity"]).to_pylist()
+    expected = [
+        ("topic", len(rows), True),
+        ("decoded", decoded, decoded > 0),
+        ("stored_readings", readings, True),
+        ("stored_alerts", len(alerts), True),
+        ("critical_alerts", sum(1 for a in alerts if a["severity"] == "HIGH"), True),
+    ]
+    assert_same_rows(batch.flow_audit(spark, data_dir).collect(), expected, rel=0)
+
