@@ -105,5 +105,4 @@ class StreamSettings:
     max_files_per_trigger: int | None = None
     spread_files: bool = False
     backfill: bool = False
-    console_rows: int = 10_000
     extra_options: dict[str, str] = field(default_factory=dict)

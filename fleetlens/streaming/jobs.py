@@ -67,18 +67,6 @@ def start_parquet_sink(
     return _trigger(writer, settings).start()
 
 
-def start_console(df: DataFrame, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
-    """Print each micro-batch untruncated (a debugging sink; batches are bounded by the rate limit)."""
-    writer = (
-        df.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", False)
-        .option("numRows", settings.console_rows)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, settings).start()
-
-
 def start_foreach_batch(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -91,6 +79,20 @@ def start_foreach_batch(
     return _trigger(writer, settings).start()
 
 
+def _print_batch(batch: DataFrame, batch_id: int) -> None:
+    for row in batch.toLocalIterator():
+        print(" | ".join("null" if v is None else str(v) for v in row), flush=True)
+
+
+def start_console(df: DataFrame, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
+    """Print every row of every micro-batch, untruncated, one line per row, on the driver's console.
+
+    Rows are fetched one partition at a time, so the driver never holds a
+    whole micro-batch the way Spark's console sink gathers it.
+    """
+    return start_foreach_batch(df, _print_batch, checkpoint, settings)
+
+
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query ends; when any one fails, stop all of them and raise its error."""
     pending = list(queries)
