@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.stats import exact_mean, finite_or_null, round2
 from fleetlens.functions.text import parse_decimal
+from fleetlens.operators.quantiles import exact_quantiles
 
 SENSORS = ["engine_temperature", "vehicle_speed", "fuel_level"]
 _SHORT = {"engine_temperature": "temp", "vehicle_speed": "speed", "fuel_level": "fuel"}
@@ -61,38 +62,61 @@ def _box(counts: DataFrame, quartiles: DataFrame) -> DataFrame:
     )
 
 
-def sensor_distribution(readings: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+def sensor_distribution(
+    readings: DataFrame, exact: bool = True, accuracy: int = 10_000, distinct_limit: int = 100_000
+) -> DataFrame:
     """Box-plot numbers per (vehicle, sensor): n, quartiles, whiskers (furthest values within 1.5 IQR) and outliers.
 
     Values are first counted per (vehicle, sensor, value), a partial
     aggregate, so a vehicle with a third of all readings ships one row per
     distinct value, not per reading. ``exact`` quartiles interpolate between
-    the sorted values at ``p * (n - 1)`` from those counts; the buffer per
-    group holds its distinct values. For groups with unbounded distinct
-    values, ``exact=False`` uses a fixed-size quantile sketch whose rank
-    error is at most ``n / accuracy``.
+    the sorted values at ``p * (n - 1)``: groups with at most
+    ``distinct_limit`` distinct values are done in one aggregate holding
+    those values; larger groups are narrowed down by rounds of bucket counts
+    (``values_at_ranks``), so no task ever holds a whole large group.
+    ``exact=False`` uses a fixed-size quantile sketch per group instead,
+    with a rank error of at most ``n / accuracy``.
     """
+    keys = ["vehicle_id", "sensor"]
     long = _long_values(readings)
-    counts = long.groupBy("vehicle_id", "sensor", "value").agg(F.count(F.lit(1)).alias("c"))
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
     if exact:
-        q = counts.groupBy("vehicle_id", "sensor").agg(
-            F.sum("c").alias("n"),
-            F.percentile("value", [0.25, 0.5, 0.75], F.col("c")).alias("q"),
-        )
+        quartiles = _exact_quartiles(counts, keys, distinct_limit)
     else:
-        q = long.groupBy("vehicle_id", "sensor").agg(
+        q = long.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"),
         )
-    quartiles = q.select(
-        "vehicle_id", "sensor", F.col("n").cast("bigint").alias("n"),
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-    )
+        quartiles = q.select(
+            *keys, F.col("n").cast("bigint").alias("n"),
+            F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+        )
     return _box(counts, quartiles).select(
         "vehicle_id", "sensor", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"
     )
 
 
+def _exact_quartiles(counts: DataFrame, keys: list[str], distinct_limit: int) -> DataFrame:
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_values"))
+    widest = sizes.agg(F.max("distinct_values")).first()[0]
+
+    def by_aggregate(part: DataFrame) -> DataFrame:
+        q = part.groupBy(*keys).agg(
+            F.sum("c").cast("bigint").alias("n"),
+            F.percentile("value", [0.25, 0.5, 0.75], F.col("c")).alias("q"),
+        )
+        return q.select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+    if widest is None or widest <= distinct_limit:
+        return by_aggregate(counts)
+    small = sizes.filter(F.col("distinct_values") <= distinct_limit).select(*keys)
+    large = sizes.filter(F.col("distinct_values") > distinct_limit).select(*keys)
+    by_rounds = exact_quantiles(counts.join(large, keys), keys, [0.25, 0.5, 0.75], window=distinct_limit).select(
+        *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
+    return by_aggregate(counts.join(small, keys)).unionByName(by_rounds)
+
+
 def position_density(exports: DataFrame, cell: str = "0.01") -> DataFrame:
     """Readings per GPS grid cell, computed exactly on the decimal text of the coordinates.
 
