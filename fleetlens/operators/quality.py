@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import parse_instant
 from fleetlens.functions.time import utc_date
 from fleetlens.settings import ValidRanges
 
@@ -34,6 +35,13 @@ def _in_range(c: Column, bounds: tuple[float, float]) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(bounds[0])) & (c <= F.lit(bounds[1]))
 
 
+def _plausible_time(ts: Column, ranges: ValidRanges) -> Column:
+    ok = ts.isNotNull() & (F.year(utc_date(ts)) >= F.lit(ranges.min_year))
+    if ranges.max_timestamp is not None:
+        ok = ok & (ts <= parse_instant(F.lit(ranges.max_timestamp)))
+    return ok
+
+
 def violations(
     ranges: ValidRanges = ValidRanges(),
     latitude: Column | None = None,
@@ -44,7 +52,7 @@ def violations(
 
     A null field fails; numbers also fail outside their inclusive range (NaN
     is outside every range); the timestamp fails before ``ranges.min_year``
-    (UTC). ``latitude``/``longitude`` default to the fields of ``location``,
+    (UTC) or, when set, after ``ranges.max_timestamp``. ``latitude``/``longitude`` default to the fields of ``location``,
     so a null location fails both. With ``corrupt``, a non-null corrupt
     record is listed first as ``corrupt_record``.
     """
@@ -53,7 +61,7 @@ def violations(
     ts = F.col("timestamp")
     checks = [
         ("vehicle_id", F.col("vehicle_id").isNotNull()),
-        ("timestamp", ts.isNotNull() & (F.year(utc_date(ts)) >= F.lit(ranges.min_year))),
+        ("timestamp", _plausible_time(ts, ranges)),
         ("engine_temperature", _in_range(F.col("engine_temperature"), ranges.temperature)),
         ("vehicle_speed", _in_range(F.col("vehicle_speed"), ranges.speed)),
         ("fuel_level", _in_range(F.col("fuel_level"), ranges.fuel)),

@@ -83,6 +83,9 @@ class ValidRanges:
     latitude: tuple[float, float] = (-90.0, 90.0)
     longitude: tuple[float, float] = (-180.0, 180.0)
     min_year: int = 2024
+    # Optional latest plausible event time (ISO-8601 text, UTC). One far-future
+    # clock fault would otherwise advance a stream's watermark for every vehicle.
+    max_timestamp: str | None = None
 
 
 @dataclass(frozen=True)

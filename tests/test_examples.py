@@ -175,3 +175,12 @@ def test_validation_lists_violations_in_field_order(spark):
         (["vehicle_id", "timestamp", "engine_temperature", "latitude", "longitude"], False),
         ([], True),
     ]
+
+
+def test_validation_can_reject_far_future_clock_faults(spark):
+    rows = [("V", dt.datetime(2038, 1, 19, 3, 14, 7), 90.0, 100.0, 50.0, True, (19.43, -99.13)), ("V", T0, 90.0, 100.0, 50.0, True, (19.43, -99.13))]
+    ranges = quality.ValidRanges(max_timestamp="2025-04-30T00:00:00Z")
+    got = [r.violations for r in quality.validate_readings(spark.createDataFrame(rows, FLAT), ranges).collect()]
+    assert got == [["timestamp"], []]
+    assert [r.violations for r in quality.validate_readings(spark.createDataFrame(rows, FLAT)).collect()] == [[], []]
+
