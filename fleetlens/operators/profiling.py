@@ -250,3 +250,41 @@ def arrival_delays(decoded: DataFrame, arrived: str = "broker_ts", limits: dict[
     aggs.append(F.max(delay).alias("max_delay_s"))
     return decoded.groupBy(day.alias("arrival_date")).agg(*aggs)
 
+
+def duplicate_deliveries(records: DataFrame, within_s: int = 30) -> DataFrame:
+    """Per UTC arrival day: records, and those repeating an earlier record's key and value within ``within_s`` seconds.
+
+    Producers retry, so the same message can arrive twice. A record is a
+    repeat when the previous arrival of the same (key, value) is at most
+    ``within_s`` seconds earlier. Instead of sorting each (key, value) group
+    (one group of identical copies can hold a large share of all records),
+    arrivals are cut into ``within_s`` buckets: every record but the first
+    of its bucket is a repeat, and the first one is a repeat when the
+    previous bucket's last arrival is close enough. That needs only
+    aggregates per (group, bucket) and an equi-join of those aggregates.
+    """
+    span = within_s * 1_000_000
+    t = F.unix_micros(F.col("broker_ts"))
+    keyed = records.select(
+        F.col("msg_key").alias("k"),
+        F.md5(F.coalesce(F.col("value"), F.lit(b""))).alias("h"),
+        F.col("value").isNull().alias("null_value"),
+        t.alias("t"),
+        F.floor(t / F.lit(span)).alias("bucket"),
+    )
+    group = ["k", "h", "null_value"]
+    buckets = keyed.groupBy(*group, "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("first_t"), F.max("t").alias("last_t")
+    )
+    previous = buckets.select(
+        *group, (F.col("bucket") + 1).alias("bucket"), F.col("last_t").alias("previous_last_t")
+    )
+    joined = buckets.join(previous, [buckets[c].eqNullSafe(previous[c]) for c in [*group, "bucket"]], "left").select(
+        buckets["*"], previous["previous_last_t"]
+    )
+    repeats = (F.col("n") - 1) + F.when(F.col("first_t") - F.col("previous_last_t") <= F.lit(span), 1).otherwise(0)
+    day = F.date_format(F.date_from_unix_date(F.floor(F.col("first_t") / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
+    return joined.groupBy(day.alias("arrival_date")).agg(
+        F.sum("n").cast("bigint").alias("records"), F.sum(repeats).cast("bigint").alias("duplicates")
+    )
+

@@ -320,3 +320,8 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late topic records arrive, per UTC arrival day, against each window's lateness."""
     return profiling.arrival_delays(decode(tables.topic_records(spark, data_dir), keep=("broker_ts",)))
 
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records per UTC arrival day, and how many repeat an earlier message within 30 seconds."""
+    return profiling.duplicate_deliveries(tables.read_table(spark, data_dir, "telemetry_topic"))
+

@@ -59,7 +59,7 @@ BATCH_QUERIES = [
     "maintenance_candidates", "topic_maintenance_candidates", "daily_fuel_usage", "daily_violations",
     "vehicle_summary", "sensor_distribution", "sensor_distribution_approx", "position_density",
     "vehicle_report", "decode_readings", "driving_patterns", "window_anomalies",
-    "maintenance_forecast", "rolling_metrics", "arrival_delays",
+    "maintenance_forecast", "rolling_metrics", "arrival_delays", "duplicate_deliveries",
 ]
 
 

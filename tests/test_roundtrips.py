@@ -149,3 +149,21 @@ def test_arrival_delays_count_late_records_per_arrival_day(spark, sf):
         d[7] = delay if d[7] is None else max(d[7], delay)
     expected = [(day, *vals) for day, vals in days.items()]
     assert_same_rows(batch.arrival_delays(spark, sf).collect(), expected, rel=1e-12)
+
+
+def test_duplicate_deliveries_match_sorting_each_message_group(spark, sf):
+    rows = pq.read_table(f"{sf}/telemetry_topic.parquet", columns=["msg_key", "value", "broker_ts"]).to_pylist()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["msg_key"], r["value"]), []).append(r["broker_ts"].astimezone(dt.timezone.utc))
+    days = {}
+    for times in groups.values():
+        times.sort()
+        for i, t in enumerate(times):
+            d = days.setdefault(t.strftime("%Y-%m-%d"), [0, 0])
+            d[0] += 1
+            d[1] += i > 0 and t - times[i - 1] <= dt.timedelta(seconds=30)
+    expected = [(day, *v) for day, v in days.items()]
+    actual = batch.duplicate_deliveries(spark, sf)
+    assert_same_rows(actual.collect(), expected, rel=0)
+    assert sum(v[1] for v in days.values()) > 0
