@@ -19,7 +19,7 @@ from fleetlens.plans import params as P
 from fleetlens.schemas import LOCATION, PROCESSED, PROCESSED_COLUMNS, READING_COLUMNS, WIDE_ALERT
 from fleetlens.settings import StreamSettings
 from fleetlens.sources.tables import table_path
-from fleetlens.sources.topic import TopicSource, stream_path
+from fleetlens.sources.topic import TopicSource, read_topic, stream_path
 from fleetlens.streaming import jobs
 from fleetlens.workspace import run_folder
 
@@ -46,7 +46,7 @@ def read_stored_alerts(spark: SparkSession, path: str) -> DataFrame:
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every topic record into stored processed readings partitioned by day."""
     root = run_folder(spark, "ingest-readings")
-    processed = jobs.processed_readings(jobs.read_topic(spark, topic_files(data_dir), BACKFILL))
+    processed = jobs.processed_readings(read_topic(spark, topic_files(data_dir), BACKFILL))
     q = jobs.start_parquet_sink(processed, f"{root}/readings", f"{root}/checkpoints/readings", BACKFILL, ["date_partition"])
     jobs.await_all(spark, [q])
     return read_stored_readings(spark, f"{root}/readings")
@@ -57,7 +57,7 @@ def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "ingest-alerts")
     source = topic_files(data_dir)
     alerts = jobs.record_alerts(
-        jobs.processed_readings(jobs.read_topic(spark, source, BACKFILL), keep_offsets=True)
+        jobs.processed_readings(read_topic(spark, source, BACKFILL), keep_offsets=True)
     ).select(*WIDE_ALERT.fieldNames())
     queries = [
         jobs.start_parquet_sink(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", BACKFILL, ["date_partition"]),

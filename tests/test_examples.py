@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.functions.time import with_time_columns
 from fleetlens.operators import alerts as al

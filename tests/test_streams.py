@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import alerts as al
 from fleetlens.operators import windows
 from fleetlens.operators.quality import with_violations
-from fleetlens.plans import batch, streams
+from fleetlens.plans import streams
 from fleetlens.schemas import READING_COLUMNS
 from fleetlens.sources import tables
 from fleetlens.sources.topic import decode_readings
