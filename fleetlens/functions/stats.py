@@ -4,7 +4,9 @@ A double sum depends on the order Spark happens to add partial sums in, so a
 mean of one-decimal readings that is exactly 100.0 can come out as
 100.00000000000001 and cross a strict threshold on one run but not another.
 Summing exact decimals removes that: the mean is the exact quotient, taken
-as the nearest double. NaN and infinities keep their IEEE meaning.
+as the nearest double. NaN and infinities keep their IEEE meaning. Decimal
+sums cost about three times a double sum, so they are used where a label,
+a filter or a rounding is drawn from the mean, not for reported-only means.
 """
 
 from __future__ import annotations

@@ -191,9 +191,9 @@ def vehicle_report(readings: DataFrame, alerts: DataFrame) -> DataFrame:
         .groupBy("vehicle_id")
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            exact_mean(finite_or_null("engine_temperature")).alias("avg_temp"),
+            F.avg(finite_or_null("engine_temperature")).alias("avg_temp"),
             F.max(finite_or_null("engine_temperature")).alias("max_temp"),
-            exact_mean(finite_or_null("vehicle_speed")).alias("avg_speed"),
+            F.avg(finite_or_null("vehicle_speed")).alias("avg_speed"),
             F.max(finite_or_null("vehicle_speed")).alias("max_speed"),
             F.min(finite_or_null("fuel_level")).alias("min_fuel"),
         )

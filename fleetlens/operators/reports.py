@@ -2,7 +2,9 @@
 
 Each report reads one table, filters on ``date_partition`` first (pruning
 day folders and pushing the test into the Parquet scan), aggregates with a
-partial aggregate before the shuffle, and filters groups afterwards.
+partial aggregate before the shuffle, and filters groups afterwards. A mean
+that a priority label is drawn from is an exact decimal mean; means that are
+only reported use Spark's double average.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def temperature_outliers(
         df.filter(F.col("date_partition") == F.lit(day))
         .groupBy("vehicle_id")
         .agg(
-            exact_mean("engine_temperature").alias("avg_temp"),
+            F.avg("engine_temperature").alias("avg_temp"),
             F.max("engine_temperature").alias("max_temp"),
             F.min("engine_temperature").alias("min_temp"),
             F.stddev_samp("engine_temperature").alias("std_temp"),
@@ -49,8 +51,8 @@ def speed_profile(
         .groupBy(bucket.cast("bigint").alias("speed_range"))
         .agg(
             F.count(F.lit(1)).alias("frequency"),
-            exact_mean("fuel_level").alias("avg_fuel_level"),
-            exact_mean("engine_temperature").alias("avg_engine_temp"),
+            F.avg("fuel_level").alias("avg_fuel_level"),
+            F.avg("engine_temperature").alias("avg_engine_temp"),
         )
         .orderBy(F.asc_nulls_last("speed_range"))
     )
@@ -72,7 +74,7 @@ def maintenance_candidates(
             exact_mean("engine_temperature").alias("avg_temp"),
             F.max("engine_temperature").alias("max_temp"),
             F.count_if(temp > F.lit(hot)).alias("high_temp_events"),
-            exact_mean("vehicle_speed").alias("avg_speed"),
+            F.avg("vehicle_speed").alias("avg_speed"),
             F.max("vehicle_speed").alias("max_speed"),
             F.min("fuel_level").alias("min_fuel"),
         )
@@ -96,8 +98,8 @@ def daily_fuel_usage(df: DataFrame, start: str, end: str, more_than: int = 100)
         df.filter(F.col("date_partition").between(F.lit(start), F.lit(end)))
         .groupBy("vehicle_id", "date_partition")
         .agg(
-            exact_mean("vehicle_speed").alias("avg_speed"),
-            exact_mean("fuel_level").alias("avg_fuel"),
+            F.avg("vehicle_speed").alias("avg_speed"),
+            F.avg("fuel_level").alias("avg_fuel"),
             F.count(F.lit(1)).alias("readings_count"),
             (F.max("fuel_level") - F.min("fuel_level")).alias("fuel_consumption"),
         )
