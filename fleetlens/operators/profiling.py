@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.stats import exact_mean, finite_or_null, round2
 from fleetlens.functions.text import parse_decimal
 from fleetlens.operators.quantiles import exact_quantiles
+from fleetlens.workspace import ensure_checkpoint_dir
 
 SENSORS = ["engine_temperature", "vehicle_speed", "fuel_level"]
 _SHORT = {"engine_temperature": "temp", "vehicle_speed": "speed", "fuel_level": "fuel"}
@@ -81,6 +82,10 @@ def sensor_distribution(
     long = _long_values(readings)
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
     if exact:
+        # The counts feed the size check, the quartiles and the whiskers:
+        # compute them once and keep them in the shared checkpoint folder.
+        ensure_checkpoint_dir(readings.sparkSession)
+        counts = counts.checkpoint()
         quartiles = _exact_quartiles(counts, keys, distinct_limit)
     else:
         q = long.groupBy(*keys).agg(

@@ -80,8 +80,10 @@ def start_foreach_batch(
 
 
 def _print_batch(batch: DataFrame, batch_id: int) -> None:
-    for row in batch.toLocalIterator():
-        print(" | ".join("null" if v is None else str(v) for v in row), flush=True)
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in batch.columns]
+    lines = batch.select(F.concat_ws(" | ", *cells).alias("line"))
+    for (line,) in lines.toLocalIterator():
+        print(line)
 
 
 def start_console(df: DataFrame, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
@@ -94,7 +96,10 @@ def start_console(df: DataFrame, checkpoint: str, settings: StreamSettings) -> S
 
 
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait until every query ends; when any one fails, stop all of them and raise its error."""
+    """Wait until every query ends; when any one fails, stop all of them and raise its error.
+
+    ``timeout_s`` is how often the queries are polled (default 0.2 s).
+    """
     pending = list(queries)
     while pending:
         for q in list(pending):
@@ -106,7 +111,7 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s:
                         other.stop()
                     raise err
         if pending:
-            pending[0].awaitTermination(timeout_s if timeout_s is not None else 1.0)
+            pending[0].awaitTermination(timeout_s if timeout_s is not None else 0.2)
 
 
 @dataclass(frozen=True)
