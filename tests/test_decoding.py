@@ -90,3 +90,25 @@ def test_flow_audit_counts_each_stage(spark, data_root):
     ]
     assert_same_rows(batch.flow_audit(spark, data_dir).collect(), expected, rel=0)
 
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_maintenance_report_matches_sql_over_plain_python_decoding(spark, data_root, folder):
+    import duckdb
+    import pyarrow as pa
+
+    from fleetlens.plans import sql_text
+
+    data_dir = f"{data_root}/{folder}"
+    rows = []
+    for r in pq.read_table(f"{data_dir}/telemetry_topic.parquet", columns=["value"]).to_pylist():
+        vid, ts, temp, speed, fuel = decode(r["value"])[:5]
+        if ts is not None:
+            rows.append((vid, temp, speed, fuel, ts.strftime("%Y-%m-%d")))
+    names = ["vehicle_id", "engine_temperature", "vehicle_speed", "fuel_level", "date_partition"]
+    types = [pa.string(), pa.float64(), pa.float64(), pa.float64(), pa.string()]
+    readings = pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(zip(names, types))})
+    con = duckdb.connect()
+    con.register("vehicle_telemetry", readings)
+    expected = con.execute(sql_text("maintenance_candidates")).fetchall()
+    assert_same_rows(batch.topic_maintenance_candidates(spark, data_dir).collect(), expected)
