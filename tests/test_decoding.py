@@ -8,7 +8,7 @@ import pytest
 from fleetlens.plans import batch
 from fleetlens.sources.topic import decode_readings
 from tests.compare import assert_same_rows
-from tests.reference_decoder import decode
+from tests.plain_decoder import decode
 
 
 def _expected(path):

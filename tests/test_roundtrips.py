@@ -14,7 +14,7 @@ from fleetlens.schemas import PROCESSED_COLUMNS, READING_COLUMNS
 from fleetlens.sources import tables
 from fleetlens.sources.topic import decode_readings
 from tests.compare import assert_same_rows
-from tests.reference_decoder import decode, parse_ts
+from tests.plain_decoder import decode, parse_ts
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
