@@ -120,14 +120,23 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = ("kafka_partitio
     # The parse is a one-row generator, so later filters on decoded fields
     # cannot be pushed beneath it and the JSON is parsed once per record.
     parsed = text.select(*kept, "_text", F.inline(F.array(F.from_json(F.col("_text"), _PAYLOAD, _JSON_OPTIONS))))
-    ts_text = F.col("timestamp")
-    ts = parse_instant(ts_text)
-    bad_time = ts_text.isNotNull() & ts.isNull()
-    # Spark's parser stops after the first value, so text with anything but
-    # white space after the closing brace is rejected here.
-    not_object = (F.col("_text") != "") & ~F.col("_text").rlike(r"(?s)^\s*\{.*\}\s*$")
-    corrupt = F.when(not_object, F.col("_text")).otherwise(
+    # Spark's parser marks text that does not start with an object as
+    # corrupt, but stops after the first value, so text ending in anything
+    # but white space after the object's closing brace is rejected here.
+    # The parsed instant and this test come from a second one-row generator:
+    # a later filter (on the day, say) then lands above it instead of
+    # copying the parsing into its own condition.
+    t = F.col("_text")
+    trailing = (F.substring(t, -1, 1) != "}") & ~t.rlike("\\}\\s*$")
+    derived = F.struct(
+        parse_instant(F.col("timestamp")).alias("_ts"),
+        ((t != "") & F.col(CORRUPT_RECORD).isNull() & trailing).alias("_not_object"),
+    )
+    checked = parsed.select(*kept, "_text", *READING_COLUMNS, CORRUPT_RECORD, F.inline(F.array(derived)))
+    ok = ~F.col("_not_object")
+    bad_time = F.col("timestamp").isNotNull() & F.col("_ts").isNull()
+    corrupt = F.when(F.col("_not_object"), F.col("_text")).otherwise(
         F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_time, F.col("_text")))
     )
-    fields = [F.when(~not_object, F.col(c) if c != "timestamp" else ts).alias(c) for c in READING_COLUMNS]
-    return parsed.select(*kept, *fields, corrupt.alias(CORRUPT_RECORD))
+    fields = [F.when(ok, F.col("_ts" if c == "timestamp" else c)).alias(c) for c in READING_COLUMNS]
+    return checked.select(*kept, *fields, corrupt.alias(CORRUPT_RECORD))
