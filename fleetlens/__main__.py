@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job over the tables below --data")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--out", help="write the result here as Parquet; otherwise print 20 rows")
+    run.add_argument("--out", help="write the result here as Parquet (a new folder); otherwise print 20 rows")
     ingest = sub.add_parser("ingest", help="start the streaming ingest from Kafka")
     ingest.add_argument("--servers", required=True)
     ingest.add_argument("--topic", default="vehicle-telemetry")
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         df = jobs()[args.job](spark, args.data)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(20, truncate=False)
     else:

@@ -124,7 +124,7 @@ def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts routed to the notification topics, written partitioned by topic and read back."""
     routed = al.route_alerts(tables.alerts(spark, data_dir))
     path = f"{run_folder(spark, 'routed-alerts')}/alerts"
-    routed.write.mode("overwrite").partitionBy("topic").parquet(path)
+    routed.write.partitionBy("topic").parquet(path)
     schema = T.StructType(STORED_ALERT.fields + [T.StructField("topic", T.StringType())])
     return spark.read.schema(schema).parquet(path).select("topic", *STORED_ALERT_COLUMNS)
 
@@ -161,8 +161,9 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored readings overwritten twice as Parquet and read back with their own schema."""
     readings = tables.readings(spark, data_dir)
     path = f"{run_folder(spark, 'roundtrip')}/readings"
+    # Overwrite twice: the second write replaces the first, which this run made.
     for _ in range(2):
-        tables.save_parquet(readings, path)
+        tables.save_parquet(readings, path, mode="overwrite")
     return tables.load_parquet(spark, path, PROCESSED)
 
 
@@ -197,11 +198,11 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "catalog")
     write_partitioned(tables.readings(spark, data_dir), f"{root}/readings", ["date_partition"])
     write_partitioned(tables.alerts(spark, data_dir), f"{root}/alerts", ["date_partition"])
-    register_table(spark, P.READINGS_TABLE, f"{root}/readings", PROCESSED, ["date_partition"])
-    register_table(spark, P.ALERTS_TABLE, f"{root}/alerts", STORED_ALERT, ["date_partition"])
+    readings = register_table(spark, P.READINGS_TABLE, f"{root}/readings", PROCESSED, ["date_partition"])
+    alerts = register_table(spark, P.ALERTS_TABLE, f"{root}/alerts", STORED_ALERT, ["date_partition"])
     zero = F.lit(0).cast("bigint")
-    r = spark.table(P.READINGS_TABLE).groupBy("date_partition").agg(F.count(F.lit(1)).alias("readings"))
-    a = spark.table(P.ALERTS_TABLE).groupBy("date_partition").agg(F.count(F.lit(1)).alias("alerts"))
+    r = spark.table(readings).groupBy("date_partition").agg(F.count(F.lit(1)).alias("readings"))
+    a = spark.table(alerts).groupBy("date_partition").agg(F.count(F.lit(1)).alias("alerts"))
     both = r.withColumn("alerts", zero).unionByName(a.withColumn("readings", zero))
     return both.groupBy("date_partition").agg(
         F.sum("readings").cast("bigint").alias("readings"), F.sum("alerts").cast("bigint").alias("alerts")

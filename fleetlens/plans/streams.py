@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from fleetlens.operators import windows
 from fleetlens.plans import params as P
-from fleetlens.schemas import LOCATION, PROCESSED, PROCESSED_COLUMNS, READING_COLUMNS, WIDE_ALERT
+from fleetlens.schemas import PROCESSED, PROCESSED_COLUMNS, READING, READING_COLUMNS, WIDE_ALERT
 from fleetlens.settings import StreamSettings
+from fleetlens.sources.catalog import create_external_table
 from fleetlens.sources.tables import table_path
 from fleetlens.sources.topic import TopicSource, read_topic, stream_path
 from fleetlens.streaming import jobs
@@ -97,13 +98,10 @@ def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the decoded stream to the catalog table of streamed readings and read it by name."""
     root = run_folder(spark, "stream-table")
-    name = P.STREAM_TABLE
-    cols = "kafka_partition int, kafka_offset bigint, vehicle_id string, timestamp timestamp, " + (
-        "engine_temperature double, vehicle_speed double, fuel_level double, brake_status boolean, "
-        f"location {LOCATION.simpleString()}"
+    schema = T.StructType(
+        [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())] + list(READING.fields)
     )
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{root}/table'")
+    name = create_external_table(spark, P.STREAM_TABLE, schema, f"{root}/table")
     q = jobs.start_table_append(spark, topic_files(data_dir), name, f"{root}/checkpoints/table", BACKFILL)
     jobs.await_all(spark, [q])
     return spark.table(name).select("kafka_partition", "kafka_offset", *READING_COLUMNS)
@@ -127,7 +125,7 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "alert-counts")
     q = jobs.start_alert_counts(spark, topic_files(data_dir), f"{root}/counts", f"{root}/checkpoints/counts", BACKFILL)
     jobs.await_all(spark, [q])
-    return spark.read.schema("alert_type string, alert_count bigint").parquet(f"{root}/counts")
+    return jobs.latest_alert_counts(spark, f"{root}/counts")
 
 
 def _window_job(spark: SparkSession, data_dir: str, name: str, analysis: Callable[..., DataFrame], lateness: str) -> DataFrame:

@@ -58,9 +58,9 @@ def reading_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_exports")
 
 
-def save_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet folder ``path`` with ``df`` (overwrite mode)."""
-    df.write.mode("overwrite").parquet(path)
+def save_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet to ``path``; an existing folder is an error unless ``mode`` says otherwise."""
+    df.write.mode(mode).parquet(path)
 
 
 def load_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

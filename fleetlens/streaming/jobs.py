@@ -188,19 +188,27 @@ def start_alert_counts(
     checkpoint: str,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
-    """Running alert counts per type; after each micro-batch the full counts replace the table at ``path``.
+    """Running alert counts per type; after each micro-batch the full counts go to ``path/batch_id=<id>``.
 
     The counts live in the query's state store (checkpointed), so a restart
-    continues from them; rewriting the whole small table per batch is
-    idempotent when a batch is replayed.
+    continues from them. Each micro-batch writes its own folder, so earlier
+    counts are kept and a replayed batch only rewrites its own attempt;
+    ``latest_alert_counts`` reads the newest.
     """
     alerts = record_alerts(processed_readings(read_topic(spark, source, settings), keep_offsets=True))
     counts = alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("alert_count"))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return start_foreach_batch(counts, replace, checkpoint, settings, output_mode="complete")
+    return start_foreach_batch(counts, write_batch, checkpoint, settings, output_mode="complete")
+
+
+def latest_alert_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts written by the newest micro-batch of ``start_alert_counts``."""
+    batches = spark.read.schema("alert_type string, alert_count bigint, batch_id bigint").parquet(path)
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(newest, "batch_id").select("alert_type", "alert_count")
 
 
 def start_validated_ingest(

@@ -10,7 +10,7 @@ from fleetlens.operators import reports, selection
 from fleetlens.plans import batch
 from fleetlens.schemas import PROCESSED
 from fleetlens.sources import tables
-from fleetlens.sources.catalog import write_partitioned
+from fleetlens.sources.catalog import qualified, write_partitioned
 from fleetlens.workspace import run_folder
 
 
@@ -48,7 +48,7 @@ def test_report_reads_only_the_columns_it_needs(spark, sf):
 
 def test_catalog_table_filter_reads_only_matching_days(spark, sf):
     batch.catalog_scan(spark, sf)
-    plan = plan_text(spark.table("vehicle_telemetry").filter("date_partition = '2025-03-25'"))
+    plan = plan_text(spark.table(qualified(spark, "vehicle_telemetry")).filter("date_partition = '2025-03-25'"))
     assert re.search(r"PartitionFilters: \[.*date_partition", plan)
 
 

@@ -33,3 +33,16 @@ def test_alerts_with_a_message_column_are_accepted(spark):
     df = spark.createDataFrame(rows, "alert_id string, vehicle_id string, timestamp timestamp, alert_type string, message string, severity string")
     [r] = alert_records(normalize_alert_columns(df)).collect()
     assert r.alert_message == "Low fuel level: 5.0%" and (r.year, r.month, r.day) == ("2025", "03", "10")
+
+
+def test_registering_never_replaces_a_table_it_did_not_make(spark):
+    import pytest
+
+    from fleetlens.schemas import STORED_ALERT
+    from fleetlens.sources.catalog import register_table
+
+    spark.sql("CREATE TABLE IF NOT EXISTS someone_elses_alerts (a int) USING parquet")
+    with pytest.raises(ValueError):
+        register_table(spark, "someone_elses_alerts", run_folder(spark, "catalog-test"), STORED_ALERT)
+    assert spark.catalog.tableExists("someone_elses_alerts")
+    spark.sql("DROP TABLE someone_elses_alerts")
