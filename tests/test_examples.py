@@ -183,3 +183,17 @@ def test_validation_can_reject_far_future_clock_faults(spark):
     assert got == [["timestamp"], []]
     assert [r.violations for r in quality.validate_readings(spark.createDataFrame(rows, FLAT)).collect()] == [[], []]
 
+
+
+def test_time_parts_before_1970_and_at_day_edges(spark):
+    rows = [
+        ("V", dt.datetime(1969, 12, 31, 23, 59, 59, 500000), 1.0, 1.0, 1.0, True, None),
+        ("V", dt.datetime(2038, 1, 19, 0, 0, 0), 1.0, 1.0, 1.0, True, None),
+        ("V", None, 1.0, 1.0, 1.0, True, None),
+    ]
+    got = [tuple(r) for r in readings(spark, rows).select("year", "month", "day", "hour", "minute", "date_partition", "partition_key").collect()]
+    assert got == [
+        ("1969", "12", "31", "23", "59", "1969-12-31", "1969/12/31/23/59"),
+        ("2038", "01", "19", "00", "00", "2038-01-19", "2038/01/19/00/00"),
+        (None,) * 7,
+    ]

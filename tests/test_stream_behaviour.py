@@ -112,3 +112,23 @@ def test_decode_works_on_a_stream_and_a_batch_alike(spark):
     batch = decode_readings(spark.createDataFrame(rows, TOPIC_RECORD)).select(*READING_COLUMNS)
     assert sorted(spark.table("decoded_stream").collect()) == sorted(batch.collect())
     assert spark.table("decoded_stream").filter(F.col("timestamp").isNull()).count() == 0
+
+
+def test_validated_ingest_quarantines_with_text_and_reasons(spark):
+    root = run_folder(spark, "validated")
+    landing = f"{root}/landing"
+    good = record(0, 1, speed=80.0)
+    cold = record(1, 2, speed=80.0)
+    cold = cold[:4] + (cold[4].replace(b'"engine_temperature": 91.0', b'"engine_temperature": 20.0'),) + cold[5:]
+    # A made-up broken payload for the test.
+    broken = (0, 2, "vehicle-telemetry", None, b'{"vehicle_id": "VIN-000000001", "timestamp": "2025-03', BASE)
+    land(spark, landing, [good, cold, broken])
+    queries = jobs.start_validated_ingest(
+        spark, TopicSource(kind="files", path=landing), f"{root}/valid", f"{root}/quarantine", f"{root}/ck",
+        StreamSettings(backfill=True),
+    )
+    jobs.await_all(spark, queries)
+    assert [r.kafka_offset for r in spark.read.parquet(f"{root}/valid").collect()] == [0]
+    bad = {r.kafka_offset: r for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert bad[1].violations == ["engine_temperature"] and "20.0" in bad[1].value_text
+    assert bad[2].violations[0] == "corrupt_record" and bad[2].value_text.endswith('"2025-03')
