@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
         source = TopicSource(kind="kafka", servers=args.servers, topic=args.topic)
         paths = PipelinePaths(args.readings, args.alerts, args.checkpoints)
         queries = start_pipeline(spark, source, paths, StreamSettings(backfill=args.backfill), console=args.console)
-        await_all(spark, queries)
+        await_all(queries)
 
 
 if __name__ == "__main__":

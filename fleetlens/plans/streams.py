@@ -49,7 +49,7 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "ingest-readings")
     processed = jobs.processed_readings(read_topic(spark, topic_files(data_dir), BACKFILL))
     q = jobs.start_parquet_sink(processed, f"{root}/readings", f"{root}/checkpoints/readings", BACKFILL, ["date_partition"])
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
     return read_stored_readings(spark, f"{root}/readings")
 
 
@@ -64,7 +64,7 @@ def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.start_parquet_sink(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", BACKFILL, ["date_partition"]),
         jobs.start_console(alerts, f"{root}/checkpoints/console", BACKFILL),
     ]
-    jobs.await_all(spark, queries)
+    jobs.await_all(queries)
     return read_stored_alerts(spark, f"{root}/alerts")
 
 
@@ -72,7 +72,7 @@ def telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole streaming application; one row per stored sink with its row count."""
     root = run_folder(spark, "telemetry-stream")
     paths = jobs.PipelinePaths(f"{root}/readings", f"{root}/alerts", f"{root}/checkpoints")
-    jobs.await_all(spark, jobs.start_pipeline(spark, topic_files(data_dir), paths, BACKFILL, console=True))
+    jobs.await_all(jobs.start_pipeline(spark, topic_files(data_dir), paths, BACKFILL, console=True))
     readings = read_stored_readings(spark, paths.readings).agg(F.count(F.lit(1)).alias("row_count"))
     alerts = read_stored_alerts(spark, paths.alerts).agg(F.count(F.lit(1)).alias("row_count"))
     return readings.select(F.lit("readings").alias("sink"), "row_count").unionByName(
@@ -86,7 +86,7 @@ def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = jobs.start_validated_ingest(
         spark, topic_files(data_dir), f"{root}/valid", f"{root}/quarantine", f"{root}/checkpoints", BACKFILL
     )
-    jobs.await_all(spark, queries)
+    jobs.await_all(queries)
     schema = T.StructType(
         [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())]
         + list(PROCESSED.fields[:7])
@@ -103,7 +103,7 @@ def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     name = create_external_table(spark, P.STREAM_TABLE, schema, f"{root}/table")
     q = jobs.start_table_append(spark, topic_files(data_dir), name, f"{root}/checkpoints/table", BACKFILL)
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
     return spark.table(name).select("kafka_partition", "kafka_offset", *READING_COLUMNS)
 
 
@@ -111,7 +111,7 @@ def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts routed to the notification topics as they arrive, stored partitioned by topic."""
     root = run_folder(spark, "alert-routing")
     q = jobs.start_alert_routing(spark, topic_files(data_dir), f"{root}/routed", f"{root}/checkpoints/routed", BACKFILL)
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
     schema = (
         "kafka_partition int, kafka_offset bigint, vehicle_id string, timestamp timestamp, "
         "alert_type string, alert_message string, severity string, topic string"
@@ -124,7 +124,7 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running alert counts per type, as stored after the last micro-batch."""
     root = run_folder(spark, "alert-counts")
     q = jobs.start_alert_counts(spark, topic_files(data_dir), f"{root}/counts", f"{root}/checkpoints/counts", BACKFILL)
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
     return jobs.latest_alert_counts(spark, f"{root}/counts")
 
 
@@ -133,7 +133,7 @@ def _window_job(spark: SparkSession, data_dir: str, name: str, analysis: Callabl
     q = jobs.start_window_job(
         spark, topic_files(data_dir), analysis, lateness, f"{root}/windows", f"{root}/checkpoints/windows", BACKFILL
     )
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
     return spark.read.parquet(f"{root}/windows")
 
 

@@ -95,7 +95,7 @@ def start_console(df: DataFrame, checkpoint: str, settings: StreamSettings) -> S
     return start_foreach_batch(df, _print_batch, checkpoint, settings)
 
 
-def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
+def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query ends; when any one fails, stop all of them and raise its error.
 
     ``timeout_s`` is how often the queries are polled (default 0.2 s).

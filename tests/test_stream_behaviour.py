@@ -36,7 +36,7 @@ def land(spark, folder, rows):
 def run_windows(spark, source, out, checkpoint):
     settings = StreamSettings(backfill=True)
     q = jobs.start_window_job(spark, source, windows.driving_patterns, "5 minutes", out, checkpoint, settings)
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
 
 
 def test_late_row_for_a_closed_window_is_dropped_and_for_an_open_window_counted(spark):
@@ -80,7 +80,7 @@ def test_restart_on_the_same_checkpoint_adds_only_new_records(spark):
     for batch in ([record(i, i) for i in range(10)], [record(i, i) for i in range(10, 25)]):
         land(spark, landing, batch)
         q = jobs.start_parquet_sink(jobs.processed_readings(read_topic(spark, source, settings)), out, ck, settings, ["date_partition"])
-        jobs.await_all(spark, [q])
+        jobs.await_all([q])
     stored = spark.read.parquet(out)
     assert stored.count() == 25 and stored.select("timestamp").distinct().count() == 25
 
@@ -127,8 +127,30 @@ def test_validated_ingest_quarantines_with_text_and_reasons(spark):
         spark, TopicSource(kind="files", path=landing), f"{root}/valid", f"{root}/quarantine", f"{root}/ck",
         StreamSettings(backfill=True),
     )
-    jobs.await_all(spark, queries)
+    jobs.await_all(queries)
     assert [r.kafka_offset for r in spark.read.parquet(f"{root}/valid").collect()] == [0]
     bad = {r.kafka_offset: r for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert bad[1].violations == ["engine_temperature"] and "20.0" in bad[1].value_text
     assert bad[2].violations[0] == "corrupt_record" and bad[2].value_text.endswith('"2025-03')
+
+
+def test_one_failing_sink_stops_the_others(spark):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root = run_folder(spark, "failing")
+    landing = f"{root}/landing"
+    land(spark, landing, [record(i, i) for i in range(5)])
+    source = TopicSource(kind="files", path=landing)
+    steady = StreamSettings(trigger_interval="1 second")
+    healthy = jobs.start_parquet_sink(
+        jobs.processed_readings(read_topic(spark, source, steady)), f"{root}/readings", f"{root}/ck1", steady, ["date_partition"]
+    )
+
+    def fail(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    broken = jobs.start_foreach_batch(jobs.processed_readings(read_topic(spark, source, steady)), fail, f"{root}/ck2", steady)
+    with pytest.raises(StreamingQueryException):
+        jobs.await_all([healthy, broken])
+    assert not healthy.isActive and not broken.isActive
