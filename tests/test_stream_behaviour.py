@@ -16,6 +16,7 @@ BASE = dt.datetime(2025, 3, 10, 9, 0, 0)
 
 
 def record(offset, minutes, vehicle="VIN-000000001", speed=80.0):
+    """A topic record made up for the test: one reading, ``minutes`` after 09:00."""
     ts = BASE + dt.timedelta(minutes=minutes)
     payload = {
         "vehicle_id": vehicle,
