@@ -21,10 +21,12 @@ from fleetlens.settings import TELEMETRY_TOPIC, StreamSettings
 CORRUPT_RECORD = "corrupt_record"
 
 # The payload as parsed: the timestamp stays text so that it can be checked
-# strictly and read as UTC whatever the session time zone.
+# strictly and read as UTC whatever the session time zone, and vehicle_id is
+# kept as a variant so that a number or object there is seen as a wrong type
+# (Spark's reader would silently turn it into text).
 _PAYLOAD = T.StructType(
     [
-        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("vehicle_id", T.VariantType()),
         T.StructField("timestamp", T.StringType()),
         T.StructField("engine_temperature", T.DoubleType()),
         T.StructField("vehicle_speed", T.DoubleType()),
@@ -128,15 +130,19 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = ("kafka_partitio
     # copying the parsing into its own condition.
     t = F.col("_text")
     trailing = (F.substring(t, -1, 1) != "}") & ~t.rlike("\\}\\s*$")
+    id_type = F.expr("schema_of_variant(vehicle_id)")
     derived = F.struct(
         parse_instant(F.col("timestamp")).alias("_ts"),
         ((t != "") & F.col(CORRUPT_RECORD).isNull() & trailing).alias("_not_object"),
+        F.when(id_type == "STRING", F.expr("variant_get(vehicle_id, '$', 'string')")).alias("_vid"),
+        (F.col("vehicle_id").isNotNull() & ~id_type.isin("STRING", "VOID")).alias("_bad_vid"),
     )
     checked = parsed.select(*kept, "_text", *READING_COLUMNS, CORRUPT_RECORD, F.inline(F.array(derived)))
     ok = ~F.col("_not_object")
-    bad_time = F.col("timestamp").isNotNull() & F.col("_ts").isNull()
+    bad_field = (F.col("timestamp").isNotNull() & F.col("_ts").isNull()) | F.col("_bad_vid")
     corrupt = F.when(F.col("_not_object"), F.col("_text")).otherwise(
-        F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_time, F.col("_text")))
+        F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_field, F.col("_text")))
     )
-    fields = [F.when(ok, F.col("_ts" if c == "timestamp" else c)).alias(c) for c in READING_COLUMNS]
+    renamed = {"timestamp": "_ts", "vehicle_id": "_vid"}
+    fields = [F.when(ok, F.col(renamed.get(c, c))).alias(c) for c in READING_COLUMNS]
     return checked.select(*kept, *fields, corrupt.alias(CORRUPT_RECORD))

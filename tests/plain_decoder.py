@@ -64,7 +64,7 @@ def decode(value: bytes | None):
     bad = False
     vid = obj.get("vehicle_id")
     if vid is not None and not isinstance(vid, str):
-        vid = json.dumps(vid)
+        bad, vid = True, None
     ts = obj.get("timestamp")
     if ts is not None:
         parsed = parse_ts(ts) if isinstance(ts, str) else None

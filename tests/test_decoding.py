@@ -44,6 +44,9 @@ CASES = [
     b"   ",
     b'  {"vehicle_id": "VIN-000000009"}\n',
     b'{"Vehicle_ID": "VIN-000000010", "TIMESTAMP": "2025-03-10T09:41:03Z", "vehicle_speed": 50.0}',
+    b'{"vehicle_id": 123, "vehicle_speed": 50.0}',
+    b'{"vehicle_id": {"vin": "VIN-000000011"}, "fuel_level": 50.0}',
+    b'{"vehicle_id": null, "fuel_level": 50.0}',
 ]
 
 
