@@ -155,3 +155,23 @@ def test_one_failing_sink_stops_the_others(spark):
     with pytest.raises(StreamingQueryException):
         jobs.await_all([healthy, broken])
     assert not healthy.isActive and not broken.isActive
+
+
+def test_table_append_keeps_offsets_unique_across_a_restart(spark):
+    from pyspark.sql import types as T
+
+    from fleetlens.schemas import READING
+    from fleetlens.sources.catalog import create_external_table
+
+    root = run_folder(spark, "table-restart")
+    landing = f"{root}/landing"
+    schema = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())] + list(READING.fields))
+    name = create_external_table(spark, "restart_readings", schema, f"{root}/table")
+    source = TopicSource(kind="files", path=landing)
+    for part in ([record(i, i) for i in range(6)], [record(i, i) for i in range(6, 10)]):
+        land(spark, landing, part)
+        jobs.await_all([jobs.start_table_append(spark, source, name, f"{root}/ck", StreamSettings(backfill=True))])
+    stored = spark.table(name)
+    assert stored.count() == 10
+    assert stored.select("kafka_partition", "kafka_offset").distinct().count() == 10
+    spark.sql(f"DROP TABLE {name}")
