@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -81,9 +82,15 @@ def start_foreach_batch(
 
 def _print_batch(batch: DataFrame, batch_id: int) -> None:
     cells = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in batch.columns]
-    lines = batch.select(F.concat_ws(" | ", *cells).alias("line"))
-    for (line,) in lines.toLocalIterator():
-        print(line)
+    # Lines are built by all tasks at once and kept on the executors; the
+    # driver then fetches them one partition at a time.
+    lines = batch.select(F.concat_ws(" | ", *cells).alias("line")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines.count()
+        for (line,) in lines.toLocalIterator():
+            print(line)
+    finally:
+        lines.unpersist()
 
 
 def start_console(df: DataFrame, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
