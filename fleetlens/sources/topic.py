@@ -99,6 +99,28 @@ def read_topic(spark: SparkSession, source: TopicSource, settings: StreamSetting
     raise ValueError(f"unknown topic source kind: {source.kind}")
 
 
+def kafka_batch_options(source: TopicSource, ending_offsets: str = "latest") -> dict[str, str]:
+    """Options of a bounded Kafka read: from the earliest offsets to ``ending_offsets``."""
+    opts = {
+        "kafka.bootstrap.servers": source.servers,
+        "subscribe": source.topic,
+        "startingOffsets": "earliest",
+        "endingOffsets": ending_offsets,
+        "failOnDataLoss": "false",
+    }
+    opts.update({f"kafka.{k}": v for k, v in source.security.items()})
+    return opts
+
+
+def read_topic_batch(spark: SparkSession, source: TopicSource, ending_offsets: str = "latest") -> DataFrame:
+    """The topic's records as a batch table (Kafka source columns), for reports run straight from the topic."""
+    if source.kind == "kafka":
+        return _kafka_columns(spark.read.format("kafka").options(**kafka_batch_options(source, ending_offsets)).load())
+    if source.kind == "files":
+        return spark.read.schema(TOPIC_RECORD).parquet(source.path)
+    raise ValueError(f"unknown topic source kind: {source.kind}")
+
+
 def stream_path(path: str) -> str:
     """A path a file stream accepts: a folder as is, a single file as a one-file glob."""
     if path.endswith(".parquet") and "*" not in path and "[" not in path:

@@ -175,3 +175,15 @@ def test_table_append_keeps_offsets_unique_across_a_restart(spark):
     assert stored.count() == 10
     assert stored.select("kafka_partition", "kafka_offset").distinct().count() == 10
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_bounded_kafka_read_options_and_file_fallback(spark):
+    from fleetlens.sources.topic import kafka_batch_options, read_topic_batch
+
+    opts = kafka_batch_options(TopicSource(servers="broker:9092"))
+    assert opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
+    assert opts["subscribe"] == "vehicle-telemetry" and opts["kafka.bootstrap.servers"] == "broker:9092"
+    root = run_folder(spark, "topic-batch")
+    land(spark, f"{root}/landing", [record(i, i) for i in range(3)])
+    assert read_topic_batch(spark, TopicSource(kind="files", path=f"{root}/landing")).count() == 3
+
