@@ -20,7 +20,7 @@ from fleetlens.schemas import PROCESSED, PROCESSED_COLUMNS, READING, READING_COL
 from fleetlens.settings import StreamSettings
 from fleetlens.sources.catalog import create_external_table
 from fleetlens.sources.tables import table_path
-from fleetlens.sources.topic import TopicSource, read_topic, stream_path
+from fleetlens.sources.topic import TopicSource, decode_readings, read_topic, stream_path
 from fleetlens.streaming import jobs
 from fleetlens.workspace import run_folder
 
@@ -130,11 +130,12 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_job(spark: SparkSession, data_dir: str, name: str, analysis: Callable[..., DataFrame], lateness: str) -> DataFrame:
     root = run_folder(spark, name)
-    q = jobs.start_window_job(
-        spark, topic_files(data_dir), analysis, lateness, f"{root}/windows", f"{root}/checkpoints/windows", BACKFILL
-    )
+    decoded = decode_readings(read_topic(spark, topic_files(data_dir), BACKFILL)).select(*READING_COLUMNS)
+    windowed = analysis(decoded, lateness=lateness)
+    q = jobs.start_parquet_sink(windowed, f"{root}/windows", f"{root}/checkpoints/windows", BACKFILL)
     jobs.await_all([q])
-    return spark.read.parquet(f"{root}/windows")
+    # Read back with the analysis's own schema: a run that closes no window writes no data file to infer from.
+    return spark.read.schema(windowed.schema).parquet(f"{root}/windows")
 
 
 def stream_driving_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,3 +187,13 @@ def test_bounded_kafka_read_options_and_file_fallback(spark):
     land(spark, f"{root}/landing", [record(i, i) for i in range(3)])
     assert read_topic_batch(spark, TopicSource(kind="files", path=f"{root}/landing")).count() == 3
 
+
+def test_window_stream_with_no_closed_window_returns_an_empty_table(spark):
+    from fleetlens.plans import streams
+
+    root = run_folder(spark, "open-window")
+    land(spark, f"{root}/telemetry_topic.parquet", [record(0, 1), record(1, 2)])
+    result = streams.stream_driving_patterns(spark, root)
+    assert result.count() == 0
+    assert result.columns[:3] == ["window_start", "window_end", "vehicle_id"]
+
