@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -212,8 +213,12 @@ def start_alert_counts(
 
 
 def latest_alert_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The counts written by the newest micro-batch of ``start_alert_counts``."""
-    batches = spark.read.schema("alert_type string, alert_count bigint, batch_id bigint").parquet(path)
+    """The counts written by the newest micro-batch of ``start_alert_counts`` (empty before the first one)."""
+    schema = "alert_type string, alert_count bigint, batch_id bigint"
+    try:
+        batches = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], "alert_type string, alert_count bigint")
     newest = batches.agg(F.max("batch_id").alias("batch_id"))
     return batches.join(newest, "batch_id").select("alert_type", "alert_count")
 

@@ -197,3 +197,13 @@ def test_window_stream_with_no_closed_window_returns_an_empty_table(spark):
     assert result.count() == 0
     assert result.columns[:3] == ["window_start", "window_end", "vehicle_id"]
 
+
+def test_alert_counts_of_a_topic_without_alerts(spark):
+    root = run_folder(spark, "no-alerts")
+    quiet = [r[:4] + (r[4].replace(b'"engine_temperature": 91.0', b'"engine_temperature": 80.0'),) + r[5:] for r in (record(0, 1), record(1, 2))]
+    land(spark, f"{root}/landing", quiet)
+    q = jobs.start_alert_counts(spark, TopicSource(kind="files", path=f"{root}/landing"), f"{root}/counts", f"{root}/ck", StreamSettings(backfill=True))
+    jobs.await_all([q])
+    assert jobs.latest_alert_counts(spark, f"{root}/counts").count() == 0
+    assert jobs.latest_alert_counts(spark, f"{root}/never-written").count() == 0
+
