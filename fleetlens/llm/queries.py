@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import copies, quality
+from fleetlens.llm import bpe, chat, copies, pseudonyms, quality, unigram
 from fleetlens.sources.tables import read_table
 
 
@@ -16,3 +16,24 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     return quality.quality_report(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text decoded from them, as digests."""
+    return bpe.encoding_report(read_table(spark, data_dir, "documents"), bpe.default_ranks())
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document by the unigram vocabulary."""
+    return unigram.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), unigram.default_model()).drop("text")
+
+
+def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with repaired roles, rendered for training."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under the session's key."""
+    key = spark.conf.get("spark.fleetlens.pseudonymKey", "unset")
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
