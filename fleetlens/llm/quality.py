@@ -57,8 +57,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)),
     )
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return (
-        docs.withColumns({"_words": words(F.col("text")), "_lines": lines})
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counted = (
+        docs.drop(*names)
+        .withColumns({"_words": words(F.col("text")), "_lines": lines})
         .withColumns({
             "n_words": F.size("_words").cast("bigint"),
             "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
@@ -70,8 +72,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "n_repeat_words",
             F.when(F.size(F.array_distinct("_grams")) == F.size("_grams"), F.lit(0).cast("bigint")).otherwise(_repeated_words(F.col("_grams"))),
         )
-        .drop("_words", "_lines", "_grams")
     )
+    # As the output of a generator the figures are computed once; a filter on them would otherwise repeat every step.
+    others = [name for name in counted.columns if name not in (*names, "_words", "_lines", "_grams")]
+    return counted.select(*others, F.inline(F.array(F.struct(*names))))
 
 
 def _lines(text: Column) -> Column:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, chat, copies, pseudonyms, quality, unigram
+from fleetlens.llm import bpe, chat, copies, mixing, neighbours, passages, pseudonyms, quality, unigram
+from fleetlens.llm.language_model import score_texts
 from fleetlens.sources.tables import read_table
 
 
@@ -37,3 +39,36 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms under the session's key."""
     key = spark.conf.get("spark.fleetlens.pseudonymKey", "unset")
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least nine tenths of their three-word shingles."""
+    return neighbours.near_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier, as a digest."""
+    return passages.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by a model of six sevenths of the documents."""
+    learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return score_texts(read_table(spark, data_dir, "documents"), learn)
+
+
+#: Share of the tokens that each domain of the labelled documents gets.
+DOMAIN_TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and domain of the labelled documents."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use every document so that the domains get their shares of the tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return mixing.document_rates(docs, labelled_domains(spark, data_dir), DOMAIN_TARGETS)
