@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from fleetlens.llm.wordhash import chunks, split_words, windows, word_hashes
 
 WINDOW = 20
 #: Words of the runs that minimisers are drawn from.
-RUN = 6
+RUN = 4
 #: Packed bytes that a bucket should hold.
 BUCKET_BYTES = 12_000_000
 
@@ -56,14 +57,14 @@ def _runs(marked: np.ndarray, *breaks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, np.flatnonzero(marked & stop) + 1
 
 
-def pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def pack(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Packed windows of each document, and the windows already seen earlier within the same chunk.
 
     Only the first of equal windows in a chunk travels, so a passage that many
     documents share reaches its bucket once per chunk.
     """
     for batch in chunks(batches):
-        ids, keys = batch.column("doc_id"), batch.column("text_key").to_numpy()
+        place_ids, keys = batch.column("place_id").to_numpy(), batch.column("text_key").to_numpy()
         words, starts = split_words(batch.column("text"), lower=False)
         if len(words) < width:
             continue
@@ -71,7 +72,7 @@ def pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         doc = np.repeat(np.arange(batch.num_rows), np.diff(starts))
         whole = windows(hashes, width)
         valid = doc[: len(whole)] == doc[width - 1 :]
-        place = np.argsort(np.lexsort((keys, ids.fill_null(-(2**63)).to_numpy())))
+        place = np.argsort(np.lexsort((keys, place_ids)))
         at = np.flatnonzero(valid)
         order = np.argsort(place[doc[at]], kind="stable")
         again = np.zeros(len(whole), bool)
@@ -81,59 +82,60 @@ def pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         gone, gone_end = _runs(again, doc[: len(whole)])
         # One buffer of all words, so that a packed string is a slice of it.
         ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
-        text = b" ".join(words.cast(pa.large_binary()).to_pylist())
-        first, last = np.concatenate([[0], ends])[sent], ends[sent_end + width - 2] - 1
-        strings = [text[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)] + [None] * len(gone)
-        bucket = np.concatenate([least[sent].view(np.int64), keys[doc[gone]]])
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())), " ")[0].as_buffer().to_pybytes()
         begin, stop = np.concatenate([sent, gone]), np.concatenate([sent_end, gone_end])
+        bucket = np.concatenate([least[sent], keys[doc[gone]].view(np.uint64)]) % np.uint64(buckets)
+        first, last = np.concatenate([[0], ends])[begin], ends[stop + width - 2] - 1
+        last[len(sent) :] = first[len(sent) :]  # known runs travel without words
         rows = doc[begin]
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(rows)), pa.array(keys[rows]), pa.array(bucket), pa.array((begin - starts[rows]).astype(np.int32)), pa.array((stop - begin).astype(np.int32)), pa.array(strings, pa.binary())],
-            ["doc_id", "text_key", "minimiser", "start", "n_windows", "words"],
-        )
+        numbers = np.stack([place_ids[rows], keys[rows], begin - starts[rows], stop - begin], axis=1)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(buckets)))
+        packets, press = [], zstandard.ZstdCompressor(level=3)
+        for part in np.split(order, cuts[1:]):
+            strings = b"\n".join([text[a:b] for a, b in zip(first[part].tolist(), last[part].tolist(), strict=True)])
+            packets.append(press.compress(np.int64(len(part)).tobytes() + numbers[part].T.tobytes() + strings))
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts].astype(np.int64)), pa.array(packets, pa.binary())], ["bucket", "packet"])
 
 
-def repeated(rows: pa.Table, width: int) -> pa.Table:
+def repeated(packets: pa.Table, width: int) -> pa.Table:
     """Runs of windows in a bucket that also start earlier; rows without words are such runs already."""
-    known = rows.filter(pc.is_null(rows["words"]))
-    rows = rows.filter(pc.is_valid(rows["words"])).sort_by([("doc_id", "ascending"), ("text_key", "ascending"), ("start", "ascending")])
-    out = ["doc_id", "text_key", "start", "n_windows"]
-    if not rows.num_rows:
-        return known.select(out)
-    nulls = pc.sum(pc.is_null(rows["doc_id"])).as_py()
-    rows = pa.concat_tables([rows.slice(rows.num_rows - nulls), rows.slice(0, rows.num_rows - nulls)]).combine_chunks()
-    words, starts = split_words(rows["words"].combine_chunks().cast(pa.string()), lower=False)
-    counts = rows["n_windows"].to_numpy()
-    hashes = windows(word_hashes(words), width)
-    row = np.repeat(np.arange(len(counts)), counts)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = starts[row] + offset
-    keys = hashes[at]
-    # Windows of equal hash are compared word by word with the first of them.
-    ranked = np.argsort(keys, kind="stable")
-    new = np.concatenate([[True], keys[ranked[1:]] != keys[ranked[:-1]]])
-    lead = np.empty(len(keys), np.int64)
-    lead[ranked] = ranked[np.flatnonzero(new)][np.cumsum(new) - 1]
-    codes = words.dictionary_encode().indices.to_numpy()
-    again = np.flatnonzero(lead != np.arange(len(keys)))
-    same = np.ones(len(again), bool)
-    for i in range(width):
-        same &= codes[at[again] + i] == codes[at[lead[again]] + i]
-    same &= _place(rows, row[again], offset[again]) != _place(rows, row[lead[again]], offset[lead[again]])
-    marked = np.zeros(len(keys), bool)
-    marked[again[same]] = True
-    begin, stop = _runs(marked, row)
-    found = rows.take(pa.array(row[begin])).select(["doc_id", "text_key", "start"])
-    start = pc.add(found["start"], pa.array(offset[begin].astype(np.int32)))
-    found = found.set_column(2, "start", start).append_column("n_windows", pa.array((stop - begin).astype(np.int32)))
-    return pa.concat_tables([known.select(out), found.cast(known.select(out).schema)])
-
-
-def _place(rows: pa.Table, row: np.ndarray, offset: np.ndarray) -> np.ndarray:
-    """A number for document and start, so that a repeated row is no earlier place."""
-    ids = rows["doc_id"].combine_chunks().fill_null(-(2**63)).to_numpy()[row]
-    keys = np.stack([ids, rows["text_key"].to_numpy()[row], rows["start"].to_numpy()[row] + offset], axis=1)
-    return (keys.astype(np.uint64) * np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)).sum(axis=1)
+    numbers, strings = [], []
+    for packet in packets["packet"].to_pylist():
+        data = zstandard.decompress(packet)
+        n = int(np.frombuffer(data, np.int64, 1)[0])
+        numbers.append(np.frombuffer(data, np.int64, 4 * n, 8).reshape(4, n))
+        strings.append(data[8 + 32 * n :])
+    numbers = np.concatenate(numbers, axis=1)
+    strings = pc.split_pattern(pa.array([b"\n".join(strings).decode()], pa.large_string()), "\n").flatten()
+    known = pc.equal(pc.binary_length(strings), 0).to_numpy(zero_copy_only=False)
+    out = [numbers[:, known]]
+    ids, keys, begins, counts = rows = numbers[:, ~known]
+    if len(ids):
+        words, starts = split_words(strings.filter(pa.array(~known)), lower=False)
+        hashes = word_hashes(words)
+        row = np.repeat(np.arange(len(counts)), counts)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = starts[row] + offset
+        windowed = windows(hashes, width)[at]
+        # Sorted by content, then by place: all but the first of equal windows go, unless a repeated row holds the same place.
+        ranked = np.lexsort((begins[row] + offset, keys[row], ids[row], windowed))
+        new = np.concatenate([[True], windowed[ranked[1:]] != windowed[ranked[:-1]]])
+        lead = np.empty(len(row), np.int64)
+        lead[ranked] = ranked[np.flatnonzero(new)][np.cumsum(new) - 1]
+        again = np.flatnonzero(lead != np.arange(len(row)))
+        one, two = row[again], row[lead[again]]
+        same = (ids[one] != ids[two]) | (keys[one] != keys[two]) | (begins[one] + offset[again] != begins[two] + offset[lead[again]])
+        for i in range(width):  # windows of equal hash are compared word by word
+            same &= hashes[at[again] + i] == hashes[at[lead[again]] + i]
+        marked = np.zeros(len(row), bool)
+        marked[again[same]] = True
+        begin, stop = _runs(marked, row)
+        found = rows[:, row[begin]].copy()
+        found[2] += offset[begin]
+        found[3] = stop - begin
+        out.append(found)
+    return pa.table(dict(zip(["place_id", "text_key", "start", "n_windows"], np.concatenate(out, axis=1), strict=True)))
 
 
 def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -147,20 +149,17 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     text, and rows that agree in both are one document. Other columns pass
     through; those named like an added one are replaced.
     """
-    docs = docs.drop("clean_text", "n_words", "n_removed").withColumn("text_key", F.xxhash64("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    place = f"doc_id {id_type}, text_key bigint"
+    docs = docs.drop("clean_text", "n_words", "n_removed")
+    keyed = docs.withColumns({"place_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))), "text_key": F.xxhash64("text")})
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 3 * size // BUCKET_BYTES + 1
-    packed = docs.select("doc_id", "text_key", "text").mapInArrow(
-        lambda batches: pack(batches, width), f"{place}, minimiser bigint, start int, n_windows int, words binary"
-    )
     runs = (
-        packed.groupBy(F.pmod("minimiser", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(lambda rows: repeated(rows.drop_columns(["minimiser"]), width), f"{place}, start int, n_windows int")
-        .groupBy("doc_id", "text_key")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "n_windows"))).alias("runs"))
-        .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+        keyed.select("place_id", "text_key", "text")
+        .mapInArrow(lambda batches: pack(batches, width, buckets), "bucket bigint, packet binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda packets: repeated(packets, width), "place_id bigint, text_key bigint, start bigint, n_windows bigint")
+        .groupBy("place_id", "text_key")
+        .agg(F.collect_set(F.struct("start", "n_windows")).alias("runs"))
     )
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,8 +175,8 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
                 removed.append(len(words) - int(keep.sum()))
             yield rows.drop(columns="runs").assign(clean_text=texts, n_words=total, n_removed=removed)
 
-    found = docs.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").drop("_id", "_key", "text_key")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("text_key").schema)
+    found = keyed.join(runs, ["place_id", "text_key"], "left").drop("place_id", "text_key")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return found.mapInPandas(clean, f"{fields}, clean_text string, n_words bigint, n_removed bigint")
 
 

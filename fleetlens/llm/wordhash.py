@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Texts handled at once within a batch; bounds a task's memory.
-CHUNK_ROWS, CHUNK_CHARS = 2000, 16_000_000
+CHUNK_ROWS, CHUNK_CHARS = 4000, 12_000_000
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
