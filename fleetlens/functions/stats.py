@@ -24,17 +24,23 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values of a double column, exactly rounded; NaN if any value is NaN."""
+    """Mean of the non-null values of a double column; NaN if any value is NaN.
+
+    It is exactly rounded where every value fits ``MEAN_DECIMAL``, else the
+    plain average of doubles.
+    """
     x = _col(c)
     inf = F.lit(float("inf"))
     # One aggregate records which non-finite values occur: 1 = +inf, 2 = -inf, 4 = NaN.
     flags = F.bit_or(F.when(F.isnan(x), 4).when(x == inf, 1).when(x == -inf, 2).otherwise(0))
     finite = F.when(~F.isnan(x) & (F.abs(x) != inf), x)
+    exact = finite.try_cast(MEAN_DECIMAL)
     return (
         F.when((flags >= 4) | (flags == 3), F.lit(float("nan")))
         .when(flags == 1, inf)
         .when(flags == 2, -inf)
-        .otherwise(F.avg(finite.try_cast(MEAN_DECIMAL)).cast("double"))
+        .when(F.bool_and(F.coalesce(exact.cast("double") == finite, finite.isNull())), F.avg(exact).cast("double"))
+        .otherwise(F.avg(finite))
     )
 
 

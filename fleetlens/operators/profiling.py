@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.stats import exact_mean, finite_or_null, round2
@@ -129,12 +129,15 @@ def position_density(exports: DataFrame, cell: str = "0.01") -> DataFrame:
     in cell -1. Rows with a missing or NaN coordinate are left out.
     """
     size = F.lit(cell).cast("decimal(10,6)")
-    lat = parse_decimal("latitude", "decimal(24,12)")
-    lon = parse_decimal("longitude", "decimal(24,12)")
-    cells = exports.select(
-        F.floor(lat / size).cast("bigint").alias("lat_cell"),
-        F.floor(lon / size).cast("bigint").alias("lon_cell"),
-    ).filter(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
+
+
+    def index(name: str) -> Column:
+        # Whole division keeps every digit; a quotient would be rounded to the decimal's scale.
+        degrees = parse_decimal(name, "decimal(38,20)")
+        whole = F.call_function("div", degrees, size)
+        return F.when(degrees % size < 0, whole - 1).otherwise(whole)
+
+    cells = exports.select(index("latitude").alias("lat_cell"), index("longitude").alias("lon_cell")).filter(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
     return cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("readings"))
 
 

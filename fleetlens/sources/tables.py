@@ -54,8 +54,13 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV export of readings, every cell as text."""
-    return read_table(spark, data_dir, "reading_exports")
+    """The CSV export of readings, every cell as text; the speed column may be named ``vehicle_speed``."""
+    stored = spark.read.parquet(table_path(data_dir, "reading_exports")).columns
+    if "speed" in stored or "vehicle_speed" not in stored:
+        return read_table(spark, data_dir, "reading_exports")
+    names = TABLE_SCHEMAS["reading_exports"].fieldNames()
+    exports = spark.read.parquet(table_path(data_dir, "reading_exports")).withColumnRenamed("vehicle_speed", "speed")
+    return exports.select(*names)
 
 
 def save_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,7 @@ _PAYLOAD = T.StructType(
     ]
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,10 @@ def read_topic(spark: SparkSession, source: TopicSource, settings: StreamSetting
             reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
         records = reader.parquet(source.path)
         if settings.spread_files:
-            records = records.repartition(settings.min_partitions)
+            # Only spread what the scan gives as fewer splits; a large topic keeps a task per split.
+            splits = spark.read.schema(TOPIC_RECORD).parquet(source.path).rdd.getNumPartitions()
+            if splits < settings.min_partitions:
+                records = records.repartition(settings.min_partitions)
         return records
     raise ValueError(f"unknown topic source kind: {source.kind}")
 
@@ -145,26 +148,40 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = ("kafka_partitio
     # cannot be pushed beneath it and the JSON is parsed once per record.
     parsed = text.select(*kept, "_text", F.inline(F.array(F.from_json(F.col("_text"), _PAYLOAD, _JSON_OPTIONS))))
     # Spark's parser marks text that does not start with an object as
-    # corrupt, but stops after the first value, so text ending in anything
-    # but white space after the object's closing brace is rejected here.
+    # corrupt, but stops after the first value. Read as the only item of a
+    # list, text with anything after the object is not a list of one.
     # The parsed instant and this test come from a second one-row generator:
     # a later filter (on the day, say) then lands above it instead of
     # copying the parsing into its own condition.
     t = F.col("_text")
-    trailing = (F.substring(t, -1, 1) != "}") & ~t.rlike("\\}\\s*$")
+    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<struct<unused:string>>", _JSON_OPTIONS)
+    trailing = F.coalesce(F.size(items), F.lit(-1)) != 1
+    # Spark also reads the quoted texts of infinities as numbers.
+    quoted = {c: (F.abs(F.col(c)) == F.lit(float("inf"))) & t.rlike(rf'"{c}"\s*:\s*"') for c in ("engine_temperature", "vehicle_speed", "fuel_level")}
+    quoted |= {c: (F.abs(F.col(f"location.{c}")) == F.lit(float("inf"))) & t.rlike(rf'"{c}"\s*:\s*"') for c in ("latitude", "longitude")}
     id_type = F.expr("schema_of_variant(vehicle_id)")
     derived = F.struct(
         parse_instant(F.col("timestamp")).alias("_ts"),
         ((t != "") & F.col(CORRUPT_RECORD).isNull() & trailing).alias("_not_object"),
         F.when(id_type == "STRING", F.expr("variant_get(vehicle_id, '$', 'string')")).alias("_vid"),
         (F.col("vehicle_id").isNotNull() & ~id_type.isin("STRING", "VOID")).alias("_bad_vid"),
+        *(F.coalesce(bad, F.lit(False)).alias(f"_quoted_{c}") for c, bad in quoted.items()),
     )
     checked = parsed.select(*kept, "_text", *READING_COLUMNS, CORRUPT_RECORD, F.inline(F.array(derived)))
     ok = ~F.col("_not_object")
     bad_field = (F.col("timestamp").isNotNull() & F.col("_ts").isNull()) | F.col("_bad_vid")
+    for c in quoted:
+        bad_field = bad_field | F.col(f"_quoted_{c}")
     corrupt = F.when(F.col("_not_object"), F.col("_text")).otherwise(
         F.coalesce(F.col(CORRUPT_RECORD), F.when(bad_field, F.col("_text")))
     )
     renamed = {"timestamp": "_ts", "vehicle_id": "_vid"}
-    fields = [F.when(ok, F.col(renamed.get(c, c))).alias(c) for c in READING_COLUMNS]
+
+    def value(c: str) -> Column:
+        if c == "location":
+            inner = [F.when(~F.col(f"_quoted_{x}"), F.col(f"location.{x}")).alias(x) for x in ("latitude", "longitude")]
+            return F.when(F.col("location").isNotNull(), F.struct(*inner))
+        return F.when(~F.col(f"_quoted_{c}"), F.col(c)) if c in quoted else F.col(renamed.get(c, c))
+
+    fields = [F.when(ok, value(c)).alias(c) for c in READING_COLUMNS]
     return checked.select(*kept, *fields, corrupt.alias(CORRUPT_RECORD))

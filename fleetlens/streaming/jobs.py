@@ -109,17 +109,19 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None)
     ``timeout_s`` is how often the queries are polled (default 0.2 s).
     """
     pending = list(queries)
-    while pending:
-        for q in list(pending):
-            if not q.isActive:
-                pending.remove(q)
-                err = q.exception()
-                if err is not None:
-                    for other in pending:
-                        other.stop()
-                    raise err
-        if pending:
-            pending[0].awaitTermination(timeout_s if timeout_s is not None else 0.2)
+    try:
+        while pending:
+            for q in list(pending):
+                if not q.isActive:
+                    pending.remove(q)
+                    if (err := q.exception()) is not None:
+                        raise err
+            if pending:
+                pending[0].awaitTermination(timeout_s if timeout_s is not None else 0.2)  # raises when it failed
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise
 
 
 @dataclass(frozen=True)

@@ -39,10 +39,6 @@ def _number(v):
     if isinstance(v, str):
         if v in ("NaN", "+NaN", "-NaN"):
             return math.nan, False
-        if v in ("Infinity", "+Infinity", "+INF"):
-            return math.inf, False
-        if v in ("-Infinity", "-INF"):
-            return -math.inf, False
         return None, True
     return None, True
 
