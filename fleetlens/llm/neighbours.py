@@ -27,7 +27,7 @@ from fleetlens.llm.wordhash import chunks, mix, split_words, windows, word_hashe
 #: Shingles of one block of a candidate group; larger groups are compared block by block.
 BLOCK_SHINGLES = 400_000
 #: What a segment with few shingles costs, in signatures: unrelated documents meet there.
-SMALL_SEGMENT_COST = 5.0
+SMALL_SEGMENT_COST = 1.0
 
 
 @functools.lru_cache(maxsize=None)
@@ -44,8 +44,8 @@ def allocation(number: int, percent: int) -> tuple[int, int, int]:
     Similar sets of the band differ in at most ``most`` shingles. A segment of
     allowance 1 must be equal to match, one of allowance 2 may differ in one
     shingle. Allowances that add up to more than ``most`` guarantee a match;
-    ``spare`` segments beyond that let a document leave out as many that hold
-    hardly any shingles. The cheaper of both allowances is taken.
+    ``spare`` segments beyond that let a document leave out as many that are
+    empty, in which unrelated documents would meet. The cheaper of both allowances is taken.
     """
     low, high = size_band(number)
     most = (100 - percent) * 2 * high // (100 + percent)
@@ -55,7 +55,7 @@ def allocation(number: int, percent: int) -> tuple[int, int, int]:
         if needed > 1:
             for _ in range(4):
                 mean = low * percent / 100 / (needed + spare)
-                few = (needed + spare) * math.exp(-mean) * (1 + mean)
+                few = (needed + spare) * math.exp(-mean)
                 spare = min(math.ceil(few + 3 * math.sqrt(few)), needed)
         segments = needed + spare
         mean = low / segments
@@ -88,7 +88,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         full = np.flatnonzero(counts)
         sums[full] = np.add.reduceat(values, np.concatenate([[0], np.cumsum(counts[full])[:-1]]))
         label = mix(np.arange(segments, dtype=np.uint64) + np.uint64(number << 32))
-        use = counts > 1 if np.count_nonzero(counts <= 1) <= spare else np.ones(segments, bool)
+        use = counts > 0 if np.count_nonzero(counts == 0) <= spare else np.ones(segments, bool)
         keys.append(mix(sums + label)[use])
         if allowance == 2:
             keys.append(mix(sums[segment] - values + label[segment])[use[segment]])
