@@ -5,6 +5,10 @@ The universe of shingles is cut into segments by hash, more of them than the
 sets can differ in, so at least one segment is alike in both: equal, or equal
 but for one shingle where the segment is also indexed with each one left out.
 Documents that meet in a segment are then compared exactly.
+
+Passages that many documents share would make unrelated documents meet. The
+universe is therefore cut into more segments than needed, and each document
+leaves out as many as were added: those whose shingles are the most frequent.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,6 +31,10 @@ from fleetlens.llm.wordhash import chunks, mix, split_words, windows, word_hashe
 
 #: Shingles of one block of a candidate group; larger groups are compared block by block.
 BLOCK_SHINGLES = 400_000
+#: Slots that shingles are counted in, whatever the size of the input, and how many are counted together.
+SLOT_BITS, SLOT_BLOCK = 22, 1 << 16
+#: Segments added, as a share of those needed, so that the most frequent ones can be left out.
+SPARE_SHARE = 0.5
 #: What a segment with few shingles costs, in signatures: unrelated documents meet there.
 SMALL_SEGMENT_COST = 1.0
 
@@ -44,8 +53,8 @@ def allocation(number: int, percent: int) -> tuple[int, int, int]:
     Similar sets of the band differ in at most ``most`` shingles. A segment of
     allowance 1 must be equal to match, one of allowance 2 may differ in one
     shingle. Allowances that add up to more than ``most`` guarantee a match;
-    ``spare`` segments beyond that let a document leave out as many that are
-    empty, in which unrelated documents would meet. The cheaper of both allowances is taken.
+    ``spare`` segments beyond that let a document leave out as many in which
+    unrelated documents would meet. The cheaper of both allowances is taken.
     """
     low, high = size_band(number)
     most = (100 - percent) * 2 * high // (100 + percent)
@@ -62,7 +71,9 @@ def allocation(number: int, percent: int) -> tuple[int, int, int]:
         small = 0 if needed == 1 else segments * math.exp(-mean) * (1 + mean + mean * mean / 2)
         signatures = segments if allowance == 1 else segments + high
         options.append((signatures + SMALL_SEGMENT_COST * small, segments, allowance, spare))
-    return min(options)[1:]
+    _, segments, allowance, spare = min(options)
+    more = math.ceil(SPARE_SHARE * (segments - spare)) if allowance == 1 and segments > 1 else 0
+    return segments + more, allowance, spare + more
 
 
 def bands_of(size: int, percent: int) -> list[int]:
@@ -75,8 +86,15 @@ def bands_of(size: int, percent: int) -> list[int]:
     return [number, number + 1] if 100 * size >= percent * size_band(number + 1)[0] else [number]
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys that any set at least ``percent`` similar shares one of."""
+def signatures(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
+    """Keys that any set at least ``percent`` similar shares one of.
+
+    Similar sets have more than ``spare`` segments in common. Both order them
+    alike, by the ``frequency`` of the rarest shingle and then by content, so
+    one is left when each set leaves out its ``spare`` most frequent. A set
+    with more empty segments than that leaves out none.
+    """
+    often = frequency[shingles >> np.uint64(64 - SLOT_BITS)]
     keys = []
     for number in bands_of(len(shingles), percent):
         segments, allowance, spare = allocation(number, percent)
@@ -88,7 +106,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         full = np.flatnonzero(counts)
         sums[full] = np.add.reduceat(values, np.concatenate([[0], np.cumsum(counts[full])[:-1]]))
         label = mix(np.arange(segments, dtype=np.uint64) + np.uint64(number << 32))
-        use = counts > 0 if np.count_nonzero(counts == 0) <= spare else np.ones(segments, bool)
+        empty = segments - len(full)
+        use = counts > 0 if empty <= spare else np.ones(segments, bool)
+        if allowance == 1 and empty < spare:
+            rarest = np.minimum.reduceat(often[order], np.concatenate([[0], np.cumsum(counts[full])[:-1]]))
+            use[full[np.lexsort((sums[full] + label[full], rarest))[empty - spare :]]] = False
         keys.append(mix(sums + label)[use])
         if allowance == 2:
             keys.append(mix(sums[segment] - values + label[segment])[use[segment]])
@@ -109,6 +131,35 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def shingle_frequency(docs: DataFrame, width: int) -> np.ndarray:
+    """How often the shingles of each slot occur in ``docs``; a slot is the first ``SLOT_BITS`` bits of a shingle.
+
+    Tasks count into tables of fixed size, which are added up block by block.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in chunks(batches):
+            hashes = word_hashes(split_words(batch.column("text"), lower=True)[0])
+            np.add.at(counts, windows(hashes, width) >> np.uint64(64 - SLOT_BITS), 1)
+        packed = [zstandard.compress(block.tobytes(), 1) for block in counts.reshape(-1, SLOT_BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(packed)), pa.int32()), pa.array(packed, pa.binary())], ["block", "counts"])
+
+    def add(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, number = np.zeros(SLOT_BLOCK, np.int64), 0
+        for batch in blocks:
+            for number, packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                total += np.frombuffer(zstandard.decompress(packed), np.int64)
+        total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
+
+    schema = "block int, counts binary"
+    frequency = np.zeros(((1 << SLOT_BITS) // SLOT_BLOCK, SLOT_BLOCK), np.uint32)
+    for block, counts in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
+        frequency[block] = np.frombuffer(counts, np.uint32)
+    return frequency.ravel()
+
+
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which ``percent`` links connect; each set is compared until it has been reached."""
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -147,6 +198,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     compared by 64-bit hashes.
     """
     spark = docs.sparkSession
+    frequency = spark.sparkContext.broadcast(shingle_frequency(docs, width))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -159,7 +211,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                 if new:
                     done.add(key)
                 keys.append(key)
-                indexed.append(signatures(x, percent) if new else np.zeros(0, np.uint64))
+                indexed.append(signatures(x, percent, frequency.value) if new else np.zeros(0, np.uint64))
             if len(done) > 1_000_000:
                 done.clear()
             ends = np.concatenate([[0], np.cumsum([len(x) for x in indexed])]).astype(np.int32)
