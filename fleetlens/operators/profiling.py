@@ -236,16 +236,20 @@ def stage_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 # Lateness of the streaming window analyses, in seconds: sliding, 5-minute, 10-minute and daily windows.
 DELAY_LIMITS = {"late_1m": 60, "late_5m": 300, "late_10m": 600, "late_24h": 86_400}
+#: A record that trails its event time by more than 30 days comes from a device with a wrong clock.
+CLOCK_FAULT_S = 30 * 86_400
 
 
-def arrival_delays(decoded: DataFrame, arrived: str = "broker_ts", limits: dict[str, int] = DELAY_LIMITS) -> DataFrame:
+def arrival_delays(decoded: DataFrame, arrived: str = "broker_ts", limits: dict[str, int] = DELAY_LIMITS, fault_s: int = CLOCK_FAULT_S) -> DataFrame:
     """Per UTC arrival day: how late records arrive relative to their event time.
 
     ``records`` counts every record, ``timed`` those with an event time,
-    ``future`` those whose event time is after their arrival (clock faults),
+    ``future`` those whose event time is after their arrival, ``past_faults``
+    those that trail it by more than ``fault_s`` seconds (both clock faults),
     and each ``late_*`` column those arriving more than that many seconds
     after their event time, i.e. the records a watermark with that lateness
-    could drop. ``max_delay_s`` is the largest delay in seconds.
+    could drop. ``max_delay_s`` is the largest delay in seconds. Past clock
+    faults count as neither, so they don't blur the choice of a lateness.
     """
     delay = (F.unix_micros(F.col(arrived)) - F.unix_micros(F.col("timestamp"))) / F.lit(1_000_000.0)
     day = F.date_format(F.date_from_unix_date(F.floor(F.unix_micros(F.col(arrived)) / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
@@ -253,9 +257,10 @@ def arrival_delays(decoded: DataFrame, arrived: str = "broker_ts", limits: dict[
         F.count(F.lit(1)).alias("records"),
         F.count(F.col("timestamp")).alias("timed"),
         F.count_if(delay < 0).alias("future"),
+        F.count_if(delay > fault_s).alias("past_faults"),
     ]
-    aggs += [F.count_if(delay > F.lit(float(s))).alias(name) for name, s in limits.items()]
-    aggs.append(F.max(delay).alias("max_delay_s"))
+    aggs += [F.count_if((delay > F.lit(float(s))) & (delay <= fault_s)).alias(name) for name, s in limits.items()]
+    aggs.append(F.max(F.when(delay <= fault_s, delay)).alias("max_delay_s"))
     return decoded.groupBy(day.alias("arrival_date")).agg(*aggs)
 
 

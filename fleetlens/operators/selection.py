@@ -47,10 +47,10 @@ def flatten_location(df: DataFrame) -> DataFrame:
 def with_retention_tier(df: DataFrame, as_of: str, days: int) -> DataFrame:
     """Add ``age_days`` (``as_of`` minus the row's day) and ``tier``: ``hot`` below N days, ``cold`` below 2N, else ``expired``.
 
-    Marks only; nothing is deleted. A day after ``as_of`` has a negative age and is hot.
+    Marks only; nothing is deleted. A day after ``as_of`` has a negative age and is hot; an unreadable day has no tier.
     """
     age = F.datediff(F.to_date(F.lit(as_of)), F.try_to_date(F.col("date_partition"), "yyyy-MM-dd"))
-    tier = F.when(age < days, "hot").when(age < 2 * days, "cold").otherwise("expired")
+    tier = F.when(age < days, "hot").when(age < 2 * days, "cold").when(age >= 2 * days, "expired")
     return df.withColumn("age_days", age.cast("int")).withColumn("tier", tier)
 
 

@@ -10,14 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.text import parse_double, parse_instant
 from fleetlens.schemas import READING_EXPORT
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files (with a header) as text columns; nothing is inferred."""
-    return spark.read.schema(READING_EXPORT).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """Read CSV export files (with a header) as text columns, matched by name; nothing is inferred.
+
+    The speed may be headed ``speed`` or ``vehicle_speed``. All files must have
+    the same header: one that differs is an error, as its cells would be
+    misplaced. A column that the files lack is null.
+    """
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    header = reader.csv(path).columns
+    text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    export = reader.schema(text).option("enforceSchema", False).csv(path)
+    if "speed" not in header:
+        export = export.withColumnRenamed("vehicle_speed", "speed")
+    return export.select(*(F.col(f.name) if f.name in export.columns else F.lit(None).cast("string").alias(f.name) for f in READING_EXPORT))
 
 
 def speed_column(df: DataFrame) -> str:

@@ -137,16 +137,19 @@ def test_arrival_delays_count_late_records_per_arrival_day(spark, sf):
     for r in rows:
         arrived = r["broker_ts"].astimezone(dt.timezone.utc)
         ts = decode(r["value"])[1]
-        d = days.setdefault(arrived.strftime("%Y-%m-%d"), [0, 0, 0, 0, 0, 0, 0, None])
+        d = days.setdefault(arrived.strftime("%Y-%m-%d"), [0, 0, 0, 0, 0, 0, 0, 0, None])
         d[0] += 1
         if ts is None:
             continue
         delay = (arrived - ts) / dt.timedelta(seconds=1)
         d[1] += 1
         d[2] += delay < 0
+        if delay > 30 * 86400:
+            d[3] += 1
+            continue
         for i, limit in enumerate((60, 300, 600, 86400)):
-            d[3 + i] += delay > limit
-        d[7] = delay if d[7] is None else max(d[7], delay)
+            d[4 + i] += delay > limit
+        d[8] = delay if d[8] is None else max(d[8], delay)
     expected = [(day, *vals) for day, vals in days.items()]
     assert_same_rows(batch.arrival_delays(spark, sf).collect(), expected, rel=1e-12)
 

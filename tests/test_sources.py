@@ -28,6 +28,14 @@ def test_csv_files_with_either_speed_header(spark):
     assert parsed[3].timestamp is None and parsed[3].engine_temperature is None and parsed[3].vehicle_speed == 100.0
 
 
+def test_csv_columns_are_matched_by_name(spark):
+    folder = run_folder(spark, "csv-order")
+    with open(f"{folder}/export.csv", "w") as fh:  # made-up row for the test
+        fh.write("timestamp,speed,vehicle_id,engine_temperature\n2025-03-10 09:41:03,65.7,VIN-1,92.5\n")
+    [r] = parse_reading_export(read_csv(spark, folder)).collect()
+    assert (r.vehicle_id, r.vehicle_speed, r.engine_temperature, r.fuel_level) == ("VIN-1", 65.7, 92.5, None)
+
+
 def test_alerts_with_a_message_column_are_accepted(spark):
     rows = [("a1", "VIN-1", dt.datetime(2025, 3, 10, 9, 0), "LOW_FUEL", "Low fuel level: 5.0%", "LOW")]
     df = spark.createDataFrame(rows, "alert_id string, vehicle_id string, timestamp timestamp, alert_type string, message string, severity string")
@@ -46,3 +54,12 @@ def test_registering_never_replaces_a_table_it_did_not_make(spark):
         register_table(spark, "someone_elses_alerts", run_folder(spark, "catalog-test"), STORED_ALERT)
     assert spark.catalog.tableExists("someone_elses_alerts")
     spark.sql("DROP TABLE someone_elses_alerts")
+
+    theirs = run_folder(spark, "catalog-theirs")
+    spark.sql(f"CREATE TABLE someone_elses_alerts (a int) USING parquet LOCATION '{theirs}'")
+    with pytest.raises(ValueError):
+        register_table(spark, "someone_elses_alerts", run_folder(spark, "catalog-test"), STORED_ALERT)
+    spark.sql("DROP TABLE someone_elses_alerts")
+    for _ in range(2):  # its own table may be replaced
+        register_table(spark, "own_alerts", run_folder(spark, "catalog-test"), STORED_ALERT)
+    spark.sql("DROP TABLE own_alerts")
