@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.time import with_time_columns
 from fleetlens.operators import alerts as al
-from fleetlens.operators import profiling, quality, reports, selection, windows
+from fleetlens.operators import profiling, quality, reports, runs, selection, windows
 from fleetlens.plans import params as P
 from fleetlens.schemas import (
     ALERT_RECORD,
@@ -246,6 +246,16 @@ def daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_violations(tables.readings(spark, data_dir), P.DAILY_START, P.DAILY_END, P.VIOLATIONS_MIN)
 
 
+def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration, distance, fuel use and peak values of every trip."""
+    return runs.trips(tables.readings(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored alerts grouped into incidents, one case to handle each."""
+    return runs.incidents(tables.alerts(spark, data_dir))
+
+
 # ---- windows ---------------------------------------------------------------------------
 
 
