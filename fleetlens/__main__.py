@@ -3,7 +3,8 @@
     python -m fleetlens list
     python -m fleetlens run maintenance_candidates --data /data/telemetry --out /reports/maintenance
     python -m fleetlens ingest --servers broker:9092 --readings /lake/readings \\
-        --alerts /lake/alerts --checkpoints /lake/checkpoints
+        --alerts /lake/alerts --checkpoints /lake/checkpoints --windows /lake/windows \\
+        --security security.protocol=SSL --security ssl.truststore.location=/etc/broker.jks
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--checkpoints", required=True)
     ingest.add_argument("--backfill", action="store_true", help="process what is available, then stop")
     ingest.add_argument("--console", action="store_true", help="also print alerts")
+    ingest.add_argument("--windows", help="also run the window analyses and store them, and readings from faulty clocks, below this folder")
+    ingest.add_argument("--security", action="append", default=[], metavar="KEY=VALUE", help="a security setting of the broker connection, such as TLS")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -61,9 +64,10 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(20, truncate=False)
     else:
-        source = TopicSource(kind="kafka", servers=args.servers, topic=args.topic)
-        paths = PipelinePaths(args.readings, args.alerts, args.checkpoints)
-        queries = start_pipeline(spark, source, paths, StreamSettings(backfill=args.backfill), console=args.console)
+        source = TopicSource(kind="kafka", servers=args.servers, topic=args.topic, security=dict(x.split("=", 1) for x in args.security))
+        paths = PipelinePaths(args.readings, args.alerts, args.checkpoints, f"{args.windows}/clock_faults", f"{args.windows}/analyses")
+        analyses = streams.LIVE_ANALYSES if args.windows else None
+        queries = start_pipeline(spark, source, paths, StreamSettings(backfill=args.backfill), console=args.console, analyses=analyses)
         await_all(queries)
 
 

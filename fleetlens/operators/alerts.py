@@ -48,6 +48,11 @@ def _message(rule: AlertRule) -> Column:
     return F.concat(F.lit(rule.label), double_text(rule.column), F.lit(rule.unit))
 
 
+def alert_type(rules: Sequence[AlertRule] = DEFAULT_RULES) -> Column:
+    """The type of the alert that a reading raises, null when it raises none."""
+    return _first_match(rules, lambda r: F.lit(r.alert_type))
+
+
 def detect_alerts(
     df: DataFrame,
     rules: Sequence[AlertRule] = DEFAULT_RULES,
@@ -61,10 +66,9 @@ def detect_alerts(
     Passing one rule applies it alone, so no earlier rule can mask it.
     """
     hit = reduce(lambda a, b: a | b, [rule_holds(r) for r in rules])
-    alert_type = _first_match(rules, lambda r: F.lit(r.alert_type))
     out = df.filter(hit).withColumns(
         {
-            "alert_type": alert_type,
+            "alert_type": alert_type(rules),
             "alert_message": _first_match(rules, _message),
             "severity": _first_match(rules, lambda r: F.lit(r.severity)),
         }

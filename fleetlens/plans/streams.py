@@ -9,6 +9,7 @@ checkpoints go to a fresh run folder below the session's checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql import types as T
 
 from fleetlens.operators import windows
 from fleetlens.plans import params as P
+from fleetlens.functions.time import utc_parts
 from fleetlens.schemas import PROCESSED, PROCESSED_COLUMNS, READING, READING_COLUMNS, WIDE_ALERT
-from fleetlens.settings import StreamSettings
+from fleetlens.settings import ALERTS_TOPIC, StreamSettings
 from fleetlens.sources.catalog import create_external_table
+from fleetlens.sources.messages import decode_alert
 from fleetlens.sources.tables import table_path
-from fleetlens.sources.topic import TopicSource, decode_readings, read_topic, stream_path
+from fleetlens.sources.topic import TopicSource, read_topic, stream_path
 from fleetlens.streaming import jobs
 from fleetlens.workspace import run_folder
 
@@ -28,6 +31,13 @@ from fleetlens.workspace import run_folder
 # spread its records over the cores before decoding.
 BACKFILL = StreamSettings(backfill=True, spread_files=True, min_partitions=8)
 
+# The window analyses of the live application, with their lateness.
+LIVE_ANALYSES = {
+    "driving_patterns": (windows.driving_patterns, P.DRIVING_LATENESS),
+    "window_anomalies": (windows.window_anomalies, P.ANOMALY_LATENESS),
+    "maintenance_forecast": (windows.maintenance_forecast, P.FORECAST_LATENESS),
+}
+
 
 def topic_files(data_dir: str) -> TopicSource:
     """The topic table below ``data_dir`` as a file source of topic records."""
@@ -80,6 +90,41 @@ def telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming application with its window analyses; rows per output and UTC day."""
+    root = run_folder(spark, "live-application")
+    paths = jobs.PipelinePaths(f"{root}/readings", f"{root}/alerts", f"{root}/checkpoints", f"{root}/clock-faults", f"{root}/windows")
+    jobs.await_all(jobs.start_pipeline(spark, topic_files(data_dir), paths, BACKFILL, analyses=LIVE_ANALYSES))
+    outputs = {
+        "readings": read_stored_readings(spark, paths.readings),
+        "alerts": read_stored_alerts(spark, paths.alerts),
+        "clock_faults": spark.read.schema(READING).parquet(paths.clock_faults),
+    }
+    outputs |= {name: read_windows(spark, f"{paths.windows}/{name}", analysis) for name, (analysis, _) in LIVE_ANALYSES.items()}
+
+    def per_day(name: str, stored: DataFrame) -> DataFrame:
+        day = utc_parts("window_start" if "window_start" in stored.columns else "timestamp")["date_partition"]
+        return stored.groupBy(day.alias("day")).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("output"), "day", "row_count")
+
+    return reduce(DataFrame.unionByName, [per_day(*output) for output in outputs.items()])
+
+
+def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts published to their topic as they arise; the messages read back."""
+    root = run_folder(spark, "publish-alerts")
+    sink = TopicSource(kind="files", path=f"{root}/messages", topic=ALERTS_TOPIC)
+    jobs.await_all([jobs.start_alert_publishing(spark, topic_files(data_dir), sink, f"{root}/checkpoints/messages", BACKFILL)])
+    messages = spark.read.schema("topic string, key string, value string").parquet(sink.path)
+    return messages.select("topic", "key", F.inline(F.array(decode_alert(F.col("value")))))
+
+
+def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reading of every vehicle, and the alert it raises."""
+    root = run_folder(spark, "fleet-status")
+    jobs.await_all([jobs.start_fleet_status(spark, topic_files(data_dir), f"{root}/status", f"{root}/checkpoints/status", BACKFILL)])
+    return jobs.latest_snapshot(spark, f"{root}/status", jobs.FLEET_STATUS)
+
+
 def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream valid readings into storage and quarantine the rest; returns the stored valid readings."""
     root = run_folder(spark, "validated-ingest")
@@ -128,14 +173,16 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.latest_alert_counts(spark, f"{root}/counts")
 
 
+def read_windows(spark: SparkSession, path: str, analysis: Callable[..., DataFrame]) -> DataFrame:
+    """Stored windows of an analysis; a run that closes none writes no file to take the schema from."""
+    return spark.read.schema(analysis(spark.createDataFrame([], READING)).schema).parquet(path)
+
+
 def _window_job(spark: SparkSession, data_dir: str, name: str, analysis: Callable[..., DataFrame], lateness: str) -> DataFrame:
     root = run_folder(spark, name)
-    decoded = decode_readings(read_topic(spark, topic_files(data_dir), BACKFILL)).select(*READING_COLUMNS)
-    windowed = analysis(decoded, lateness=lateness)
-    q = jobs.start_parquet_sink(windowed, f"{root}/windows", f"{root}/checkpoints/windows", BACKFILL)
+    q = jobs.start_window_job(spark, topic_files(data_dir), analysis, lateness, f"{root}/windows", f"{root}/checkpoints/windows", BACKFILL)
     jobs.await_all([q])
-    # Read back with the analysis's own schema: a run that closes no window writes no data file to infer from.
-    return spark.read.schema(windowed.schema).parquet(f"{root}/windows")
+    return read_windows(spark, f"{root}/windows", analysis)
 
 
 def stream_driving_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,10 @@ TELEMETRY_TOPIC = "vehicle-telemetry"
 ALERTS_TOPIC = "vehicle-alerts"
 
 
+# A reading dated further ahead of its broker time than this comes from a faulty clock.
+CLOCK_AHEAD = "5 minutes"
+
+
 @dataclass(frozen=True)
 class DrivingPatternLimits:
     """Labels of the 5-minute driving-pattern windows."""

@@ -5,25 +5,28 @@ and optionally the console, each a query with its own checkpoint. With
 ``backfill`` the queries process everything available (still in batches of
 at most the configured size) and stop; otherwise a micro-batch runs every
 trigger interval. ``await_all`` stops every query as soon as one fails.
+Window analyses can run beside them; readings from faulty clocks are then set
+aside first, since one reading dated years ahead would close every window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.functions.ids import uuid_from
 from fleetlens.functions.time import with_time_columns
-from fleetlens.operators.alerts import detect_alerts, route_alerts
+from fleetlens.operators.alerts import alert_type, detect_alerts, route_alerts
 from fleetlens.operators.quality import with_violations
 from fleetlens.schemas import PROCESSED_COLUMNS, READING_COLUMNS, WIDE_ALERT_COLUMNS
-from fleetlens.settings import DEFAULT_RULES, AlertRule, StreamSettings
+from fleetlens.settings import CLOCK_AHEAD, DEFAULT_RULES, AlertRule, StreamSettings
+from fleetlens.sources.messages import encode_alert_messages
 from fleetlens.sources.topic import CORRUPT_RECORD, TopicSource, decode_readings, read_topic
 
 OFFSETS = ["kafka_partition", "kafka_offset"]
@@ -35,6 +38,11 @@ def processed_readings(records: DataFrame, keep_offsets: bool = False) -> DataFr
     return decoded.select(*(OFFSETS if keep_offsets else []), *PROCESSED_COLUMNS)
 
 
+def is_clock_fault(ahead: str = CLOCK_AHEAD) -> Column:
+    """True where a reading is dated more than ``ahead`` after the broker stored its record."""
+    return F.coalesce(F.col("timestamp") > F.col("broker_ts") + F.expr(f"INTERVAL {ahead}"), F.lit(False))
+
+
 def record_alerts(processed: DataFrame, rules: Sequence[AlertRule] = DEFAULT_RULES) -> DataFrame:
     """Wide alerts of processed readings that still carry their offsets.
 
@@ -126,11 +134,13 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None)
 
 @dataclass(frozen=True)
 class PipelinePaths:
-    """Output and checkpoint folders of the ingest application."""
+    """Output and checkpoint folders of the ingest application; the last two belong to its window analyses."""
 
     readings: str
     alerts: str
     checkpoints: str
+    clock_faults: str = ""
+    windows: str = ""
 
 
 def start_pipeline(
@@ -140,13 +150,17 @@ def start_pipeline(
     settings: StreamSettings = StreamSettings(),
     console: bool = True,
     rules: Sequence[AlertRule] = DEFAULT_RULES,
+    analyses: Mapping[str, tuple[Callable[..., DataFrame], str]] | None = None,
 ) -> list[StreamingQuery]:
     """Start the ingest application: stored readings, stored alerts and the alert console.
 
     Readings and alerts are appended as Parquet partitioned by
     ``date_partition`` (one folder per UTC day, which reports prune on). Each
     sink has its own checkpoint and reads the topic itself, so each stays
-    exactly-once on its own.
+    exactly-once on its own. ``analyses`` gives window analyses and their
+    lateness by name; each stores its closed windows below ``paths.windows``,
+    and readings from faulty clocks, which they leave out, go to
+    ``paths.clock_faults``.
     """
     processed = processed_readings(read_topic(spark, source, settings))
     queries = [
@@ -159,6 +173,12 @@ def start_pipeline(
     )
     if console:
         queries.append(start_console(alerts, f"{paths.checkpoints}/console", settings))
+    if analyses:
+        decoded = decode_readings(read_topic(spark, source, settings), keep=("broker_ts",))
+        faults = decoded.filter(is_clock_fault()).select("broker_ts", *READING_COLUMNS)
+        queries.append(start_parquet_sink(faults, paths.clock_faults, f"{paths.checkpoints}/clock_faults", settings))
+    for name, (analysis, lateness) in (analyses or {}).items():
+        queries.append(start_window_job(spark, source, analysis, lateness, f"{paths.windows}/{name}", f"{paths.checkpoints}/{name}", settings, CLOCK_AHEAD))
     return queries
 
 
@@ -170,10 +190,36 @@ def start_window_job(
     path: str,
     checkpoint: str,
     settings: StreamSettings = StreamSettings(),
+    max_ahead: str | None = None,
+) -> StreamingQuery:
+    """Run a window analysis on the live topic; each window is appended once, when the watermark closes it.
+
+    With ``max_ahead``, readings dated further ahead of their broker time take no part.
+    """
+    decoded = decode_readings(read_topic(spark, source, settings), keep=("broker_ts",))
+    if max_ahead:
+        decoded = decoded.filter(~is_clock_fault(max_ahead))
+    return start_parquet_sink(analysis(decoded.select(*READING_COLUMNS), lateness=lateness), path, checkpoint, settings)
+
+
+def start_alert_publishing(
+    spark: SparkSession,
+    source: TopicSource,
+    sink: TopicSource,
+    checkpoint: str,
+    settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
-    """Run a window analysis on the live topic; each window is appended once, when the watermark closes it."""
-    decoded = decode_readings(read_topic(spark, source, settings)).select(*READING_COLUMNS)
-    return start_parquet_sink(analysis(decoded, lateness=lateness), path, checkpoint, settings)
+    """Publish each alert as a keyed JSON message to the topic ``sink`` as it arises.
+
+    Copies of an alert carry the same id, so receivers recognise repeats. A
+    ``sink`` of files gets the messages as Parquet rows.
+    """
+    alerts = detect_alerts(processed_readings(read_topic(spark, source, settings)))
+    messages = encode_alert_messages(alerts).select(F.lit(sink.topic).alias("topic"), "key", "value")
+    if sink.kind == "files":
+        return start_parquet_sink(messages, sink.path, checkpoint, settings)
+    options = {"kafka.bootstrap.servers": sink.servers} | {f"kafka.{k}": v for k, v in sink.security.items()}
+    return _trigger(messages.writeStream.format("kafka").options(**options).option("checkpointLocation", checkpoint), settings).start()
 
 
 def start_alert_routing(
@@ -198,31 +244,66 @@ def start_alert_counts(
     checkpoint: str,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
-    """Running alert counts per type; after each micro-batch the full counts go to ``path/batch_id=<id>``.
-
-    The counts live in the query's state store (checkpointed), so a restart
-    continues from them. Each micro-batch writes its own folder, so earlier
-    counts are kept and a replayed batch only rewrites its own attempt;
-    ``latest_alert_counts`` reads the newest.
-    """
+    """Running alert counts per type, kept as snapshots that ``latest_alert_counts`` reads."""
     alerts = record_alerts(processed_readings(read_topic(spark, source, settings), keep_offsets=True))
     counts = alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("alert_count"))
+    return start_snapshots(counts, path, checkpoint, settings)
+
+
+def start_snapshots(totals: DataFrame, path: str, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
+    """Keep a streaming aggregate; after each micro-batch all its rows go to ``path/batch_id=<id>``.
+
+    The aggregate lives in the query's state store (checkpointed), so a
+    restart continues from it. Each micro-batch writes its own folder, so a
+    replayed batch only rewrites its own attempt.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return start_foreach_batch(counts, write_batch, checkpoint, settings, output_mode="complete")
+    return start_foreach_batch(totals, write_batch, checkpoint, settings, output_mode="complete")
 
 
-def latest_alert_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The counts written by the newest micro-batch of ``start_alert_counts`` (empty before the first one)."""
-    schema = "alert_type string, alert_count bigint, batch_id bigint"
+def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``start_snapshots`` wrote last (none before the first micro-batch)."""
     try:
-        batches = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], "alert_type string, alert_count bigint")
-    newest = batches.agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(newest, "batch_id").select("alert_type", "alert_count")
+        batches = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
+def latest_alert_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest counts of ``start_alert_counts``."""
+    return latest_snapshot(spark, path, "alert_type string, alert_count bigint")
+
+
+FLEET_STATUS = (
+    "vehicle_id string, timestamp timestamp, engine_temperature double, vehicle_speed double, fuel_level double, "
+    "brake_status boolean, location struct<latitude: double, longitude: double>, alert_type string"
+)
+
+
+def start_fleet_status(
+    spark: SparkSession,
+    source: TopicSource,
+    path: str,
+    checkpoint: str,
+    settings: StreamSettings = StreamSettings(),
+) -> StreamingQuery:
+    """Keep every vehicle's latest reading and the alert it raises, as snapshots of the columns ``FLEET_STATUS``.
+
+    Readings without vehicle or time and those from faulty clocks are left
+    out. The order in which records arrive does not matter.
+    """
+    decoded = decode_readings(read_topic(spark, source, settings), keep=("broker_ts", *OFFSETS))
+    usable = decoded.filter("vehicle_id is not null and timestamp is not null").filter(~is_clock_fault())
+    latest = F.max_by(F.struct(*READING_COLUMNS[1:]), F.struct("timestamp", "broker_ts", *OFFSETS))
+    status = usable.groupBy("vehicle_id").agg(latest.alias("latest")).select("vehicle_id", "latest.*")
+    return start_snapshots(status.withColumn("alert_type", alert_type()), path, checkpoint, settings)
 
 
 def start_validated_ingest(

@@ -207,3 +207,45 @@ def test_alert_counts_of_a_topic_without_alerts(spark):
     assert jobs.latest_alert_counts(spark, f"{root}/counts").count() == 0
     assert jobs.latest_alert_counts(spark, f"{root}/never-written").count() == 0
 
+
+
+def test_live_application_sets_clock_faults_aside(spark):
+    from fleetlens.plans import streams
+
+    root = run_folder(spark, "live")
+    years = 13 * 365 * 24 * 60
+    ahead = record(9, years)[:5] + (BASE,)  # a made-up clock fault: dated 2038, stored today
+    land(spark, f"{root}/telemetry_topic.parquet", [*(record(i, 60 * i) for i in range(5)), ahead])
+    found = {(r.output, r.day): r.row_count for r in streams.live_application(spark, root).collect()}
+    fault = [day for output, day in found if output == "clock_faults"]
+    assert len(fault) == 1 and found["clock_faults", fault[0]] == found["readings", fault[0]] == 1
+    assert found["readings", "2025-03-10"] == found["alerts", "2025-03-10"] == 5
+    assert {k: v for k, v in found.items() if k[0] in streams.LIVE_ANALYSES} == {("driving_patterns", "2025-03-10"): 4, ("window_anomalies", "2025-03-10"): 4}
+
+
+def test_one_clock_fault_closes_no_window_early(spark):
+    root = run_folder(spark, "clock-fault")
+    source = TopicSource(kind="files", path=f"{root}/landing")
+    for i in range(6):
+        rows = [record(i, 60 * i)]
+        if i == 2:
+            rows.append(record(99, 13 * 365 * 24 * 60)[:5] + (BASE,))  # a made-up clock fault
+        land(spark, source.path, rows)
+        q = jobs.start_window_job(spark, source, windows.driving_patterns, "5 minutes", f"{root}/out", f"{root}/ck", StreamSettings(backfill=True), "5 minutes")
+        jobs.await_all([q])
+    assert spark.read.parquet(f"{root}/out").count() == 5
+
+
+def test_published_alerts_and_fleet_status(spark):
+    from fleetlens.plans import streams
+
+    root = run_folder(spark, "status")
+    rows = [record(0, 5), record(1, 3, speed=130.0), record(2, 4, vehicle="VIN-2"), record(3, 5, speed=99.0), record(4, 5, speed=99.0)]
+    land(spark, f"{root}/telemetry_topic.parquet", [*rows, record(9, 13 * 365 * 24 * 60)[:5] + (BASE,)])
+    messages = streams.publish_alerts(spark, root).collect()
+    assert len(messages) == 6 and {m.topic for m in messages} == {"vehicle-alerts"}
+    assert all(m.key == m.vehicle_id and m.alert_message == "High engine temperature: 91.0°C" for m in messages)
+    assert len({m.alert_id for m in messages}) == 4
+    status = {r.vehicle_id: (r.timestamp, r.vehicle_speed, r.alert_type) for r in streams.fleet_status(spark, root).collect()}
+    at = lambda minutes: BASE + dt.timedelta(minutes=minutes)
+    assert status == {"VIN-000000001": (at(5), 99.0, "HIGH_TEMPERATURE"), "VIN-2": (at(4), 80.0, "HIGH_TEMPERATURE")}
