@@ -31,6 +31,7 @@ from fleetlens.sources.catalog import register_table, write_partitioned
 from fleetlens.sources.exports import parse_reading_export
 from fleetlens.sources.messages import encode_alert_messages as encode_alerts
 from fleetlens.sources.messages import encode_messages as encode_readings
+from fleetlens.sources.resends import STORED_ONCE, store_once
 from fleetlens.sources.topic import decode_readings as decode
 from fleetlens.workspace import run_folder
 
@@ -175,6 +176,13 @@ def json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, path, READING)
 
 
+def deduplicated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic readings stored by day, each once although producers resend messages."""
+    path = f"{run_folder(spark, 'deduplicated')}/readings"
+    store_once(tables.topic_records(spark, data_dir), path)
+    return spark.read.schema(STORED_ONCE).parquet(path).select("kafka_partition", "kafka_offset", *READING_COLUMNS, "date_partition")
+
+
 def alert_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts archived as JSON under the archiving date, then read back."""
     path = f"{run_folder(spark, 'archive')}/alerts"
