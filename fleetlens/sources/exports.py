@@ -1,4 +1,4 @@
-"""The CSV export of readings: load it and type its text cells.
+"""CSV exports of readings and alerts: load them and type their text cells.
 
 Every cell of the export is text. Numbers are trimmed and read as decimals
 (``nan`` in any case is NaN; a decimal comma or other junk is null);
@@ -8,12 +8,15 @@ means UTC. Vehicle ids are kept exactly as written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.text import parse_double, parse_instant
-from fleetlens.schemas import READING_EXPORT
+from fleetlens.operators.alerts import normalize_alert_columns
+from fleetlens.schemas import ALERT_RECORD, ALERT_RECORD_COLUMNS, READING_EXPORT
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,3 +51,22 @@ def parse_reading_export(df: DataFrame) -> DataFrame:
         parse_double("latitude").alias("latitude"),
         parse_double("longitude").alias("longitude"),
     )
+
+
+def read_alert_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Alert records from CSV files with a header, whose columns may differ in order from file to file.
+
+    The message may be headed ``alert_message`` or ``message``. An empty cell is null.
+    """
+    cells = F.split(F.regexp_replace("value", "[\"\r\ufeff]", ""), ",")
+    lines = spark.read.text(path).select(cells.alias("header"), F.col("_metadata.file_path").alias("file"))
+    always = F.array(*(F.lit(c) for c in ALERT_RECORD_COLUMNS if c != "alert_message"))
+    headers = lines.filter(F.size(F.array_except(always, "header")) == 0).groupBy("header").agg(F.collect_set("file").alias("files")).collect()
+    reader = spark.read.options(header=True, multiLine=True, escape='"')
+
+    def load(header: list[str], files: list[str]) -> DataFrame:
+        text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        alerts = normalize_alert_columns(reader.schema(text).csv(path).filter(F.col("_metadata.file_path").isin(files)))
+        return alerts.withColumn("timestamp", parse_instant("timestamp", utc_only=True, max_fraction=6)).select(*ALERT_RECORD_COLUMNS)
+
+    return reduce(DataFrame.union, [load(*row) for row in headers], spark.createDataFrame([], ALERT_RECORD))
