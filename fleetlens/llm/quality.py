@@ -18,14 +18,16 @@ class QualityRules:
     """Limits of the rules.
 
     A line is boilerplate on a host when more than ``min_documents`` distinct
-    documents of the host hold it and they are more than ``max_share`` of the
-    host's distinct documents. A document is depleted when boilerplate lines
+    documents of the host hold it, however many the host has. On a small host
+    more than ``few_documents`` are enough if they are more than ``max_share``
+    of its distinct documents. A document is depleted when boilerplate lines
     hold more than ``max_removed`` of its words.
     """
 
     min_words: int = 50
     max_repeated: float = 0.5
     min_documents: int = 20
+    few_documents: int = 5
     max_share: float = 0.1
     max_removed: float = 0.5
 
@@ -99,11 +101,11 @@ def _document_lines(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``(_host, _line)`` keys of the lines above the limits; copies of one text count as one document."""
+    """``(_host, _line)`` keys of the lines above a limit; copies of one text count as one document."""
     lines = _document_lines(docs).distinct().groupBy("_host", "_line").agg(F.count("*").alias("n"))
     hosts = _keyed(docs).select("_host", "_doc").distinct().groupBy("_host").agg(F.count("*").alias("documents"))
-    frequent = lines.filter(F.col("n") > rules.min_documents).join(hosts, "_host")
-    return frequent.filter(F.col("n") > rules.max_share * F.col("documents")).select("_host", "_line")
+    shared = lines.filter(F.col("n") > min(rules.few_documents, rules.min_documents)).join(hosts, "_host")
+    return shared.filter((F.col("n") > rules.min_documents) | (F.col("n") > rules.max_share * F.col("documents"))).select("_host", "_line")
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

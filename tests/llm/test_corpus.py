@@ -94,6 +94,15 @@ def test_boilerplate_lines_go_and_depleted_documents_too(docs):
     assert not quality.judge_quality(docs, strict).filter("doc_id > 10 and kept").count()
 
 
+def test_boilerplate_of_a_small_share_goes(spark):
+    # Made-up documents: 2% of a large host hold a line, 30% of a small one, and 4 documents quote another.
+    line = lambda i: "quoted by few" if i < 4 else "menu of the site" if i % 50 == 0 or i >= 2000 and i % 10 < 3 else f"own {i}"
+    rows = [(i, f"text {i}\n{line(i)}", "large" if i < 2000 else "small") for i in range(2030)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    cleaned = {r.doc_id: r.clean_text for r in quality.judge_quality(df).filter("removed_words > 0").collect()}
+    assert cleaned == {i: f"text {i}" for i in range(2030) if line(i) == "menu of the site"}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_near_groups(docs, rows, width, percent, empty):
     sets = []
