@@ -199,6 +199,28 @@ def test_pseudonyms(spark):
     assert found[1].n_replaced == 6 and found[3].text is None and found[4].n_replaced == 0
 
 
+def test_forms_of_telephone_numbers_and_dates(spark):
+    # Made-up personal data: reserved telephone numbers and arbitrary dates.
+    same = ["(415) 555-0132", "415-555-0132", "415.555.0132", "+1 415 555 0132", "+14155550132", "1-415-555-0132"]
+    others = ["+49 30 1234567", "+44 (0)20 7946 0958", "+4915112345678", "03/14/2024", "3/14/2024", "14/03/2024", "2024/03/14", "2024-03-14"]
+    kept = ["13/14/2024", "02/30/2023", "+83 30 1234567", "115-555-0132", "4155550132", "1/2/3", "/2024/03/14/"]
+    df = spark.createDataFrame([(x, f"on {x}, or") for x in same + others + kept], "value string, text string")
+    found = {r["value"]: (r.text[3:-4], r.n_replaced) for r in pseudonyms.pseudonymise(df, "key").collect()}
+    assert all(found[x] == (x, 0) for x in kept)
+    assert all(found[x][0] != x and found[x][1] == 1 for x in same + others)
+    assert len({re.sub(r"\D", "", found[x][0])[-10:] for x in same}) == 1 and re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", found[same[1]][0])
+    assert found["+49 30 1234567"][0].startswith("+49 ") and found["+44 (0)20 7946 0958"][0].startswith("+44 (0)")
+    month, day, year = found["03/14/2024"][0].split("/")
+    assert found["2024-03-14"][0] == f"{year}-{month}-{day}" and found["3/14/2024"][0] == f"{int(month)}/{int(day)}/{year}"
+
+
+def test_slash_dates_stay_different(spark):
+    days = spark.range(1500).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    texts = days.select(F.explode(F.array(F.date_format("day", "MM/dd/yyyy"), F.date_format("day", "dd/MM/yyyy"))).alias("text")).distinct()
+    new = pseudonyms.pseudonymise(texts, "key").cache()
+    assert new.select("text").distinct().count() == texts.count() == new.filter("n_replaced = 1").count()
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(1000).select(F.array(F.floor(F.col("id") / 100), F.floor(F.col("id") / 10) % 10, F.col("id") % 10).cast("array<int>").alias("x"))
     assert pairs.select(pseudonyms.permute(F.col("x"), F.array_repeat(F.lit(10), 3), "k").alias("y")).distinct().count() == 1000
