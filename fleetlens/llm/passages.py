@@ -57,6 +57,13 @@ def _runs(marked: np.ndarray, *breaks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, np.flatnonzero(marked & stop) + 1
 
 
+def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with one row of each document, so that a repeated row is no later copy of itself."""
+    rows = np.stack([batch.column("place_id").to_numpy(), batch.column("text_key").to_numpy()], axis=1)
+    first = np.unique(rows, axis=0, return_index=True)[1]
+    return batch if len(first) == len(rows) else batch.take(pa.array(np.sort(first)))
+
+
 def pack(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Packed windows of each document, and the windows already seen earlier within the same chunk.
 
@@ -64,6 +71,7 @@ def pack(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterato
     documents share reaches its bucket once per chunk.
     """
     for batch in chunks(batches):
+        batch = _distinct_rows(batch)
         place_ids, keys = batch.column("place_id").to_numpy(), batch.column("text_key").to_numpy()
         words, starts = split_words(batch.column("text"), lower=False)
         if len(words) < width:

@@ -127,6 +127,12 @@ def test_groups_larger_than_a_block(docs, monkeypatch):
     assert bag(neighbours.near_groups(docs)) == whole
 
 
+def test_repeated_rows_are_no_copies_of_each_other(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id int, text string").coalesce(1)
+    assert sorted((r.doc_id, r.n_removed) for r in passages.repeat_report(df).collect()) == [(1, 0), (1, 0), (2, 30)]
+
+
 def test_repeated_passages(docs, rows, empty):
     first, want = {}, Counter()
     text_keys = {r.text: r.k for r in docs.select("text", F.xxhash64("text").alias("k")).collect()}
