@@ -59,11 +59,12 @@ def _posteriors(weights: np.ndarray, features: np.ndarray, starts: np.ndarray) -
 def fit_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE, rounds: int = 150) -> np.ndarray:
     """Weights by feature and domain of a softmax classifier for the column ``domain``.
 
-    It is fitted on the ``sample`` labelled documents that come first in the
-    order of a hash of their text; rows with another label or none are left out.
+    It is fitted on the ``sample`` labelled texts that come first in the order
+    of a hash; copies of a text with one label count once, and rows with
+    another label or none are left out.
     """
-    known = labelled.filter(F.col("domain").isin(domains)).select("domain", "text")
-    chosen = known.orderBy(F.xxhash64("text"), "domain").limit(sample).toArrow()
+    known = labelled.filter(F.col("domain").isin(domains)).select("domain", "text", F.xxhash64("text").alias("key"))
+    chosen = known.dropDuplicates(["key", "domain"]).orderBy("key", "domain").limit(sample).toArrow()
     weights = np.zeros((FEATURES, len(domains)), np.float32)
     if not chosen.num_rows:
         return weights

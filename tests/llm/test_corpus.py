@@ -244,6 +244,15 @@ def test_chats(spark):
     assert {r.conv_id: r.whole for r in blocks.collect()} == {k: r.rendered for k, r in found.items()}
 
 
+def test_copies_do_not_displace_other_labelled_texts(spark):
+    # Made-up labelled texts; the one that comes first is there 100 times more.
+    rows = [(f"{'red green' if i % 2 else 'one two'} {i}", "colour" if i % 2 else "number") for i in range(40)]
+    df = spark.createDataFrame(rows, "text string, domain string")
+    copies_too = df.union(df.orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(100)).drop("id"))
+    fit = lambda labelled: mixing.fit_domains(labelled, ["colour", "number"], sample=20)
+    assert fit(df).any() and np.allclose(fit(copies_too), fit(df))
+
+
 def test_mixing_reaches_its_targets(spark, empty):
     # Made-up domains with words of their own.
     rng = np.random.default_rng(3)
