@@ -77,13 +77,16 @@ def allocation(number: int, percent: int) -> tuple[int, int, int]:
 
 
 def bands_of(size: int, percent: int) -> list[int]:
-    """The band of ``size``, and the next where a similar larger set can be."""
+    """The band of ``size``, and all above where a similar larger set can be."""
     number = int(math.log(max(size, 1)) / math.log(1.25))
     while size_band(number)[0] > size:
         number -= 1
     while size_band(number)[1] < size:
         number += 1
-    return [number, number + 1] if 100 * size >= percent * size_band(number + 1)[0] else [number]
+    bands = [number]
+    while 100 * size >= percent * size_band(bands[-1] + 1)[0]:
+        bands.append(bands[-1] + 1)
+    return bands
 
 
 def signatures(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
@@ -195,8 +198,10 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     lower-cased). ``component_id`` is the smallest ``doc_id`` that links lead
     to. A text of fewer words is one shingle; without words a document is
     alone. A null ``doc_id`` is the smallest only among nulls. Shingles are
-    compared by 64-bit hashes.
+    compared by 64-bit hashes. ``percent`` is at least 1.
     """
+    if percent < 1:
+        raise ValueError(f"percent must be at least 1, not {percent}")
     spark = docs.sparkSession
     frequency = spark.sparkContext.broadcast(shingle_frequency(docs, width))
 

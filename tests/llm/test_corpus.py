@@ -127,6 +127,12 @@ def test_groups_larger_than_a_block(docs, monkeypatch):
     assert bag(neighbours.near_groups(docs)) == whole
 
 
+def test_a_set_within_one_of_twice_its_size(spark):
+    words = [f"w{i}" for i in range(200)]
+    df = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words))], "doc_id int, text string")
+    assert {r.component_id for r in neighbours.near_groups(df, width=1, percent=50).collect()} == {1}
+
+
 def test_repeated_rows_are_no_copies_of_each_other(spark):
     text = " ".join(f"w{i}" for i in range(30))
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id int, text string").coalesce(1)
