@@ -222,13 +222,17 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             ends = np.concatenate([[0], np.cumsum([len(x) for x in indexed])]).astype(np.int32)
             found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(indexed).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), found],
-                ["doc_id", "n_shingles", "node", "signatures"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), found],
+                ["doc_id", "text_key", "n_shingles", "node", "signatures"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sets = stored(
-        docs.select("doc_id", "text").mapInArrow(index, f"doc_id {id_type}, n_shingles bigint, node bigint, signatures array<bigint>"), spark, "shingle-sets"
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+            index, f"doc_id {id_type}, text_key bigint, n_shingles bigint, node bigint, signatures array<bigint>"
+        ),
+        spark,
+        "shingle-sets",
     )
     # Documents next to each other under a signature are enough to connect all that share it.
     met = sets.select("node", F.explode("signatures").alias("signature"))
@@ -249,12 +253,13 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 def _verified(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links among candidates: every two blocks of a group meet in one task, which compares their sets."""
-    chosen = sets.join(candidates, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "n_shingles")).alias("x")).select("node", "component", "x.*")
+    chosen = sets.join(candidates, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("x")).select("node", "component", "x.*")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = stored(chosen.join(blocks, "component").select("node", "component", "blocks", F.col("doc_id").alias("_id")), docs.sparkSession, "near-candidates")
+    placed = stored(chosen.join(blocks, "component").select("node", "component", "blocks", "text_key", F.col("doc_id").alias("_id")), docs.sparkSession, "near-candidates")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("_id")))
+    # Several texts can have one doc_id, or none.
+    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_key")))
     schema = "a bigint, b bigint"
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

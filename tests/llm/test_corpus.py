@@ -133,6 +133,14 @@ def test_a_set_within_one_of_twice_its_size(spark):
     assert {r.component_id for r in neighbours.near_groups(df, width=1, percent=50).collect()} == {1}
 
 
+def test_near_texts_that_share_an_id_with_others(spark):
+    # Made-up texts: ids below 10 have an unrelated text too.
+    text = lambda name, last: " ".join([*(f"{name}{k}" for k in range(60)), last])
+    rows = [row for i in range(10) for row in [(i, text(f"other{i}x", "a")), (i, text(f"near{i}x", "a")), (100 + i, text(f"near{i}x", "b"))]]
+    groups = neighbours.near_groups(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1))
+    assert {r.doc_id: r.component_id for r in groups.filter("doc_id >= 100").collect()} == {100 + i: i for i in range(10)}
+
+
 def test_repeated_rows_are_no_copies_of_each_other(spark):
     text = " ".join(f"w{i}" for i in range(30))
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id int, text string").coalesce(1)
