@@ -95,3 +95,8 @@ def test_stream_windows_equal_closed_batch_windows(spark, sf, topic, job, analys
     stored = job(spark, sf)
     assert stored.count() > 0
     assert_same_rows(stored.select(*closed.columns).collect(), closed.collect(), rel=0)
+
+
+def test_live_application_prints_no_alerts(spark, data_root, monkeypatch):
+    monkeypatch.setattr("fleetlens.streaming.jobs.start_console", None)
+    assert streams.live_application(spark, f"{data_root}/sf0.001").count()
