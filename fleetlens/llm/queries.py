@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, chat, copies, mixing, neighbours, passages, pseudonyms, quality, unigram
+from fleetlens.llm import bpe, chat, copies, fingerprints, mixing, neighbours, passages, pseudonyms, quality, unigram
 from fleetlens.llm.language_model import score_texts
 from fleetlens.sources.tables import read_table
 
@@ -46,6 +46,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.near_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
 
 
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most four bits."""
+    return fingerprints.fingerprint_groups(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier, as a digest."""
     return passages.repeat_report(read_table(spark, data_dir, "documents"))

@@ -34,3 +34,23 @@ def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: A key with more than one in so many rows is looked up apart, so at most this many keys are.
+FREQUENT_PART = 1000
+
+
+def lookup(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``values`` has for their ``key``; ``n`` there is how many rows have the key.
+
+    A key has at most one row in ``values``; rows whose key has none are left
+    out. The few frequent keys are broadcast, so that their rows stay where
+    they are; the others are joined by key.
+    """
+    total = values.agg(F.sum("n")).first()[0] or 0
+    named = values.withColumnRenamed(key, "_key")
+    frequent = F.broadcast(named.filter(F.col("n") * FREQUENT_PART > total))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    apart = rows.join(frequent, same)
+    others = rows.join(frequent.select("_key"), same, "left_anti").join(named.filter(F.col("n") * FREQUENT_PART <= total), same)
+    return apart.unionByName(others).drop("_key", "n")
