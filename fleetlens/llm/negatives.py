@@ -13,6 +13,7 @@ equal anchors.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 from collections.abc import Iterator
 
@@ -26,44 +27,52 @@ from fleetlens.llm.text import lookup, stored
 
 #: Rows of a block, pivots at most, rows whose scores set the first bounds, and anchors that visit a block together.
 BLOCK_ROWS, PIVOTS, SAMPLE, ANCHORS = 2500, 1024, 4096, 20_000
-#: How much smaller the balls of the next level are, and the rows of a leaf.
-SHRINK, LEAF = 0.8, 48
+#: How much smaller the balls of the next level are, the rows they must hold on average, and those that need no balls.
+SHRINK, BALL, LEAF = 0.8, 16, 128
 #: Largest squared norm whose sums are exact in doubles.
 EXACT = 2.0**53
 
 
 class CoverTree:
-    """Nodes over ``points`` (rows of one norm): each has a centre, a radius that covers its rows, and children or rows."""
+    """Nodes over ``points`` (rows of one norm): each has a centre, a radius that covers its rows, and children or rows.
+
+    Where the balls of the next level would hold few rows each, as happens when
+    all points are about equally far apart, the node keeps its rows.
+    """
 
     def __init__(self, points: np.ndarray):
+        self.points = points
         self.centres, self.radii, self.children, self.rows = [], [], [], []
-        if len(points):
-            self._add(points, np.arange(len(points)), 0)
-        self.centres, self.radii = points[self.centres], np.array(self.radii)
-
-    def _add(self, points: np.ndarray, rows: np.ndarray, centre: int) -> int:
-        todo, first = [(rows, centre, None)], len(self.radii)
+        todo = [(np.arange(len(points)), 0, None)] if len(points) else []
         while todo:
             rows, centre, parent = todo.pop()
-            far = np.linalg.norm(points[rows] - points[centre], axis=1)
+            far = self._distances(rows, centre)
             node = len(self.radii)
             self.centres.append(centre)
             self.radii.append(far.max())
             self.children.append([])
-            self.rows.append(None)
             if parent is not None:
                 self.children[parent].append(node)
-            if len(rows) <= LEAF or far.max() == 0:
-                self.rows[node] = rows
-                continue
-            left, near = rows, far <= SHRINK * far.max()
-            while len(left):
-                todo.append((left[near], centre, node))
-                left = left[~near]
-                if len(left):
-                    centre = left[0]
-                    near = np.linalg.norm(points[left] - points[centre], axis=1) <= SHRINK * self.radii[node]
-        return first
+            balls = self._balls(rows, centre, far) if len(rows) > LEAF and far.max() > 0 else None
+            self.rows.append(rows if balls is None else None)
+            todo += [(inside, middle, node) for inside, middle in balls or []]
+        self.centres, self.radii = points[self.centres], np.array(self.radii)
+
+    def _distances(self, rows: np.ndarray, centre: int) -> np.ndarray:
+        return np.linalg.norm(self.points[rows] - self.points[centre], axis=1)
+
+    def _balls(self, rows: np.ndarray, centre: int, far: np.ndarray) -> list[tuple[np.ndarray, int]] | None:
+        """The rows within each ball of the next level and its centre; none if they are too many balls."""
+        radius, balls, most = SHRINK * far.max(), [], len(rows) // BALL
+        while len(balls) < most:
+            near = far <= radius
+            balls.append((rows[near], centre))
+            rows = rows[~near]
+            if not len(rows):
+                return balls
+            centre = rows[0]
+            far = self._distances(rows, centre)
+        return None
 
 
 def _augmented(vectors: np.ndarray, norm2: float) -> np.ndarray:
@@ -80,27 +89,36 @@ def _bounds(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, norm2:
     return (own + norm2 - (far + radii) ** 2) / 2 - slack, (own + norm2 - np.maximum(far - radii, 0) ** 2) / 2 + slack
 
 
-def _search(tree: CoverTree, rows: dict, query: np.ndarray, fits: np.ndarray, windows: list[tuple[int, int]], most: int, lowest: np.ndarray, highest: np.ndarray) -> list[list[tuple[int, int]]]:
+def _search(tree: CoverTree, rows: dict, query: np.ndarray, fits: np.ndarray, windows: list[tuple[int, int]], most: int, lowest: list[float], highest: list[float]) -> list[list[tuple[int, int]]]:
     """For each window of scores, the first ``most`` ``(-score, id)`` among the rows where ``fits`` holds."""
     found: list[list[tuple[int, int]]] = [[] for _ in windows]
-    least = lambda i: max(windows[i][0], -found[i][-1][0]) if len(found[i]) == most else windows[i][0]
+    least = [low for low, _ in windows]
     heap = [(-highest[0], 0)]
     while heap:
         best, node = heapq.heappop(heap)
-        wanted = [i for i, (_, high) in enumerate(windows) if -best >= least(i) and lowest[node] <= high]
+        wanted = [i for i, (_, high) in enumerate(windows) if -best >= least[i] and lowest[node] <= high]
         if not wanted:
             continue
         if tree.rows[node] is None:
             for child in tree.children[node]:
-                heapq.heappush(heap, (-min(-best, highest[child]), child))
+                heapq.heappush(heap, (max(best, -highest[child]), child))
             continue
         here = tree.rows[node][fits[tree.rows[node]]]
-        scores = (rows["vector"][here] @ query).astype(np.int64)
+        down = -np.einsum("ij,j->i", rows["vector"][here], query)
+        inside = np.flatnonzero((down <= -min(least[i] for i in wanted)) & (down >= -max(windows[i][1] for i in wanted)))
+        if not len(inside):
+            continue
+        inside = inside[np.argsort(down[inside], kind="stable")]
+        here, down = here[inside], down[inside].tolist()
         for i in wanted:
-            inside = np.flatnonzero((scores >= least(i)) & (scores <= windows[i][1]))
-            if len(inside):
-                new = [(-int(scores[j]), int(vec_id)) for j in inside for vec_id in rows["ids"][here[j]]]
+            start, stop = bisect.bisect_left(down, -windows[i][1]), bisect.bisect_right(down, -least[i])
+            if stop - start > most:  # those that tie with the last one stay
+                stop = bisect.bisect_right(down, down[start + most - 1])
+            if start < stop:
+                new = [(int(down[j]), vec_id) for j in range(start, stop) for vec_id in rows["ids"][here[j]]]
                 found[i] = sorted(found[i] + new)[:most]
+                if len(found[i]) == most:
+                    least[i] = -found[i][-1][0]
     return found
 
 
@@ -175,7 +193,7 @@ class _Index:
                     lowest, highest = _bounds(vectors[start : start + 1000], tree.centres, tree.radii, norm2)
                     for i, row in enumerate(asked.slice(start, 1000).select(["query", "label", "windows"]).to_pylist()):
                         fits = (labels == row["label"]) == same
-                        found = _search(tree, known, vectors[start + i], fits, row["windows"], most, lowest[i], highest[i])
+                        found = _search(tree, known, vectors[start + i], fits, row["windows"], most, lowest[i].tolist(), highest[i].tolist())
                         out += [(row["query"], place, -score, vec_id) for place, rows_ in enumerate(found) for score, vec_id in rows_]
             columns = list(zip(*out, strict=True)) or [[]] * 4
             return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(["query", "place", "score", "vec_id"], columns, strict=True)})
