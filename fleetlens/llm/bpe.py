@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Matches that a task remembers at once; the store starts anew beyond that.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 _NO_PAIR = 1 << 62
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import lower_ascii, stored
+from fleetlens.llm.text import lower_ascii, own_columns, stored
 
 PREFIX_CHARS = 128
 
@@ -18,6 +18,7 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).count().filter("count > 1").select(*keys)
 
 
+@own_columns("_size", "_opening", "_open", "_key", "_keep", "_n", "_rows")
 def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Every row of ``docs`` with the group of equal texts it belongs to.
 
@@ -69,6 +70,7 @@ def _in_group(value: Column, alone: Column) -> Column:
     return F.when(F.col("_rows").isNotNull(), value).otherwise(alone)
 
 
+@own_columns("keep_id", "group_size", "kept", "n_keep", "_text")
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, the one with the largest ``doc_id``, with the columns of ``docs``."""
     kept = exact_copies(docs).filter("kept")

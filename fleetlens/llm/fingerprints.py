@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
 from fleetlens.llm.text import lookup, stored
-from fleetlens.llm.wordhash import chunks, split_words
+from fleetlens.llm.wordhash import SMALL_CHUNK, chunks, split_words
 
 BITS, SEED = 64, 42
 #: Fingerprints that begin alike, on average, and values that a task lists at once.
@@ -153,7 +153,7 @@ def fingerprint_groups(docs: DataFrame, width: int = 4, distance: int = 4) -> Da
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=SMALL_CHUNK):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(simhash(batch.column("text"), width).view(np.int64))], ["doc_id", "fingerprint"])
 
     found = stored(docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, fingerprint bigint"), spark, "fingerprints")

@@ -103,15 +103,20 @@ def _ask(block: pa.Table, owners: int) -> pa.Table:
         owner = ((keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(owner, prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-            planes = counts[a:b].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+            planes = _pack_counts(counts[a:b])
             out.append((int(owner[a]), order, _pack(keys[a:b]), planes))
     number = block["block"][0].as_py()
     columns = list(zip(*out, strict=True))
     return pa.table({"owner": pa.array(columns[0], pa.int64()), "block": pa.array([number] * len(out), pa.int64()), "gram": pa.array(columns[1], pa.int32()), "keys": pa.array(columns[2], pa.binary()), "counts": pa.array(columns[3], pa.binary())})
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """64-bit counts as byte planes; those of zeros vanish when the shuffle compresses them."""
+    return np.ascontiguousarray(counts, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def _counts(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -119,13 +124,15 @@ def _answer(asked: pa.Table) -> pa.Table:
     keys = [_unpack(x) for x in asked["keys"].to_pylist()]
     own = [_counts(x) for x in asked["counts"].to_pylist()]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, np.concatenate(own), len(distinct)).astype(np.int64)[at]
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, at, np.concatenate(own))
+    total = total[at]
     out_keys, out_counts, end = [], [], 0
     for k, c in zip(keys, own, strict=True):
         whole = total[end : end + len(k)]
         end += len(k)
         out_keys.append(_pack(k[whole != c]))
-        out_counts.append(whole[whole != c].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
+        out_counts.append(_pack_counts(whole[whole != c]))
     return pa.table({"block": asked["block"], "gram": asked["gram"], "keys": pa.array(out_keys, pa.binary()), "counts": pa.array(out_counts, pa.binary())})
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.text import stored
-from fleetlens.llm.wordhash import chunks, split_words, word_hashes
+from fleetlens.llm.text import own_columns, stored
+from fleetlens.llm.wordhash import SMALL_CHUNK, chunks, split_words, word_hashes
 
 #: Hashed features, the last of which hold a text's style.
 FEATURES, STYLES = 1 << 17, 64
@@ -56,6 +56,19 @@ def _posteriors(weights: np.ndarray, features: np.ndarray, starts: np.ndarray) -
     return scores / scores.sum(axis=1, keepdims=True)
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``text`` and ``domain`` of the ``sample`` labelled documents that ``fit_domains`` would take.
+
+    ``labels`` has ``doc_id`` and ``domain``. Only ids and hashes are sorted;
+    of the texts, just those chosen are read.
+    """
+    spark = docs.sparkSession
+    keys = docs.select("doc_id", F.xxhash64("text").alias("key")).join(labels.filter("domain is not null"), "doc_id")
+    chosen = keys.groupBy("key", "domain").agg(F.min("doc_id").alias("doc_id")).orderBy("key", "domain").limit(sample)
+    chosen = stored(chosen, spark, "labelled-sample")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(F.broadcast(chosen), ["doc_id", "key"]).select("text", "domain")
+
+
 def fit_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE, rounds: int = 150) -> np.ndarray:
     """Weights by feature and domain of a softmax classifier for the column ``domain``.
 
@@ -92,7 +105,7 @@ def domain_chances(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=SMALL_CHUNK):
             features, starts, count = text_features(batch.column("text"))
             chances = _posteriors(shared.value, features, starts).astype(float)
             ends = pa.array(np.arange(len(chances) + 1, dtype=np.int32) * chances.shape[1])
@@ -166,6 +179,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     return documents.mapInArrow(rated, T.StructType([*documents.schema.fields, T.StructField("rate", T.DoubleType())]))
 
 
+@own_columns("_text", "_id", "_key", "_times", "_copy")
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], sample: int = SAMPLE) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: a document of rate 1.3 is there once, and in 3 of 10 cases twice."""
     keyed = docs.withColumn("_text", F.xxhash64("text"))

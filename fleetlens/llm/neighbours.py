@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.components import components
-from fleetlens.llm.text import stored
-from fleetlens.llm.wordhash import chunks, mix, split_words, windows, word_hashes
+from fleetlens.llm.text import lookup, own_columns, stored
+from fleetlens.llm.wordhash import SMALL_CHUNK, chunks, mix, split_words, windows, word_hashes
 
 #: Shingles of one block of a candidate group; larger groups are compared block by block.
 BLOCK_SHINGLES = 400_000
 #: Slots that shingles are counted in, whatever the size of the input, and how many are counted together.
 SLOT_BITS, SLOT_BLOCK = 22, 1 << 16
+#: Bits of the table that tells which texts may be candidates: 8 MB.
+KEY_SLOTS = 1 << 26
 #: Segments added, as a share of those needed, so that the most frequent ones can be left out.
 SPARE_SHARE = 0.5
 #: What a segment with few shingles costs, in signatures: unrelated documents meet there.
@@ -142,7 +144,7 @@ def shingle_frequency(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=SMALL_CHUNK):
             hashes = word_hashes(split_words(batch.column("text"), lower=True)[0])
             np.add.at(counts, windows(hashes, width) >> np.uint64(64 - SLOT_BITS), 1)
         packed = [zstandard.compress(block.tobytes(), 1) for block in counts.reshape(-1, SLOT_BLOCK)]
@@ -207,7 +209,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=SMALL_CHUNK):
             sets = shingle_sets(batch.column("text"), width)
             keys, indexed = [], []
             for x in sets:
@@ -238,28 +240,42 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     met = sets.select("node", F.explode("signatures").alias("signature"))
     met = met.withColumn("other", F.lag("node").over(Window.partitionBy("signature").orderBy("node"))).filter("other < node")
     candidates = components(met.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "candidates")
-    links = _verified(docs, sets, candidates, width, percent)
-    groups = components(links, "near-links")
+    one = F.min(F.struct("doc_id", "text_key", "n_shingles"))
+    nodes = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), one.alias("x"))
+    nodes = stored(nodes, spark, "near-nodes")
+    links = _verified(docs, nodes.join(candidates, "node").select("node", "component", "x.*"), width, percent)
 
-    nodes = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    named = groups.join(nodes, "node")
+    named = components(links, "near-links").join(nodes, "node")
     lowest = named.groupBy("component").agg(F.min("first").alias("linked"))
     named = stored(named.join(lowest, "component").select("node", "linked"), spark, "near-names")
-    alone = nodes.join(named, "node", "left").select(F.col("node").alias("_node"), F.coalesce("linked", "first").alias("component_id"))
-    return sets.join(alone, F.coalesce("node", F.xxhash64("doc_id")) == F.col("_node"), "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    names = nodes.join(named, "node", "left").select("node", "n", F.coalesce("linked", "first").alias("component_id"))
+    found = lookup(sets.filter("node is not null").select("doc_id", "n_shingles", "node"), names, "node").drop("node")
+    return found.unionByName(sets.filter("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def _possible(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``text_key`` is not in ``keys``.
+
+    The keys are marked in a bit table of fixed size, which all tasks get.
+    """
+    slot = F.pmod("text_key", F.lit(KEY_SLOTS)) + 1
+    marked = keys.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
+    table = marked.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(table), (F.bitmap_bucket_number(slot) == F.col("part")) & is_set, "left_semi")
 
 
-def _verified(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
     """Links among candidates: every two blocks of a group meet in one task, which compares their sets."""
-    chosen = sets.join(candidates, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("x")).select("node", "component", "x.*")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = stored(chosen.join(blocks, "component").select("node", "component", "blocks", "text_key", F.col("doc_id").alias("_id")), docs.sparkSession, "near-candidates")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
     # Several texts can have one doc_id, or none.
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_key")))
+    texts = _possible(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), placed)
+    texts = texts.join(placed.withColumnRenamed("text_key", "_text_key"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text_key")))
     schema = "a bigint, b bigint"
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.text import own_columns
 from fleetlens.llm.wordhash import chunks, split_words, windows, word_hashes
 
 WINDOW = 20
@@ -146,6 +147,7 @@ def repeated(packets: pa.Table, width: int) -> pa.Table:
     return pa.table(dict(zip(["place_id", "text_key", "start", "n_windows"], np.concatenate(out, axis=1), strict=True)))
 
 
+@own_columns("place_id", "text_key", "runs")
 def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """``docs`` with ``clean_text``, ``n_words`` and ``n_removed``.
 

@@ -21,14 +21,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.text import own_columns
+
 ROUNDS = 8
 #: Dates move within periods of 270 x 271 days, the first of which starts here.
 EPOCH, DAYS = "1900-01-01", (270, 271)
 #: How often a day is moved on at most; two in five days need another move.
 DAY_MOVES = 60
 
+#: A host name has at most 126 labels before the last; without that limit a long text of them would exhaust the stack.
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,}"
 BRACKETED = r"(?:(?<![\w+])\+?1[ .-]?)?(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)"
 SEPARATED = r"(?<![\w.+-])(?:\+?1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}(?!\w|[.-]\d)"
 #: Country codes in use, those of three digits by their first two; numbers of country 1 have the forms above.
@@ -146,12 +149,16 @@ def pseudonym(found: Column, key: str) -> Column:
     )
 
 
+@own_columns("_found", "_new")
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_replaced``, the number of values replaced.
 
-    Null text stays null with 0 replaced. Other columns pass through; an input
+    Equal values get equal pseudonyms under one ``key``; whoever has the key
+    can tell what they stand for, so it must be secret. Null text stays null with 0 replaced. Other columns pass through; an input
     column ``n_replaced`` is replaced.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     join = lambda new: F.array_join(F.transform(F.split("text", ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.lit("")))), "")
     differ = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import WORD, lower_ascii, stored, words
+from fleetlens.llm.text import WORD, lower_ascii, own_columns, stored, words
 
 #: Characters that mark leftover markup or code when they are frequent.
 SYMBOLS = "#*$%&|<>"
@@ -108,6 +108,7 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     return shared.filter((F.col("n") > rules.min_documents) | (F.col("n") > rules.max_share * F.col("documents"))).select("_host", "_line")
 
 
+@own_columns("_host", "_doc", "_drop", "_words", "_lines", "_grams")
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``docs`` with its statistics, ``base_failed``, ``clean_text``, ``removed_words`` and ``kept``.
 
@@ -141,6 +142,7 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     )
 
 
+@own_columns("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "removed_words", "kept")
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass, without the boilerplate lines of their host; ``n_chars`` follows the text where present."""
     judged = judge_quality(docs, rules).filter("kept").withColumn("text", F.col("clean_text"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +39,15 @@ def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms under the session's key."""
-    key = spark.conf.get("spark.fleetlens.pseudonymKey", "unset")
+    """Every document with its personal data replaced by pseudonyms under the session's key.
+
+    Without ``spark.fleetlens.pseudonymKey`` a key is drawn for this run and
+    forgotten, so its pseudonyms don't link with those of other runs.
+    """
+    key = spark.conf.get("spark.fleetlens.pseudonymKey", None)
+    if not key:
+        logging.getLogger(__name__).warning("spark.fleetlens.pseudonymKey is not set: pseudonyms of this run are linked with no others")
+        key = secrets.token_hex(32)
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key)
 
 
@@ -67,10 +77,10 @@ DOMAIN_TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text and domain of the labelled documents."""
+    """Text and domain of the labelled documents that the classifier is fitted on."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
     labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    return mixing.sample_labelled(read_table(spark, data_dir, "documents"), labels)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

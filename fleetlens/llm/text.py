@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,22 @@ from fleetlens.workspace import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def own_columns(*names: str) -> Callable:
+    """For an operator that adds the columns ``names`` on its way: columns of ``docs`` with these names pass through it untouched."""
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            given = {name: f"{name} as given" for name in docs.columns if name.lower() in names}
+            if not given:
+                return operator(docs, *args, **options)
+            return operator(docs.withColumnsRenamed(given), *args, **options).withColumnsRenamed({new: old for old, new in given.items()})
+
+        return run
+
+    return wrap
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged; null is empty text."""
     text = F.coalesce(text, F.lit(""))

@@ -9,20 +9,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-#: Texts handled at once within a batch; bounds a task's memory.
-CHUNK_ROWS, CHUNK_CHARS = 4000, 12_000_000
+#: Texts handled at once within a batch, and their bytes, which bound a task's memory; the smaller limit is for work that gains nothing from large chunks.
+CHUNK_ROWS, CHUNK_CHARS, SMALL_CHUNK = 4000, 12_000_000, 4_000_000
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of ``batches`` of bounded size; a single text is never cut."""
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = CHUNK_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` of at most ``limit`` bytes of text; a single text is never cut.
+
+    At the end the memory that they took is given back, since Python workers outlive their tasks.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
-            stop = min(max(int(np.searchsorted(size, before + CHUNK_CHARS, "right")), start + 1), start + CHUNK_ROWS)
+            stop = min(max(int(np.searchsorted(size, before + limit, "right")), start + 1), start + CHUNK_ROWS)
             yield batch.take(pa.array(range(start, stop)))  # a copy: string kernels misread slices
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool) -> tuple[pa.Array, np.ndarray]:

@@ -279,3 +279,49 @@ def test_mixing_reaches_its_targets(spark, empty):
     totals = rates.select(*(F.sum(F.col("n_tokens") * F.col("rate") * F.col("chances")[k]) / F.sum("n_tokens") for k in range(2))).first()
     assert np.allclose(totals, [0.4, 0.6], atol=0.02) and rates.filter("rate < 0").count() == 0
     assert mixing.mix_documents(empty, df, {"colour": 1.0}).count() == 0
+
+
+def test_long_run_of_host_labels(spark):
+    """A made-up text that is nearly an address, a megabyte long, beside an ordinary address."""
+    text = "write to x@" + "a." * 500_000 + " or to jane.doe@mail.example.org"
+    found = pseudonyms.pseudonymise(spark.createDataFrame([(1, text, "mine")], "doc_id int, text string, _found string"), "key").first()
+    assert found["n_replaced"] == 1 and found["_found"] == "mine"
+    assert found["text"].startswith("write to x@a.a.") and "jane.doe" not in found["text"] and found["text"].endswith("@mail.example.org")
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonyms.pseudonymise(spark.createDataFrame([(1, "a")], "doc_id int, text string"), "")
+
+
+def test_counts_beyond_32_bits():
+    """Two blocks that each hold a word three billion times."""
+    import pyarrow as pa
+
+    keys, counts = language_model._pack(np.array([7, 9], np.uint64)), language_model._pack_counts(np.array([3_000_000_000, 1]))
+    asked = pa.table({"block": [0, 1], "gram": [1, 1], "keys": [keys, keys], "counts": [counts, counts]})
+    for answer in language_model._answer(asked)["counts"].to_pylist():
+        assert language_model._counts(answer).tolist() == [6_000_000_000, 2]
+
+
+CLASHING = ["_size", "_host", "_text", "_key", "_drop", "text_key", "runs", "n_words", "rate", "_rows", "node", "component"]
+
+
+def test_columns_named_like_own_ones_pass_through(docs, rows, spark):
+    """Every operator that keeps rows returns their other columns as they were, whatever their names."""
+    given = docs.select("doc_id", "text", "source", *(F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in CLASHING))
+    labelled = spark.createDataFrame([("word", "a"), ("other", "b")], "text string, domain string")
+    same = F.lit(True)
+    for name in CLASHING:
+        same = same & F.col(name).eqNullSafe(F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    operators = [quality.keep_quality, copies.drop_exact_copies, neighbours.drop_near_copies, lambda df: mixing.mix_documents(df, labelled, {"a": 0.5, "b": 0.5})]
+    for operator in operators:
+        found = operator(given)
+        assert found.columns == given.columns and found.count() and found.filter(~same).count() == 0
+    cleaned = passages.remove_repeats(given.drop("n_words"))
+    assert cleaned.columns == [*given.drop("n_words").columns, "clean_text", "n_words", "n_removed"] and cleaned.count() == len(rows)
+
+
+def test_sample_of_labelled_texts_is_the_one_that_is_fitted(docs, spark):
+    labels = docs.filter("doc_id is not null").select("doc_id").distinct().withColumn("domain", F.when(F.col("doc_id") % 2 == 0, "even").when(F.col("doc_id") % 3 == 0, "odd"))
+    few = mixing.sample_labelled(docs, labels, 12)
+    texts = docs.select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
+    assert few.select("text", "domain").distinct().count() == 12
+    assert np.array_equal(mixing.fit_domains(few, ["even", "odd"], 12), mixing.fit_domains(texts.filter("domain is not null"), ["even", "odd"], 12))
