@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any sensor value to twelve decimals, and for sums of
-# billions of readings.
-MEAN_DECIMAL = "decimal(38,12)"
+# Values below the limit fit to twelve decimals, and so do the sums and means of
+# a hundred billion of them.
+MEAN_DECIMAL, MEAN_LIMIT = "decimal(38,12)", 1e15
 
 
 def _col(c: Column | str) -> Column:
@@ -26,15 +26,15 @@ def _col(c: Column | str) -> Column:
 def exact_mean(c: Column | str) -> Column:
     """Mean of the non-null values of a double column; NaN if any value is NaN.
 
-    It is exactly rounded where every value fits ``MEAN_DECIMAL``, else the
-    plain average of doubles.
+    It is exactly rounded where every value fits ``MEAN_DECIMAL`` and is below
+    ``MEAN_LIMIT``, else the plain average of doubles.
     """
     x = _col(c)
     inf = F.lit(float("inf"))
     # One aggregate records which non-finite values occur: 1 = +inf, 2 = -inf, 4 = NaN.
     flags = F.bit_or(F.when(F.isnan(x), 4).when(x == inf, 1).when(x == -inf, 2).otherwise(0))
     finite = F.when(~F.isnan(x) & (F.abs(x) != inf), x)
-    exact = finite.try_cast(MEAN_DECIMAL)
+    exact = F.when(F.abs(finite) < MEAN_LIMIT, finite).try_cast(MEAN_DECIMAL)
     return (
         F.when((flags >= 4) | (flags == 3), F.lit(float("nan")))
         .when(flags == 1, inf)

@@ -46,13 +46,19 @@ def _long_values(readings: DataFrame) -> DataFrame:
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+#: Parts that the values of a group are compared with its quartiles in.
+BOX_PARTS = 16
+
+
 def _box(counts: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Whiskers and outliers from value counts and per-group quartiles."""
+    """Whiskers and outliers from value counts and per-group quartiles; a large group is spread over several tasks."""
     q1, q3 = F.col("q1"), F.col("q3")
     iqr = q3 - q1
     lo, hi = q1 - F.lit(1.5) * iqr, q3 + F.lit(1.5) * iqr
     v = F.col("value")
-    joined = counts.join(quartiles, ["vehicle_id", "sensor"])
+    dealt = counts.withColumn("part", F.pmod(F.xxhash64("value"), F.lit(BOX_PARTS)).cast("int"))
+    copies = quartiles.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(BOX_PARTS - 1))))
+    joined = dealt.join(copies, ["vehicle_id", "sensor", "part"])
     return (
         joined.groupBy("vehicle_id", "sensor", "n", "q1", "median", "q3")
         .agg(
@@ -63,18 +69,14 @@ def _box(counts: DataFrame, quartiles: DataFrame) -> DataFrame:
     )
 
 
-def sensor_distribution(
-    readings: DataFrame, exact: bool = True, accuracy: int = 10_000, distinct_limit: int = 100_000
-) -> DataFrame:
+def sensor_distribution(readings: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Box-plot numbers per (vehicle, sensor): n, quartiles, whiskers (furthest values within 1.5 IQR) and outliers.
 
     Values are first counted per (vehicle, sensor, value), a partial
     aggregate, so a vehicle with a third of all readings ships one row per
     distinct value, not per reading. ``exact`` quartiles interpolate between
-    the sorted values at ``p * (n - 1)``: groups with at most
-    ``distinct_limit`` distinct values are done in one aggregate holding
-    those values; larger groups are narrowed down by rounds of bucket counts
-    (``values_at_ranks``), so no task ever holds a whole large group.
+    the sorted values at ``p * (n - 1)`` and are found by running totals over
+    ranges of the values (``exact_quantiles``), whatever the size of a group.
     ``exact=False`` uses a fixed-size quantile sketch per group instead,
     with a rank error of at most ``n / accuracy``.
     """
@@ -82,11 +84,11 @@ def sensor_distribution(
     long = _long_values(readings)
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
     if exact:
-        # The counts feed the size check, the quartiles and the whiskers:
-        # compute them once and keep them in the shared checkpoint folder.
+        # The counts feed the quartiles and the whiskers: compute them once
+        # and keep them in the shared checkpoint folder.
         ensure_checkpoint_dir(readings.sparkSession)
         counts = counts.checkpoint()
-        quartiles = _exact_quartiles(counts, keys, distinct_limit)
+        quartiles = exact_quantiles(counts, keys, [0.25, 0.5, 0.75]).toDF(*keys, "n", "q1", "median", "q3")
     else:
         q = long.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
@@ -101,41 +103,25 @@ def sensor_distribution(
     )
 
 
-def _exact_quartiles(counts: DataFrame, keys: list[str], distinct_limit: int) -> DataFrame:
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_values"))
-    widest = sizes.agg(F.max("distinct_values")).first()[0]
-
-    def by_aggregate(part: DataFrame) -> DataFrame:
-        q = part.groupBy(*keys).agg(
-            F.sum("c").cast("bigint").alias("n"),
-            F.percentile("value", [0.25, 0.5, 0.75], F.col("c")).alias("q"),
-        )
-        return q.select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-
-    if widest is None or widest <= distinct_limit:
-        return by_aggregate(counts)
-    small = sizes.filter(F.col("distinct_values") <= distinct_limit).select(*keys)
-    large = sizes.filter(F.col("distinct_values") > distinct_limit).select(*keys)
-    by_rounds = exact_quantiles(counts.join(large, keys), keys, [0.25, 0.5, 0.75], window=distinct_limit).select(
-        *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
-    return by_aggregate(counts.join(small, keys)).unionByName(by_rounds)
-
-
 def position_density(exports: DataFrame, cell: str = "0.01") -> DataFrame:
     """Readings per GPS grid cell, computed exactly on the decimal text of the coordinates.
 
     ``lat_cell = floor(latitude / cell)``; 19.43 lies in cell 1943 and -0.001
-    in cell -1. Rows with a missing or NaN coordinate are left out.
+    in cell -1, however many digits the text has. Rows with a missing or NaN
+    coordinate are left out.
     """
     size = F.lit(cell).cast("decimal(10,6)")
 
-
     def index(name: str) -> Column:
+        # Digits beyond the twentieth decimal only matter below zero, where they can lead to the cell below.
+        text = F.trim(name)
+        long = text.rlike(r"^[+-]?[0-9]*\.[0-9]{21,}$")
+        kept = F.when(long, F.regexp_extract(text, r"^[+-]?[0-9]*\.[0-9]{20}", 0)).otherwise(text)
+        more = long & text.rlike(r"^-.*\.[0-9]{20}[0-9]*[1-9]")
         # Whole division keeps every digit; a quotient would be rounded to the decimal's scale.
-        degrees = parse_decimal(name, "decimal(38,20)")
-        whole = F.call_function("div", degrees, size)
-        return F.when(degrees % size < 0, whole - 1).otherwise(whole)
+        degrees = parse_decimal(kept, "decimal(38,20)")
+        whole, rest = F.call_function("div", degrees, size), degrees % size
+        return F.when((rest < 0) | ((rest == 0) & more), whole - 1).otherwise(whole)
 
     cells = exports.select(index("latitude").alias("lat_cell"), index("longitude").alias("lon_cell")).filter(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
     return cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("readings"))

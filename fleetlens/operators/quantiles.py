@@ -1,54 +1,30 @@
 """Exact values at given ranks within groups, without gathering a group in one task.
 
 A group's sorted values can be far too many for one task (a vehicle sending a
-third of all readings). Ranks are found by narrowing instead: each round
-splits every open interval of values into equal-width buckets, counts the
-bucket sizes with a partial aggregate, and keeps the bucket holding the
-target rank. Once an interval holds at most ``window`` distinct values, a
-window over that interval alone gives the exact value. Values arrive
-pre-counted (one row per distinct value with its count), so repeated values
-cost nothing, and the interval table between rounds is tiny (one row per
-group and rank) and checkpointed, which cuts the lineage of the loop.
+third of all readings). Value counts are therefore dealt to tasks by range, so a
+large group lies in several parts, one after the other. The parts' totals say how
+many values lie below each part, and so in which part a rank is; running totals
+within that part lead to the value. Every size goes the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.workspace import ensure_checkpoint_dir
 
-INF = float("inf")
 
-
-def _finite(c: Column) -> Column:
-    return F.when(F.abs(c) != F.lit(INF), c)
-
-
-def _bucket(value: Column, flo: Column, fhi: Column, buckets: int) -> Column:
-    """Order-preserving bucket: -inf first, +inf last, finite values by equal width in between."""
-    span = fhi / 2 - flo / 2
-    inner = F.least(
-        F.floor((value / 2 - flo / 2) / span * F.lit(buckets - 2)), F.lit(buckets - 3)
-    ).cast("long") + F.lit(1)
-    return (
-        F.when(value == F.lit(-INF), F.lit(0).cast("long"))
-        .when(value == F.lit(INF), F.lit(buckets - 1).cast("long"))
-        .when(span > 0, inner)
-        .otherwise(F.lit(1).cast("long"))
-    )
+def in_parts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``counts`` dealt to tasks by range of ``keys`` and ``value``, with the number of the ``part``."""
+    ensure_checkpoint_dir(counts.sparkSession)
+    # Written once, so that a repeated task can't deal the ranges anew.
+    return counts.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()).checkpoint()
 
 
-def values_at_ranks(
-    counts: DataFrame,
-    keys: Sequence[str],
-    targets: DataFrame,
-    window: int = 100_000,
-    buckets: int = 1024,
-    max_rounds: int = 200,
-) -> DataFrame:
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], targets: DataFrame) -> DataFrame:
     """The value at each 0-based ``rank`` of each group.
 
     ``counts`` has ``keys``, ``value`` (non-NaN doubles, one row per distinct
@@ -56,56 +32,18 @@ def values_at_ranks(
     Returns ``keys, rank, value``.
     """
     keys = list(keys)
-    v = F.col("value")
-    stats = counts.groupBy(*keys).agg(
-        F.min(v).alias("lo"),
-        F.max(v).alias("hi"),
-        F.min(_finite(v)).alias("flo"),
-        F.max(_finite(v)).alias("fhi"),
-        F.count(F.lit(1)).alias("nd"),
-    )
-    state = targets.join(stats, keys).withColumn("below", F.lit(0).cast("long"))
-    ensure_checkpoint_dir(counts.sparkSession)
-    state = state.checkpoint()
-    cols = [*keys, "rank", "lo", "hi", "flo", "fhi", "nd", "below"]
-    for _ in range(max_rounds):
-        wide = state.filter(F.col("nd") > window)
-        if wide.isEmpty():
-            break
-        rows = counts.join(wide, keys).filter(v.between(F.col("lo"), F.col("hi")))
-        b = _bucket(v, F.col("flo"), F.col("fhi"), buckets)
-        per_bucket = rows.groupBy(*keys, "rank", "below", b.alias("b")).agg(
-            F.sum("c").alias("cnt"),
-            F.min(v).alias("lo"),
-            F.max(v).alias("hi"),
-            F.min(_finite(v)).alias("flo"),
-            F.max(_finite(v)).alias("fhi"),
-            F.count(F.lit(1)).alias("nd"),
-        )
-        order = Window.partitionBy(*keys, "rank").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-        through = F.col("below") + F.sum("cnt").over(order)
-        chosen = (
-            per_bucket.withColumn("through", through)
-            .filter((F.col("through") - F.col("cnt") <= F.col("rank")) & (F.col("rank") < F.col("through")))
-            .withColumn("below", F.col("through") - F.col("cnt"))
-        )
-        state = state.filter(F.col("nd") <= window).select(*cols).unionByName(chosen.select(*cols)).checkpoint()
-    rows = counts.join(state, keys).filter(v.between(F.col("lo"), F.col("hi")))
-    order = Window.partitionBy(*keys, "rank").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    through = F.col("below") + F.sum("c").over(order)
-    located = rows.withColumn("through", through).filter(
-        (F.col("through") - F.col("c") <= F.col("rank")) & (F.col("rank") < F.col("through"))
-    )
-    return located.select(*keys, "rank", "value")
-
-
-def exact_quantiles(
-    counts: DataFrame,
-    keys: Sequence[str],
-    probabilities: Sequence[float],
-    window: int = 100_000,
-    buckets: int = 1024,
-) -> DataFrame:
+    placed = in_parts(counts, keys)
+    upto = lambda window: window.rowsBetween(Window.unboundedPreceding, 0)
+    parts = placed.groupBy(*keys, "part").agg(F.sum("c").alias("size"))
+    parts = parts.withColumn("below", F.sum("size").over(upto(Window.partitionBy(*keys).orderBy("part"))) - F.col("size"))
+    asked = targets.join(parts, keys).filter((F.col("rank") >= F.col("below")) & (F.col("rank") < F.col("below") + F.col("size")))
+    running = placed.withColumn("through", F.sum("c").over(upto(Window.partitionBy(*keys, "part").orderBy("value"))))
+    through = F.col("below") + F.col("through")
+    found = running.join(asked.select(*keys, "part", "rank", "below"), [*keys, "part"])
+    return found.filter((through - F.col("c") <= F.col("rank")) & (F.col("rank") < through)).select(*keys, "rank", "value")
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Per group: ``n`` and ``q0, q1, ...``, interpolated between sorted values at ``p * (n - 1)``.
 
     The same definition as Spark's ``percentile``, computed by
@@ -113,28 +51,12 @@ def exact_quantiles(
     """
     keys = list(keys)
     sizes = counts.groupBy(*keys).agg(F.sum("c").cast("long").alias("n"))
-    positions = sizes.select(
-        *keys,
-        "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for i, p in enumerate(probabilities)])).alias("t"),
-    ).select(*keys, "n", "t.i", "t.pos")
-    positions = positions.withColumn("lo_rank", F.floor("pos").cast("long")).withColumn("hi_rank", F.ceil("pos").cast("long"))
-    targets = (
-        positions.select(*keys, F.col("lo_rank").alias("rank"))
-        .unionByName(positions.select(*keys, F.col("hi_rank").alias("rank")))
-        .distinct()
-    )
-    found = values_at_ranks(counts, keys, targets, window, buckets)
-    lo = found.withColumnRenamed("rank", "lo_rank").withColumnRenamed("value", "v_lo")
-    hi = found.withColumnRenamed("rank", "hi_rank").withColumnRenamed("value", "v_hi")
-    q = (
-        positions.join(lo, [*keys, "lo_rank"])
-        .join(hi, [*keys, "hi_rank"])
-        .withColumn(
-            "q",
-            F.when(F.col("lo_rank") == F.col("hi_rank"), F.col("v_lo")).otherwise(
-                (F.col("hi_rank") - F.col("pos")) * F.col("v_lo") + (F.col("pos") - F.col("lo_rank")) * F.col("v_hi")
-            ),
-        )
-    )
+    places = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for i, p in enumerate(probabilities)])
+    positions = sizes.select(*keys, "n", F.inline(places))
+    around = F.array_distinct(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long")))
+    found = values_at_ranks(counts, keys, positions.select(*keys, F.explode(around).alias("rank")).distinct())
+    values = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))  # two a quantile
+    low, high = (F.element_at("at", side("pos").cast("long")) for side in (F.floor, F.ceil))
+    between = (F.ceil("pos") - F.col("pos")) * low + (F.col("pos") - F.floor("pos")) * high
+    q = positions.join(values, keys).withColumn("q", F.when(F.floor("pos") == F.ceil("pos"), low).otherwise(between))
     return q.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probabilities))])

@@ -7,13 +7,17 @@ what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.time import with_time_columns
+from fleetlens.functions.time import utc_parts, with_time_columns
 from fleetlens.operators import alerts as al
-from fleetlens.operators import profiling, quality, reports, runs, selection, windows
+from fleetlens.operators import dashboard, profiling, quality, reports, runs, selection, windows
+from fleetlens.operators.corrections import WindowAnalysis, corrected_windows, first_published, store_windows
+from fleetlens.operators.overheating import overheat_warnings
 from fleetlens.plans import params as P
 from fleetlens.schemas import (
     ALERT_RECORD,
@@ -23,6 +27,7 @@ from fleetlens.schemas import (
     READING_COLUMNS,
     STORED_ALERT,
     STORED_ALERT_COLUMNS,
+    WINDOW_CORRECTION,
 )
 from fleetlens.settings import DEFAULT_RULES, FUEL_RULE, SPEED_RULE, TEMPERATURE_RULE
 from fleetlens.sources import tables
@@ -33,7 +38,8 @@ from fleetlens.sources.messages import encode_alert_messages as encode_alerts
 from fleetlens.sources.messages import encode_messages as encode_readings
 from fleetlens.sources.resends import STORED_ONCE, store_once
 from fleetlens.sources.topic import decode_readings as decode
-from fleetlens.workspace import run_folder
+from fleetlens.streaming.jobs import is_clock_fault
+from fleetlens.workspace import ensure_checkpoint_dir, run_folder
 
 # ---- decoding and reshaping ----------------------------------------------------
 
@@ -287,6 +293,43 @@ def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.rolling_metrics(tables.readings(spark, data_dir))
 
 
+def overheat_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each engine is to overheat within five minutes, learnt from earlier readings."""
+    return overheat_warnings(tables.readings(spark, data_dir), P.LEARN_UNTIL)
+
+
+#: The published window analyses: each is published one window size after its end.
+PUBLISHED = {
+    "driving_patterns": WindowAnalysis(windows.driving_patterns, "5 minutes", P.DRIVING_LATENESS),
+    "window_anomalies": WindowAnalysis(windows.window_anomalies, "10 minutes", P.ANOMALY_LATENESS),
+    "maintenance_forecast": WindowAnalysis(windows.maintenance_forecast, "24 hours", P.FORECAST_LATENESS),
+}
+
+
+def window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the window analyses without late readings, correct the windows that these belong to, and return those."""
+    ensure_checkpoint_dir(spark)
+    root = run_folder(spark, "window-corrections")
+    decoded = decode(tables.topic_records(spark, data_dir), keep=("broker_ts",)).filter(~is_clock_fault())
+    dated = decoded.select("broker_ts", *READING_COLUMNS, utc_parts("timestamp")["date_partition"].alias("date_partition"))
+    dated.filter("timestamp is not null").repartition("date_partition").write.partitionBy("date_partition").parquet(f"{root}/readings")
+    readings = spark.read.schema(dated.schema).parquet(f"{root}/readings")
+    found = []
+    for name, analysis in PUBLISHED.items():
+        store_windows(first_published(readings, analysis), f"{root}/{name}", revision=0)
+        corrected = corrected_windows(readings, analysis).checkpoint()
+        store_windows(corrected.drop("late_readings", "published"), f"{root}/{name}", revision=1)
+        found.append(corrected.select(F.lit(name).alias("analysis"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).select(*WINDOW_CORRECTION)
+
+
+def fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, active vehicles and temperatures of the last day, week and four weeks before each day."""
+    path = f"{run_folder(spark, 'fleet-dashboard')}/summaries"
+    dashboard.add_summaries(tables.readings(spark, data_dir), path)
+    return dashboard.span_figures(dashboard.read_summaries(spark, path))
+
+
 # ---- profiles --------------------------------------------------------------------------
 
 

@@ -26,6 +26,9 @@ RETENTION_DAYS = 7
 # Instant at which the alert archive is written.
 ARCHIVE_INGESTED_AT = "2025-04-01T00:00:00Z"
 
+# The overheating model learns from readings before this instant and rates the minutes after it.
+LEARN_UNTIL = "2025-03-20T00:00:00Z"
+
 # Grid cell of the position density, in degrees.
 POSITION_CELL = "0.01"
 

@@ -96,3 +96,10 @@ TABLE_SCHEMAS = {
     "vehicle_alerts": STORED_ALERT,
     "reading_exports": READING_EXPORT,
 }
+
+#: Columns of a corrected window of any analysis; those that an analysis lacks are null.
+WINDOW_CORRECTION = [
+    "analysis", "window_start", "window_end", "vehicle_id", "late_readings", "published", "avg_speed", "max_speed", "avg_temp", "max_temp",
+    "avg_fuel", "driving_style", "risk_level", "std_temp", "std_speed", "temp_anomaly", "speed_anomaly", "high_temp_count", "high_speed_count",
+    "maintenance_priority",
+]

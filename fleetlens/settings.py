@@ -101,7 +101,9 @@ class StreamSettings:
     otherwise a micro-batch starts every ``trigger_interval``. A Kafka source
     splits its offsets over ``min_partitions`` tasks; ``spread_files`` does
     the same for a file source whose few large files would otherwise be
-    decoded by few tasks (one round-robin shuffle of the raw records).
+    decoded by few tasks (one round-robin shuffle of the raw records). A sink
+    partitioned by day writes at most ``files_per_folder`` files per day and
+    micro-batch.
     """
 
     trigger_interval: str = "5 seconds"
@@ -111,5 +113,6 @@ class StreamSettings:
     fail_on_data_loss: bool = False
     max_files_per_trigger: int | None = None
     spread_files: bool = False
+    files_per_folder: int = 2
     backfill: bool = False
     extra_options: dict[str, str] = field(default_factory=dict)

@@ -67,7 +67,14 @@ def start_parquet_sink(
     partition_by: Sequence[str] = (),
     name: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream to Parquet files at ``path``, exactly once through ``checkpoint``."""
+    """Append a stream to Parquet files at ``path``, exactly once through ``checkpoint``.
+
+    With ``partition_by`` the rows of a folder are brought together first, so
+    a micro-batch writes few files per folder, not one per task and folder.
+    """
+    if partition_by:
+        place = F.pmod(F.xxhash64(*df.columns), F.lit(settings.files_per_folder))
+        df = df.repartition(settings.min_partitions, *partition_by, place)
     writer = df.writeStream.format("parquet").outputMode("append").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
     if partition_by:

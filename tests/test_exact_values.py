@@ -27,7 +27,7 @@ def test_quoted_infinity_is_a_wrong_type(spark):
     assert row.vehicle_speed != row.vehicle_speed and tuple(row.location) == (None, 1.5)
 
 
-@pytest.mark.parametrize(("values", "mean"), [([90.0, 1e27], 5e26), ([1e-13, 1e-13], 1e-13), ([99.9, 100.1, None], 100.0), ([None], None)])
+@pytest.mark.parametrize(("values", "mean"), [([90.0, 1e27], 5e26), *(([x, x], x) for x in (1e14, 1e15, 1e21, 1e22, 1e23, 9e25, 1e26)), ([1e-13, 1e-13], 1e-13), ([99.9, 100.1, None], 100.0), ([None], None)])
 def test_mean_covers_every_value(spark, values, mean):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert df.agg(exact_mean("v")).first()[0] == mean
@@ -38,6 +38,12 @@ def test_long_coordinates_stay_in_their_cell(spark):
     assert {tuple(r) for r in position_density(df).collect()} == {(1942, -1, 1), (1943, -1, 1)}
 
 
+def test_digits_beyond_the_twentieth_count(spark):
+    rows = [("19.4299999999999999999999", "-0.0100000000000000000000001"), ("19.43000000000000000000009", "-0.01000000000000000000000")]
+    df = spark.createDataFrame(rows, "latitude string, longitude string")
+    assert {tuple(r) for r in position_density(df).collect()} == {(1942, -2, 1), (1943, -1, 1)}
+
+
 def test_exports_may_name_the_speed_vehicle_speed(spark, tmp_path):
     names = ["vehicle_id", "timestamp", "engine_temperature", "vehicle_speed", "fuel_level", "latitude", "longitude"]
     spark.range(1).select(*(F.lit(str(i)).alias(n) for i, n in enumerate(names))).write.parquet(f"{tmp_path}/reading_exports.parquet")

@@ -97,6 +97,20 @@ def test_stream_windows_equal_closed_batch_windows(spark, sf, topic, job, analys
     assert_same_rows(stored.select(*closed.columns).collect(), closed.collect(), rel=0)
 
 
-def test_live_application_prints_no_alerts(spark, data_root, monkeypatch):
-    monkeypatch.setattr("fleetlens.streaming.jobs.start_console", None)
-    assert streams.live_application(spark, f"{data_root}/sf0.001").count()
+def test_live_application_prints_every_alert(spark, data_root, capfd):
+    counts = {}
+    for row in streams.live_application(spark, f"{data_root}/sf0.001").collect():
+        counts[row.output] = counts.get(row.output, 0) + row.row_count
+    printed = [line for line in capfd.readouterr().out.splitlines() if " | " in line and ("HIGH_TEMPERATURE" in line or "SPEED_LIMIT" in line or "LOW_FUEL" in line)]
+    assert len(printed) == counts["alerts"] > 0
+
+
+def test_batch_over_many_days_writes_few_files_per_day(spark, data_root):
+    import re
+
+    stored = streams.ingest_readings(spark, f"{data_root}/sf0.01")
+    files = {}
+    for path in stored.inputFiles():
+        day = re.search("date_partition=([^/]+)", path)[1]
+        files[day] = files.get(day, 0) + 1
+    assert len(files) > 30 and max(files.values()) <= streams.BACKFILL.files_per_folder
