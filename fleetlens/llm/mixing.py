@@ -81,13 +81,16 @@ def fit_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE, r
     weights = np.zeros((FEATURES, len(domains)), np.float32)
     if not chosen.num_rows:
         return weights
-    features, starts, _ = text_features(chosen["text"].combine_chunks())
+    parts = [text_features(batch.column("text")) for batch in chunks(iter(chosen.to_batches()), limit=SMALL_CHUNK)]
+    features, sizes = np.concatenate([part[0] for part in parts]), np.concatenate([np.diff(part[1]) for part in parts])
     wanted = np.array([[label == d for d in domains] for label in chosen["domain"].to_pylist()], np.float32)
-    used, codes = np.unique(features, return_inverse=True)
-    often = np.bincount(codes)
-    keep = (often > 1)[codes]  # a word of one document says nothing about others
-    doc = np.repeat(np.arange(len(wanted)), np.diff(starts))[keep]
-    codes, scale = codes[keep], 1 / np.sqrt(np.diff(starts))[doc]
+    often = np.bincount(features, minlength=FEATURES)
+    used, keep = np.flatnonzero(often), (often > 1)[features]  # a word of one document says nothing about others
+    codes = (np.cumsum(often > 0) - 1)[features[keep]]
+    doc = np.repeat(np.arange(len(wanted)), sizes)[keep]
+    scale = 1 / np.sqrt(sizes)[doc]
+    del chosen, parts, features, keep
+    pa.default_memory_pool().release_unused()
     fitted, speed = np.zeros((len(used), len(domains))), np.full((len(used), len(domains)), 1e-6)
     for _ in range(rounds):
         scores = np.stack([np.bincount(doc, fitted[codes, k] * scale, len(wanted)) for k in range(len(domains))], axis=1)

@@ -26,15 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.components import components
-from fleetlens.llm.text import lookup, own_columns, stored
+from fleetlens.llm.text import lookup, marked, own_columns, stored
 from fleetlens.llm.wordhash import SMALL_CHUNK, chunks, mix, split_words, windows, word_hashes
 
 #: Shingles of one block of a candidate group; larger groups are compared block by block.
 BLOCK_SHINGLES = 400_000
 #: Slots that shingles are counted in, whatever the size of the input, and how many are counted together.
 SLOT_BITS, SLOT_BLOCK = 22, 1 << 16
-#: Bits of the table that tells which texts may be candidates: 8 MB.
-KEY_SLOTS = 1 << 26
 #: Segments added, as a share of those needed, so that the most frequent ones can be left out.
 SPARE_SHARE = 0.5
 #: What a segment with few shingles costs, in signatures: unrelated documents meet there.
@@ -253,20 +251,6 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     return found.unionByName(sets.filter("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _possible(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose ``text_key`` is not in ``keys``.
-
-    The keys are marked in a bit table of fixed size, which all tasks get.
-    """
-    slot = F.pmod("text_key", F.lit(KEY_SLOTS)) + 1
-    marked = keys.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
-    table = marked.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    bit = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
-    return docs.join(F.broadcast(table), (F.bitmap_bucket_number(slot) == F.col("part")) & is_set, "left_semi")
-
-
 def _verified(docs: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
     """Links among candidates: every two blocks of a group meet in one task, which compares their sets."""
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -274,7 +258,7 @@ def _verified(docs: DataFrame, chosen: DataFrame, width: int, percent: int) -> D
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
     # Several texts can have one doc_id, or none.
-    texts = _possible(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), placed)
+    texts = marked(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), F.col("text_key"), placed.select("text_key")).filter("marked").drop("marked")
     texts = texts.join(placed.withColumnRenamed("text_key", "_text_key"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text_key")))
     schema = "a bigint, b bigint"
 
@@ -287,8 +271,12 @@ def _verified(docs: DataFrame, chosen: DataFrame, width: int, percent: int) -> D
     return texts.select("component", "node", "text", F.explode(pairs).alias("pair")).groupBy("component", "pair").applyInPandas(lambda rows: compare(rows), schema)
 
 
+@own_columns("marked")
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents of ``docs`` but for those linked with one of smaller ``doc_id``; columns stay."""
     groups = near_groups(docs, width, percent)
     dropped = stored(groups.filter("component_id < doc_id").select("doc_id").distinct(), docs.sparkSession, "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Most documents need no comparison with the dropped ids and stay where they are.
+    known = marked(docs, F.xxhash64("doc_id"), dropped.select(F.xxhash64("doc_id")))
+    left = known.filter("marked").join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return known.filter("not marked").select(docs.columns).union(left)

@@ -54,6 +54,27 @@ def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the table that ``marked`` looks keys up in: 2 MB.
+KEY_SLOTS = 1 << 24
+
+
+def marked(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``marked``, false where ``key`` (a hash) is surely not in the only column of ``keys``.
+
+    The keys set bits in a table of fixed size, which every task gets, so rows
+    can be told apart before a join without moving them. The more keys there
+    are, the more rows are marked for nothing.
+    """
+    slot = lambda hashed: F.pmod(hashed, F.lit(KEY_SLOTS)) + 1  # slots are counted from 1
+    bits = keys.select(slot(F.col(keys.columns[0])).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_part"))
+    table = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    at = F.bitmap_bit_position(slot(key))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    found = rows.join(F.broadcast(table), F.bitmap_bucket_number(slot(key)) == F.col("_part"), "left")
+    return found.select(*rows.columns, is_set.alias("marked"))
+
+
 #: A key with more than one in so many rows is looked up apart, so at most this many keys are.
 FREQUENT_PART = 1000
 

@@ -325,3 +325,14 @@ def test_sample_of_labelled_texts_is_the_one_that_is_fitted(docs, spark):
     texts = docs.select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
     assert few.select("text", "domain").distinct().count() == 12
     assert np.array_equal(mixing.fit_domains(few, ["even", "odd"], 12), mixing.fit_domains(texts.filter("domain is not null"), ["even", "odd"], 12))
+
+
+def test_marked_rows_hold_every_key(spark):
+    from fleetlens.llm.text import marked
+
+    rows = spark.range(20_000).select("id", F.lit("x").alias("other"))
+    keys = rows.filter("id % 100 = 3").select(F.xxhash64("id"))
+    found = marked(rows, F.xxhash64("id"), keys)
+    assert found.columns == ["id", "other", "marked"] and found.count() == 20_000
+    assert found.filter("marked and id % 100 = 3").count() == 200 and found.filter("marked").count() < 300
+    assert marked(rows, F.xxhash64("id"), keys.limit(0)).filter("marked").count() == 0
