@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -65,7 +66,10 @@ def main(argv: list[str] | None = None) -> None:
             df.show(20, truncate=False)
     else:
         source = TopicSource(kind="kafka", servers=args.servers, topic=args.topic, security=dict(x.split("=", 1) for x in args.security))
-        paths = PipelinePaths(args.readings, args.alerts, args.checkpoints, f"{args.windows}/clock_faults", f"{args.windows}/analyses")
+        paths = PipelinePaths(args.readings, args.alerts, args.checkpoints)
+        if args.windows:
+            own = {"clock_faults": "clock_faults", "windows": "analyses", "decoded": "decoded"}
+            paths = replace(paths, **{name: f"{args.windows}/{folder}" for name, folder in own.items()})
         analyses = streams.LIVE_ANALYSES if args.windows else None
         queries = start_pipeline(spark, source, paths, StreamSettings(backfill=args.backfill), console=args.console, analyses=analyses)
         await_all(queries)

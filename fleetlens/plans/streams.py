@@ -91,9 +91,9 @@ def telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_application(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming application with its window analyses; rows per output and UTC day."""
+    """The streaming application with its window analyses, fed by one decoded stream; rows per output and UTC day."""
     root = run_folder(spark, "live-application")
-    paths = jobs.PipelinePaths(f"{root}/readings", f"{root}/alerts", f"{root}/checkpoints", f"{root}/clock-faults", f"{root}/windows")
+    paths = jobs.PipelinePaths(f"{root}/readings", f"{root}/alerts", f"{root}/checkpoints", f"{root}/clock-faults", f"{root}/windows", f"{root}/decoded")
     jobs.await_all(jobs.start_pipeline(spark, topic_files(data_dir), paths, BACKFILL, analyses=LIVE_ANALYSES))
     outputs = {
         "readings": read_stored_readings(spark, paths.readings),

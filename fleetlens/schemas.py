@@ -69,6 +69,9 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
+# A decoded record with its place in the topic, as the outputs of a stream share it.
+DECODED_RECORD = T.StructType([TOPIC_RECORD[c] for c in ["broker_ts", "kafka_partition", "kafka_offset"]] + READING.fields)
+
 # The CSV export of readings: every cell is text.
 READING_EXPORT = T.StructType(
     [

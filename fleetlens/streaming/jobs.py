@@ -5,12 +5,14 @@ and optionally the console, each a query with its own checkpoint. With
 ``backfill`` the queries process everything available (still in batches of
 at most the configured size) and stop; otherwise a micro-batch runs every
 trigger interval. ``await_all`` stops every query as soon as one fails.
+With many outputs, the topic can be decoded once for all of them.
 Window analyses can run beside them; readings from faulty clocks are then set
 aside first, since one reading dated years ahead would close every window.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ from fleetlens.functions.ids import uuid_from
 from fleetlens.functions.time import with_time_columns
 from fleetlens.operators.alerts import alert_type, detect_alerts, route_alerts
 from fleetlens.operators.quality import with_violations
-from fleetlens.schemas import PROCESSED_COLUMNS, READING_COLUMNS, WIDE_ALERT_COLUMNS
+from fleetlens.schemas import DECODED_RECORD, PROCESSED_COLUMNS, READING_COLUMNS, WIDE_ALERT_COLUMNS
 from fleetlens.settings import CLOCK_AHEAD, DEFAULT_RULES, AlertRule, StreamSettings
 from fleetlens.sources.messages import encode_alert_messages
 from fleetlens.sources.topic import CORRUPT_RECORD, TopicSource, decode_readings, read_topic
@@ -141,13 +143,19 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None)
 
 @dataclass(frozen=True)
 class PipelinePaths:
-    """Output and checkpoint folders of the ingest application; the last two belong to its window analyses."""
+    """Output and checkpoint folders of the ingest application.
+
+    ``clock_faults`` and ``windows`` belong to its window analyses. With
+    ``decoded``, records are decoded once into that folder, and every output
+    reads them there. Keep it as it is while the checkpoints are in use.
+    """
 
     readings: str
     alerts: str
     checkpoints: str
     clock_faults: str = ""
     windows: str = ""
+    decoded: str = ""
 
 
 def start_pipeline(
@@ -163,32 +171,60 @@ def start_pipeline(
 
     Readings and alerts are appended as Parquet partitioned by
     ``date_partition`` (one folder per UTC day, which reports prune on). Each
-    sink has its own checkpoint and reads the topic itself, so each stays
-    exactly-once on its own. ``analyses`` gives window analyses and their
+    sink has its own checkpoint, so each stays exactly-once on its own. It
+    reads the topic itself, or the records decoded once for all sinks where
+    ``paths.decoded`` is set. ``analyses`` gives window analyses and their
     lateness by name; each stores its closed windows below ``paths.windows``,
     and readings from faulty clocks, which they leave out, go to
     ``paths.clock_faults``.
     """
-    processed = processed_readings(read_topic(spark, source, settings))
-    queries = [
+    queries = []
+
+    def from_topic() -> DataFrame:
+        return decode_readings(read_topic(spark, source, settings), keep=("broker_ts", *OFFSETS)).select(*DECODED_RECORD.fieldNames())
+
+    readings = from_topic
+    if paths.decoded:
+        queries.append(start_decoding(from_topic(), paths.decoded, f"{paths.checkpoints}/decoded", settings))
+        readings = functools.partial(read_decoded, spark, paths.decoded)
+
+    processed = with_time_columns(readings()).select(*PROCESSED_COLUMNS)
+    queries.append(
         start_parquet_sink(processed, paths.readings, f"{paths.checkpoints}/readings", settings, ["date_partition"], "readings")
-    ]
-    alerts = record_alerts(processed_readings(read_topic(spark, source, settings), keep_offsets=True), rules)
-    alerts = alerts.select(*WIDE_ALERT_COLUMNS)
+    )
+    alerts = record_alerts(with_time_columns(readings()).select(*OFFSETS, *PROCESSED_COLUMNS), rules).select(*WIDE_ALERT_COLUMNS)
     queries.append(
         start_parquet_sink(alerts, paths.alerts, f"{paths.checkpoints}/alerts", settings, ["date_partition"], "alerts")
     )
     if console:
         queries.append(start_console(alerts, f"{paths.checkpoints}/console", settings))
     if analyses:
-        decoded = decode_readings(read_topic(spark, source, settings), keep=("broker_ts",))
-        faults = decoded.filter(is_clock_fault()).select("broker_ts", *READING_COLUMNS)
+        faults = readings().filter(is_clock_fault()).select("broker_ts", *READING_COLUMNS)
         queries.append(start_parquet_sink(faults, paths.clock_faults, f"{paths.checkpoints}/clock_faults", settings))
     for name, (analysis, lateness) in (analyses or {}).items():
-        queries.append(start_window_job(spark, source, analysis, lateness, f"{paths.windows}/{name}", f"{paths.checkpoints}/{name}", settings, CLOCK_AHEAD))
+        sound = readings().filter(~is_clock_fault()).select(*READING_COLUMNS)
+        queries.append(start_parquet_sink(analysis(sound, lateness=lateness), f"{paths.windows}/{name}", f"{paths.checkpoints}/{name}", settings))
     return queries
 
 
+def start_decoding(decoded: DataFrame, path: str, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
+    """Store decoded records at ``path`` for the streams that read them with ``read_decoded``.
+
+    A backfill ends before this returns, since those streams then process what
+    they find when they start. Files that every stream has read are no longer
+    needed.
+    """
+    query = start_parquet_sink(decoded, path, checkpoint, settings, name="decoded")
+    if settings.backfill:
+        await_all([query])
+    return query
+
+
+def read_decoded(spark: SparkSession, path: str) -> DataFrame:
+    """The records of ``start_decoding`` as a stream, each once: ``broker_ts``, offsets and the reading's fields."""
+    return spark.readStream.schema(DECODED_RECORD).parquet(path)
+
+
 def start_window_job(
     spark: SparkSession,
     source: TopicSource,

@@ -11,6 +11,7 @@ from fleetlens.settings import StreamSettings
 from fleetlens.sources.topic import TopicSource, decode_readings, kafka_options, read_topic
 from fleetlens.streaming import jobs
 from fleetlens.workspace import run_folder
+from tests.compare import assert_same_rows
 
 BASE = dt.datetime(2025, 3, 10, 9, 0, 0)
 
@@ -73,6 +74,31 @@ def test_processing_time_trigger_runs_until_stopped(spark):
     assert spark.read.parquet(paths.alerts).count() == 30
 
 
+def test_outputs_of_one_decoded_stream_equal_those_that_decode_for_themselves(spark):
+    root = run_folder(spark, "decoded-once")
+    landing = f"{root}/landing"
+    source, settings = TopicSource(kind="files", path=landing), StreamSettings(backfill=True)
+    analyses = {"driving": (windows.driving_patterns, "5 minutes"), "anomalies": (windows.window_anomalies, "10 minutes")}
+    own = jobs.PipelinePaths(*(f"{root}/own/{name}" for name in ("readings", "alerts", "ck", "faults", "windows")))
+    shared = jobs.PipelinePaths(*(f"{root}/shared/{name}" for name in ("readings", "alerts", "ck", "faults", "windows", "decoded")))
+    # The second delivery brings late readings; the application has been restarted by then. Record 3 is from a faulty clock.
+    for delivery in ([record(i, 3 * i) for i in range(3)] + [(*record(3, 9000)[:5], BASE)], [record(4, 1, speed=200.0), record(5, 7), record(6, 58)]):
+        land(spark, landing, delivery)
+        for paths in (own, shared):
+            queries = jobs.start_pipeline(spark, source, paths, settings, console=False, analyses=analyses)
+            jobs.await_all(queries)
+    readers = [q.name for q in queries if landing in q.lastProgress["sources"][0]["description"]]
+    assert readers == ["decoded"] and len(queries) == 6
+    for folder in ("readings", "alerts", "clock_faults"):
+        got, want = (spark.read.parquet(getattr(paths, folder)).collect() for paths in (shared, own))
+        assert len(want) == {"readings": 7, "alerts": 7, "clock_faults": 1}[folder]
+        assert_same_rows(got, want, rel=0)
+    for name in analyses:
+        got, want = (spark.read.parquet(f"{paths.windows}/{name}").collect() for paths in (shared, own))
+        assert want
+        assert_same_rows(got, want, rel=0)
+
+
 def test_restart_on_the_same_checkpoint_adds_only_new_records(spark):
     root = run_folder(spark, "restart")
     landing, out, ck = f"{root}/landing", f"{root}/readings", f"{root}/ck"
