@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.time import utc_parts, with_time_columns
 from fleetlens.operators import alerts as al
-from fleetlens.operators import dashboard, profiling, quality, reports, runs, selection, windows
+from fleetlens.operators import dashboard, profiling, quality, reports, runs, selection, tracks, windows
 from fleetlens.operators.corrections import WindowAnalysis, corrected_windows, first_published, store_windows
 from fleetlens.operators.overheating import overheat_warnings
 from fleetlens.plans import params as P
@@ -270,6 +270,11 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.incidents(tables.alerts(spark, data_dir))
 
 
+def device_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each device went, told apart where several report under one vehicle id."""
+    return tracks.device_tracks(tables.readings(spark, data_dir))
+
+
 # ---- windows ---------------------------------------------------------------------------
 
 
