@@ -81,10 +81,11 @@ def device_tracks(readings: DataFrame, gap_minutes: int = 5, slack_km: float = 1
     placed = rows.withColumn("slot", F.explode(slots)).select("*", F.inline(_around(slack_km + speed_kmh * gap_minutes / 60)))
 
     def join_up(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(POSITION, ignore_index=True)
-        first = first_reached(*(group[c].to_numpy() for c in POSITION), gap, slack_km, speed_kmh)
-        heads = group.loc[first, POSITION].add_prefix("first_").reset_index(drop=True)
-        return pd.concat([group[["vehicle_id", *POSITION]], heads], axis=1)
+        given = [group[c].to_numpy() for c in POSITION]
+        order = np.lexsort(given[::-1])
+        own = dict(zip(POSITION, (values[order] for values in given), strict=True))
+        first = first_reached(*own.values(), gap, slack_km, speed_kmh)
+        return pd.DataFrame({"vehicle_id": group["vehicle_id"].iloc[0], **own, **{f"first_{c}": own[c][first] for c in POSITION}})
 
     schema = "vehicle_id string, at bigint, lat double, lon double, first_at bigint, first_lat double, first_lon double"
     found = placed.groupBy("vehicle_id", "slot", "row", "col").applyInPandas(join_up, schema)
