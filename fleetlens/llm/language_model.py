@@ -1,8 +1,9 @@
-"""Score texts by a bigram model of the corpus, held as a weighted backoff automaton.
+"""Score texts by an n-gram model of the corpus, held as a weighted backoff automaton.
 
-A state is the last word read. Where the model has seen the next word after it,
-an arc carries the smoothed probability; otherwise the failure arc pays the
-state's backoff weight and the word is read without context. Texts are read
+A state is the longest run of the last words that the model has seen. Where it
+has also seen the next word after that run, an arc carries the smoothed
+probability. Otherwise the failure arc pays the state's backoff weight and leads
+to the run without its first word, down to no context at all. Texts are read
 once, left to right.
 
 The model grows with the corpus, so no task holds it whole. Documents are dealt
@@ -22,21 +23,34 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.wordhash import chunks, mix, split_words, word_hashes
 
-#: Text of one block, and how many counts its unigram estimate is worth in each context.
-BLOCK_BYTES, PRIOR = 12_000_000, 200.0
+#: Text of one block.
+BLOCK_BYTES = 12_000_000
+#: Words of the longest n-gram, and how many counts the estimate of the next shorter one is worth in each context.
+ORDER, PRIOR = 3, 200.0
+#: Words that a reader reads; a longer text has several, each with the few words before its own as context.
+STRETCH = 256
 #: The end of a text; also what its first word follows. No word is empty.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an END after each text, and where each text starts."""
+    """Word hashes with an END before and after each text, and where each text starts."""
     words, starts = split_words(texts, lower=True)
-    return np.insert(word_hashes(words), starts[1:], END), starts + np.arange(len(starts))
+    return np.insert(word_hashes(words), np.concatenate([starts[:-1], starts[1:]]), END), starts + 2 * np.arange(len(starts))
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A key for each token and the one before it; the first follows an END."""
-    return mix(np.concatenate([[END], tokens[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def _grams(tokens: np.ndarray, starts: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``order`` words: the places where such an n-gram ends, and its key there.
+
+    The END before a text is context only, and no n-gram begins before it.
+    """
+    read = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
+    keys = tokens
+    for n in range(1, order + 1):
+        if n > 1:
+            keys = mix(np.concatenate([keys[:1], keys[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
+        at = np.flatnonzero(read >= max(n - 1, 1))
+        yield at, keys[at]
 
 
 def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,56 +69,83 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 class BackoffAutomaton:
-    """States, arcs and failure arcs for the words of one block.
+    """States, arcs and failure arcs for the n-grams of one block.
 
-    ``words`` are the block's words in order and ``counts`` how often the
-    model has seen them; ``total`` is the number of tokens learnt from plus
-    the number of distinct ones plus one.
+    ``grams`` has, for n-grams of one word, of two and so on, their counts in
+    the model, and for each place of the block which of them ends there.
+    ``total`` is the number of tokens learnt from plus the number of distinct
+    ones plus one. State 0 has no context.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, prior: float = PRIOR):
-        self.words, self.counts, self.prior = words, counts, prior
-        self.alone = np.log10((counts + 1) / total)
-        self.failure = np.append(np.log10(prior / (counts + prior)), 0.0)  # the last state knows no context
-        self.arcs, self.scores = np.zeros(0, np.int64), np.zeros(0)
-
-    def add_arcs(self, before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
-        """Arcs for pairs of word codes that the model has seen ``counts`` times."""
-        arcs, first = np.unique(before * len(self.words) + word, return_index=True)
-        before, word, counts = before[first], word[first], counts[first]
-        self.arcs, self.scores = arcs, np.log10((counts + self.prior * 10 ** self.alone[word]) / (self.counts[before] + self.prior))
-
-    def read(self, codes: np.ndarray, starts: np.ndarray, begin: int) -> np.ndarray:
-        """Log-probability of each text; all texts take their next token at once."""
-        lengths = np.diff(starts)
-        order = np.argsort(-lengths, kind="stable")
-        at, left = starts[:-1][order], lengths[order]
-        active = len(order) - np.searchsorted(left[::-1], np.arange(left[0] if len(left) else 0), "right")
-        state, score = np.full(len(order), begin), np.zeros(len(order))
-        for step, n in enumerate(active):
-            word = codes[at[:n] + step]
-            arc = state[:n] * len(self.words) + word
+    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], total: int, prior: float = PRIOR):
+        self.context, self.words = len(grams) - 1, len(grams[0][0])
+        word, states, free = grams[0][1], [np.zeros(len(grams[0][1]), np.int64)], 1
+        for counts, ends in grams[:-1]:
+            states.append(ends + free)
+            free += len(counts)
+        arcs, scores, targets = [], [], []
+        failure, shorter = [np.array([-np.log10(total)])], [np.zeros(1, np.int64)]  # no context and an unknown word
+        for n, (counts, ends) in enumerate(grams):
+            place = np.zeros(len(counts), np.int64)  # one of the places where the n-gram ends
+            place[ends[ends >= 0]] = np.flatnonzero(ends >= 0)
+            if n:
+                before, longest = grams[n - 1][0][grams[n - 1][1][place - 1]], chance[grams[n - 1][1][place]]
+                chance = (counts + prior * longest) / (before + prior)
+            else:
+                chance = (counts + 1) / total
+            seen = place[counts > 0]
+            arcs.append(states[n][seen - 1] * self.words + word[seen])
+            scores.append(np.log10(chance[counts > 0]))
+            targets.append(states[min(n + 1, self.context)][seen])
+            if n < self.context:
+                failure.append(np.log10(prior / (counts + prior)))
+                shorter.append(states[n][place])
+        self.failure, self.shorter = np.concatenate(failure), np.concatenate(shorter)
+        order = np.argsort(np.concatenate(arcs))
+        self.arcs = np.append(np.concatenate(arcs)[order], np.iinfo(np.int64).max)  # the last arc ends every search
+        self.scores, self.targets = np.append(np.concatenate(scores)[order], 0.0), np.append(np.concatenate(targets)[order], 0)
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each reader's next word, and the state after it."""
+        score, after, left = np.zeros(len(state)), np.zeros(len(state), np.int64), np.arange(len(state))
+        while len(left):
+            arc = state * self.words + word[left]
             place = np.searchsorted(self.arcs, arc)
-            hit = self.arcs.take(place, mode="clip") == arc if len(self.arcs) else np.zeros(n, bool)
-            score[:n] += np.where(hit, self.scores.take(place, mode="clip") if len(self.arcs) else 0.0, self.failure[state[:n]] + self.alone[word])
-            state[:n] = np.where(self.counts[word] > 0, word, len(self.words))
-        out = np.empty(len(order))
-        out[order] = score
-        return out
-
-
-def _ask(block: pa.Table, owners: int) -> pa.Table:
+            hit = self.arcs[place] == arc
+            score[left] += np.where(hit, self.scores[place], self.failure[state])
+            after[left[hit]] = self.targets[place[hit]]
+            fails = ~hit & (state > 0)
+            state, left = self.shorter[state[fails]], left[fails]
+        return score, after
+
+    def read(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Log-probability of each text after its first word, which is context; all readers take their next word at once."""
+        readers = -(-(np.diff(starts) - 1) // STRETCH)
+        text = np.repeat(np.arange(len(readers)), readers)
+        begin = starts[text] + 1 + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(readers) - readers, readers))
+        stop = np.minimum(begin + STRETCH, starts[text + 1])
+        at = np.maximum(begin - self.context, starts[text])
+        order = np.argsort(at - stop, kind="stable")
+        text, begin, stop, at = text[order], begin[order], stop[order], at[order]
+        state, score = np.zeros(len(at), np.int64), np.zeros(len(at))
+        while active := np.count_nonzero(at < stop):
+            gain, state[:active] = self.step(state[:active], words[at[:active]])
+            score[:active] += np.where(at[:active] >= begin[:active], gain, 0.0)
+            at[:active] += 1
+        return np.bincount(text, score, len(readers))
+
+
+def _ask(block: pa.Table, owners: int, order: int) -> pa.Table:
     """The n-grams of a block with their counts in it, by owner."""
     tokens, starts = _tokens(block["text"].combine_chunks())
     learn = np.repeat(block["learn"].to_numpy(), np.diff(starts))
     out = []
-    for order, keys in ((1, tokens), (2, _pairs(tokens))):
-        keys, counts = _counted(keys, learn)
+    for gram, (at, keys) in enumerate(_grams(tokens, starts, order), 1):
+        keys, counts = _counted(keys, learn[at])
         owner = ((keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(owner, prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-            planes = _pack_counts(counts[a:b])
-            out.append((int(owner[a]), order, _pack(keys[a:b]), planes))
+            out.append((int(owner[a]), gram, _pack(keys[a:b]), _pack_counts(counts[a:b])))
     number = block["block"][0].as_py()
     columns = list(zip(*out, strict=True))
     return pa.table({"owner": pa.array(columns[0], pa.int64()), "block": pa.array([number] * len(out), pa.int64()), "gram": pa.array(columns[1], pa.int32()), "keys": pa.array(columns[2], pa.binary()), "counts": pa.array(columns[3], pa.binary())})
@@ -144,32 +185,36 @@ def _whole_counts(keys: np.ndarray, learn: np.ndarray, answers: pa.Table, gram:
     return keys, counts
 
 
-def _score(block: pa.Table, answers: pa.Table, total: int, prior: float) -> pa.Table:
+def _score(block: pa.Table, answers: pa.Table, total: int, order: int, prior: float) -> pa.Table:
     tokens, starts = _tokens(block["text"].combine_chunks())
     learn = np.repeat(block["learn"].to_numpy(), np.diff(starts))
-    words, counts = _whole_counts(tokens, learn, answers, 1)
-    pairs, pair_counts = _whole_counts(_pairs(tokens), learn, answers, 2)
-    codes = np.searchsorted(words, tokens)
-    begin = int(np.searchsorted(words, END))
-    before = np.concatenate([[begin], codes[:-1]])
-    seen = pair_counts[np.searchsorted(pairs, _pairs(tokens))]
-    automaton = BackoffAutomaton(words, counts, total, prior)
-    automaton.add_arcs(before[seen > 0], codes[seen > 0], seen[seen > 0])
-    sums = lambda x: np.add.reduceat(x, starts[:-1])
+    grams = []
+    for gram, (at, keys) in enumerate(_grams(tokens, starts, order), 1):
+        distinct, counts = _whole_counts(keys, learn[at], answers, gram)
+        ends = np.full(len(tokens), -1)
+        ends[at] = np.searchsorted(distinct, keys)
+        if gram == 1:
+            ends[starts[:-1]] = np.searchsorted(distinct, END)
+        grams.append((counts, ends))
+    known, words = grams[0]
+    read = np.ones(len(tokens), bool)
+    read[starts[:-1]] = False
+    sums = lambda x: np.add.reduceat(np.where(read, x, 0), starts[:-1])
     return pa.table({
         "doc_id": block["doc_id"],
         "held_out": pa.array(~block["learn"].to_numpy()),
-        "n_tokens": pa.array(np.diff(starts).astype(np.int64)),
-        "n_known": pa.array(sums((counts[codes] > 0).astype(np.int64))),
-        "base_score": pa.array(sums(automaton.alone[codes])),
-        "score": pa.array(automaton.read(codes, starts, begin)),
+        "n_tokens": pa.array(np.diff(starts).astype(np.int64) - 1),
+        "n_known": pa.array(sums((known > 0).astype(np.int64)[words])),
+        "base_score": pa.array(sums(np.log10((known + 1) / total)[words])),
+        "score": pa.array(BackoffAutomaton(grams, total, prior).read(words, starts)),
     })
 
 
-def score_texts(docs: DataFrame, learn: Column, prior: float = PRIOR) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, prior: float = PRIOR) -> DataFrame:
     """The log10 probability of every text under a model learnt from the documents where ``learn`` holds.
 
-    Tokens are the words of the text with A-Z lower-cased, then one end. Returns
+    Tokens are the words of the text with A-Z lower-cased, then one end. The
+    model knows n-grams of up to ``order`` words. Returns
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens the model has
     seen), ``train_tokens``, ``base_score`` (without context) and ``score``.
     Null text is empty; a null ``learn`` holds the document out. Repeated rows
@@ -179,7 +224,8 @@ def score_texts(docs: DataFrame, learn: Column, prior: float = PRIOR) -> DataFra
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            words, n = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
+            tokens, starts = _tokens(batch.column("text"))
+            words, n = np.unique(np.delete(tokens, starts[:-1]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     seen = docs.filter("learn").select("text").mapInArrow(vocabulary, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -189,10 +235,10 @@ def score_texts(docs: DataFrame, learn: Column, prior: float = PRIOR) -> DataFra
 
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, blocks), "owner bigint, block bigint, gram int, keys binary, counts binary")
+    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, blocks, order), "owner bigint, block bigint, gram int, keys binary, counts binary")
     answers = asked.groupBy("owner", "gram").applyInArrow(_answer, "block bigint, gram int, keys binary, counts binary")
     scores = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda texts, found: _score(texts, found, total, prior),
+        lambda texts, found: _score(texts, found, total, order, prior),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double",
     )
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(learnt).cast("bigint").alias("train_tokens"), "base_score", "score")

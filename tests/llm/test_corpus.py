@@ -163,24 +163,44 @@ def test_repeated_passages(docs, rows, empty):
     assert passages.repeat_report(empty).count() == 0
 
 
-def test_language_model(docs, rows, empty, monkeypatch):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model(docs, rows, empty, monkeypatch, order):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
-    counts, pairs = Counter(), Counter()
     texts = [(i, ["", *WORDS.findall(lower(t)), ""]) for i, t, *_ in rows]
+    counts = Counter()
     for i, words in texts:
         if i is not None and i % 3:
-            counts.update(words[1:])
-            pairs.update(zip(words, words[1:], strict=False))
-    total, prior = sum(counts.values()) + len(counts) + 1, language_model.PRIOR
+            counts.update(tuple(words[at - n : at]) for n in range(1, order + 1) for at in range(max(n, 2), len(words) + 1))
+    alone = [n for gram, n in counts.items() if len(gram) == 1]
+    total, prior = sum(alone) + len(alone) + 1, language_model.PRIOR
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / total
+        return (counts[gram] + prior * chance(gram[1:])) / (counts[gram[:-1]] + prior)
+
     want = []
     for i, words in texts:
-        steps = list(zip(words, words[1:], strict=False))
-        alone = {w: (counts[w] + 1) / total for w in words}
-        score = sum(math.log10((pairs[s] + prior * alone[s[1]]) / (counts[s[0]] + prior)) for s in steps)
-        want.append((-1 if i is None else i, len(steps), sum(counts[w] > 0 for w in words[1:]), sum(math.log10(alone[w]) for w in words[1:]), score))
-    got = language_model.score_texts(docs, F.col("doc_id") % 3 != 0).select(F.coalesce("doc_id", F.lit(-1)), "n_tokens", "n_known", "base_score", "score").collect()
+        read = words[1:]
+        score = sum(math.log10(chance(tuple(words[max(at - order, 0) : at]))) for at in range(2, len(words) + 1))
+        want.append((-1 if i is None else i, len(read), sum(counts[w,] > 0 for w in read), sum(math.log10(chance((w,))) for w in read), score))
+    got = language_model.score_texts(docs, F.col("doc_id") % 3 != 0, order).select(F.coalesce("doc_id", F.lit(-1)), "n_tokens", "n_known", "base_score", "score").collect()
     assert np.allclose(sorted(map(tuple, got)), sorted(want))
-    assert language_model.score_texts(empty, F.lit(True)).count() == 0
+    assert language_model.score_texts(empty, F.lit(True), order).count() == 0
+
+
+def test_a_longer_context_predicts_unseen_texts_better(spark):
+    """Made-up texts in which two words together tell the next one, and one alone does not."""
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(300):
+        words = [0, 1]
+        while len(words) < 400:
+            words.append((words[-2] * 3 + words[-1] * 5 + int(rng.random() < 0.1)) % 11)
+        texts.append((i, " ".join(f"w{x}" for x in words)))
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    held_out = lambda order: language_model.score_texts(docs, F.col("doc_id") % 5 != 0, order).filter("held_out").agg(F.sum("score")).first()[0]
+    assert held_out(3) > 0.5 * held_out(2)
 
 
 def test_byte_pair_encoding(docs, rows, empty):
