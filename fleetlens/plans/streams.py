@@ -25,6 +25,7 @@ from fleetlens.sources.messages import decode_alert
 from fleetlens.sources.tables import table_path
 from fleetlens.sources.topic import TopicSource, read_topic, stream_path
 from fleetlens.streaming import jobs
+from fleetlens.streaming.audit import ObservedCounts
 from fleetlens.workspace import run_folder
 
 # Process the whole topic and stop; the topic table is one large file, so
@@ -90,6 +91,22 @@ def telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the streaming application decoded and stored, counted while it ran; a stage passes when it has some."""
+    root = run_folder(spark, "flow-audit")
+    paths = jobs.PipelinePaths(f"{root}/readings", f"{root}/alerts", f"{root}/checkpoints")
+    counts = ObservedCounts()
+    spark.streams.addListener(counts)
+    try:
+        queries = jobs.start_pipeline(spark, topic_files(data_dir), paths, BACKFILL, console=False)
+        jobs.await_all(queries)
+        counts.await_reports(queries)
+    finally:
+        spark.streams.removeListener(counts)
+    totals = {stage: 0 for stage in (*jobs.READING_COUNTS, *jobs.ALERT_COUNTS)} | counts.totals()
+    return spark.createDataFrame([(stage, n, n > 0) for stage, n in totals.items()], "stage string, row_count bigint, passed boolean")
+
+
 def live_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming application with its window analyses, fed by one decoded stream; rows per output and UTC day."""
     root = run_folder(spark, "live-application")

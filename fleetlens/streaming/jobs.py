@@ -55,6 +55,11 @@ def record_alerts(processed: DataFrame, rules: Sequence[AlertRule] = DEFAULT_RUL
     return detect_alerts(processed, rules, alert_id=ident)
 
 
+#: What the ingest application counts while it stores readings and alerts.
+READING_COUNTS = {"stored_readings": "count(*)", "decoded": "count_if(vehicle_id is not null and timestamp is not null)"}
+ALERT_COUNTS = {"stored_alerts": "count(*)", "critical_alerts": "count_if(severity = 'HIGH')"}
+
+
 def _trigger(writer: DataStreamWriter, settings: StreamSettings) -> DataStreamWriter:
     if settings.backfill:
         return writer.trigger(availableNow=True)
@@ -68,15 +73,20 @@ def start_parquet_sink(
     settings: StreamSettings,
     partition_by: Sequence[str] = (),
     name: str | None = None,
+    observed: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to Parquet files at ``path``, exactly once through ``checkpoint``.
 
     With ``partition_by`` the rows of a folder are brought together first, so
     a micro-batch writes few files per folder, not one per task and folder.
+    ``observed`` are SQL aggregates to report for every micro-batch. The tasks
+    that write compute them, so rows read again after a failure count once.
     """
     if partition_by:
         place = F.pmod(F.xxhash64(*df.columns), F.lit(settings.files_per_folder))
         df = df.repartition(settings.min_partitions, *partition_by, place)
+    if observed:
+        df = df.observe("stored", *(F.expr(sql).alias(key) for key, sql in observed.items()))
     writer = df.writeStream.format("parquet").outputMode("append").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
     if partition_by:
@@ -190,11 +200,11 @@ def start_pipeline(
 
     processed = with_time_columns(readings()).select(*PROCESSED_COLUMNS)
     queries.append(
-        start_parquet_sink(processed, paths.readings, f"{paths.checkpoints}/readings", settings, ["date_partition"], "readings")
+        start_parquet_sink(processed, paths.readings, f"{paths.checkpoints}/readings", settings, ["date_partition"], "readings", READING_COUNTS)
     )
     alerts = record_alerts(with_time_columns(readings()).select(*OFFSETS, *PROCESSED_COLUMNS), rules).select(*WIDE_ALERT_COLUMNS)
     queries.append(
-        start_parquet_sink(alerts, paths.alerts, f"{paths.checkpoints}/alerts", settings, ["date_partition"], "alerts")
+        start_parquet_sink(alerts, paths.alerts, f"{paths.checkpoints}/alerts", settings, ["date_partition"], "alerts", ALERT_COUNTS)
     )
     if console:
         queries.append(start_console(alerts, f"{paths.checkpoints}/console", settings))

@@ -105,6 +105,19 @@ def test_live_application_prints_every_alert(spark, data_root, capfd):
     assert len(printed) == counts["alerts"] > 0
 
 
+def test_counts_observed_while_streaming_equal_a_recount(spark, sf, topic):
+    rows = {r.stage: (r.row_count, r.passed) for r in streams.stream_flow_audit(spark, sf).collect()}
+    decoded = decode_readings(topic)
+    alerts = al.detect_alerts(processed_readings(topic))
+    want = {
+        "stored_readings": topic.count(),
+        "decoded": decoded.filter("vehicle_id is not null and timestamp is not null").count(),
+        "stored_alerts": alerts.count(),
+        "critical_alerts": alerts.filter("severity = 'HIGH'").count(),
+    }
+    assert rows == {stage: (n, n > 0) for stage, n in want.items()}
+
+
 def test_batch_over_many_days_writes_few_files_per_day(spark, data_root):
     import re
 
