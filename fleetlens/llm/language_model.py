@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.wordhash import chunks, mix, split_words, word_hashes
 
-#: Text of one block.
-BLOCK_BYTES = 12_000_000
+#: Text of one block, whose n-grams a task holds.
+BLOCK_BYTES = 6_000_000
 #: Words of the longest n-gram, and how many counts the estimate of the next shorter one is worth in each context.
 ORDER, PRIOR = 3, 200.0
 #: Words that a reader reads; a longer text has several, each with the few words before its own as context.
@@ -53,10 +53,10 @@ def _grams(tokens: np.ndarray, starts: np.ndarray, order: int) -> Iterator[tuple
         yield at, keys[at]
 
 
-def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and how often each occurs where ``learn`` holds."""
+def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, how often each occurs where ``learn`` holds, and which of them each key is."""
     distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(at, learn, len(distinct)).astype(np.int64)
+    return distinct, np.bincount(at, learn, len(distinct)).astype(np.int64), at
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -141,7 +141,7 @@ def _ask(block: pa.Table, owners: int, order: int) -> pa.Table:
     learn = np.repeat(block["learn"].to_numpy(), np.diff(starts))
     out = []
     for gram, (at, keys) in enumerate(_grams(tokens, starts, order), 1):
-        keys, counts = _counted(keys, learn[at])
+        keys, counts, _ = _counted(keys, learn[at])
         owner = ((keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(owner, prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True):
@@ -177,12 +177,13 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "gram": asked["gram"], "keys": pa.array(out_keys, pa.binary()), "counts": pa.array(out_counts, pa.binary())})
 
 
-def _whole_counts(keys: np.ndarray, learn: np.ndarray, answers: pa.Table, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = _counted(keys, learn)
+def _whole_counts(keys: np.ndarray, learn: np.ndarray, answers: pa.Table, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_counted``, with the counts in the whole model."""
+    keys, counts, at = _counted(keys, learn)
     for row in answers.to_pylist():
         if row["gram"] == gram:
             counts[np.searchsorted(keys, _unpack(row["keys"]))] = _counts(row["counts"])
-    return keys, counts
+    return keys, counts, at
 
 
 def _score(block: pa.Table, answers: pa.Table, total: int, order: int, prior: float) -> pa.Table:
@@ -190,9 +191,8 @@ def _score(block: pa.Table, answers: pa.Table, total: int, order: int, prior: fl
     learn = np.repeat(block["learn"].to_numpy(), np.diff(starts))
     grams = []
     for gram, (at, keys) in enumerate(_grams(tokens, starts, order), 1):
-        distinct, counts = _whole_counts(keys, learn[at], answers, gram)
         ends = np.full(len(tokens), -1)
-        ends[at] = np.searchsorted(distinct, keys)
+        distinct, counts, ends[at] = _whole_counts(keys, learn[at], answers, gram)
         if gram == 1:
             ends[starts[:-1]] = np.searchsorted(distinct, END)
         grams.append((counts, ends))

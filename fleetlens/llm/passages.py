@@ -3,7 +3,9 @@
 A window is a run of words. Its minimiser is the smallest hash of the short
 runs within it; consecutive windows with one minimiser are packed as one string
 and sent to the minimiser's bucket, so equal windows meet there. A bucket
-sorts its windows and reports all but the first of each.
+sorts its windows and reports all but the first of each. Short runs that are
+frequent in the corpus are minimisers only where a window has no other, so
+common phrases don't fill a bucket.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text import own_columns
-from fleetlens.llm.wordhash import chunks, split_words, windows, word_hashes
+from fleetlens.llm.wordhash import SMALL_CHUNK, chunks, split_words, windows, word_hashes
 
 WINDOW = 20
 #: Words of the runs that minimisers are drawn from.
 RUN = 4
+#: A short run that is more than one in so many is frequent, so there are at most this many frequent ones.
+FREQUENT_PART = 100_000
 #: Packed bytes that a bucket should hold.
 BUCKET_BYTES = 12_000_000
 
@@ -38,6 +42,36 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The short runs that are frequent within a chunk with their counts, and the number of all runs under null."""
+    for batch in chunks(batches, limit=SMALL_CHUNK):
+        runs, counts = np.unique(windows(word_hashes(split_words(batch.column("text"), lower=False)[0]), RUN), return_counts=True)
+        often = counts * FREQUENT_PART > counts.sum()
+        found = pa.array([None, *runs[often].view(np.int64).tolist()], pa.int64())
+        yield pa.RecordBatch.from_arrays([found, pa.array([counts.sum(), *counts[often]], pa.int64())], ["run", "n"])
+
+
+def frequent_runs(docs: DataFrame) -> np.ndarray:
+    """Hashes of the frequent short runs, ascending.
+
+    A run counts in the chunks of text where it is frequent, so one that is
+    barely frequent may be missed. That changes where windows meet, not what is found.
+    """
+    counts = docs.select("text").mapInArrow(count_runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+    total = counts.filter("run is null").agg(F.sum("n").alias("total"))
+    often = counts.filter("run is not null").join(F.broadcast(total), F.col("n") * FREQUENT_PART > F.col("total")).select("run")
+    return np.sort(often.toPandas()["run"].to_numpy(np.int64).view(np.uint64))
+
+
+def _minimisers(hashes: np.ndarray, width: int, frequent: np.ndarray) -> np.ndarray:
+    """The minimiser of each window; frequent runs come after all others."""
+    runs = windows(hashes, RUN)
+    last = np.zeros(len(runs), bool)
+    if len(frequent):
+        last = frequent.take(np.searchsorted(frequent, runs), mode="clip") == runs
+    return _sliding_least(runs >> np.uint64(1) | last.astype(np.uint64) << np.uint64(63), width - RUN + 1)
+
+
 def _later(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Which of ``keys`` also occur earlier in ``order``; ``order`` sorts the keys by place."""
     ranked = order[np.argsort(keys[order], kind="stable")]
@@ -65,7 +99,7 @@ def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch if len(first) == len(rows) else batch.take(pa.array(np.sort(first)))
 
 
-def pack(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def pack(batches: Iterator[pa.RecordBatch], width: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Packed windows of each document, and the windows already seen earlier within the same chunk.
 
     Only the first of equal windows in a chunk travels, so a passage that many
@@ -86,7 +120,7 @@ def pack(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterato
         order = np.argsort(place[doc[at]], kind="stable")
         again = np.zeros(len(whole), bool)
         again[at] = _later(whole[at], order)
-        least = _sliding_least(windows(hashes, RUN), width - RUN + 1)
+        least = _minimisers(hashes, width, frequent)
         sent, sent_end = _runs(valid & ~again, least, doc[: len(whole)])
         gone, gone_end = _runs(again, doc[: len(whole)])
         # One buffer of all words, so that a packed string is a slice of it.
@@ -163,9 +197,10 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     keyed = docs.withColumns({"place_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))), "text_key": F.xxhash64("text")})
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 3 * size // BUCKET_BYTES + 1
+    frequent = frequent_runs(docs)
     runs = (
         keyed.select("place_id", "text_key", "text")
-        .mapInArrow(lambda batches: pack(batches, width, buckets), "bucket bigint, packet binary")
+        .mapInArrow(lambda batches: pack(batches, width, buckets, frequent), "bucket bigint, packet binary")
         .groupBy("bucket")
         .applyInArrow(lambda packets: repeated(packets, width), "place_id bigint, text_key bigint, start bigint, n_windows bigint")
         .groupBy("place_id", "text_key")

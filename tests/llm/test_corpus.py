@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -163,6 +164,23 @@ def test_repeated_passages(docs, rows, empty):
     assert passages.repeat_report(empty).count() == 0
 
 
+def test_a_dominant_phrase_does_not_fill_a_bucket(spark, monkeypatch):
+    """Made-up texts that hold one phrase in every window."""
+    monkeypatch.setattr(passages, "FREQUENT_PART", 100)
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 4))
+    texts = [" ".join(part for _ in range(30) for part in ("of the said party", *(word() for _ in range(9)))) for _ in range(20)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate([*texts, texts[3]])], "doc_id int, text string")
+    frequent = passages.frequent_runs(docs)
+    phrase = passages.windows(passages.word_hashes(pa.array("of the said party".split())), passages.RUN)
+    assert phrase[0] in frequent
+    hashes = passages.word_hashes(pa.array(" ".join(texts).split()))
+    share = lambda least: np.unique(least, return_counts=True)[1].max() / len(least)
+    assert share(passages._minimisers(hashes, 20, frequent)) < 0.005
+    found = {r.doc_id: r.n_removed for r in passages.repeat_report(docs).collect()}
+    assert found == {i: 0 for i in range(20)} | {20: len(texts[3].split())}
+
+
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_language_model(docs, rows, empty, monkeypatch, order):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
@@ -313,8 +331,6 @@ def test_long_run_of_host_labels(spark):
 
 def test_counts_beyond_32_bits():
     """Two blocks that each hold a word three billion times."""
-    import pyarrow as pa
-
     keys, counts = language_model._pack(np.array([7, 9], np.uint64)), language_model._pack_counts(np.array([3_000_000_000, 1]))
     asked = pa.table({"block": [0, 1], "gram": [1, 1], "keys": [keys, keys], "counts": [counts, counts]})
     for answer in language_model._answer(asked)["counts"].to_pylist():
