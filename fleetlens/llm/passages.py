@@ -28,6 +28,8 @@ WINDOW = 20
 RUN = 4
 #: A short run that is more than one in so many is frequent, so there are at most this many frequent ones.
 FREQUENT_PART = 100_000
+#: How often a run occurs at least in a chunk that counts it.
+LEAST_COUNT = 8
 #: Packed bytes that a bucket should hold.
 BUCKET_BYTES = 12_000_000
 
@@ -46,7 +48,7 @@ def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The short runs that are frequent within a chunk with their counts, and the number of all runs under null."""
     for batch in chunks(batches, limit=SMALL_CHUNK):
         runs, counts = np.unique(windows(word_hashes(split_words(batch.column("text"), lower=False)[0]), RUN), return_counts=True)
-        often = counts * FREQUENT_PART > counts.sum()
+        often = (counts >= LEAST_COUNT) & (counts * FREQUENT_PART > counts.sum())
         found = pa.array([None, *runs[often].view(np.int64).tolist()], pa.int64())
         yield pa.RecordBatch.from_arrays([found, pa.array([counts.sum(), *counts[often]], pa.int64())], ["run", "n"])
 
@@ -58,9 +60,10 @@ def frequent_runs(docs: DataFrame) -> np.ndarray:
     barely frequent may be missed. That changes where windows meet, not what is found.
     """
     counts = docs.select("text").mapInArrow(count_runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    total = counts.filter("run is null").agg(F.sum("n").alias("total"))
-    often = counts.filter("run is not null").join(F.broadcast(total), F.col("n") * FREQUENT_PART > F.col("total")).select("run")
-    return np.sort(often.toPandas()["run"].to_numpy(np.int64).view(np.uint64))
+    # The number of all runs, then the most frequent ones; no more than these can be frequent.
+    most = counts.orderBy(F.col("run").isNotNull(), F.desc("n")).limit(FREQUENT_PART + 1).collect()
+    often = [row["run"] for row in most[1:] if row["n"] * FREQUENT_PART > most[0]["n"]]
+    return np.sort(np.array(often, np.int64).view(np.uint64))
 
 
 def _minimisers(hashes: np.ndarray, width: int, frequent: np.ndarray) -> np.ndarray:
