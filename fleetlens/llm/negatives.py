@@ -18,8 +18,8 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,10 @@ from fleetlens.llm.text import lookup, stored
 
 #: Rows of a block, pivots at most, rows whose scores set the first bounds, and anchors that visit a block together.
 BLOCK_ROWS, PIVOTS, SAMPLE, ANCHORS = 2500, 1024, 4096, 20_000
+#: On large inputs one row in so many sets the first bounds, up to a number that every task can hold.
+SAMPLE_PART, MOST_SAMPLED = 16, 65_536
+#: Anchors that are compared with the sample at once, and visits to blocks that leave a task at once.
+COMPARED, VISITS = 100, 5000
 #: How much smaller the balls of the next level are, the rows they must hold on average, and those that need no balls.
 SHRINK, BALL, LEAF = 0.8, 16, 128
 #: Largest squared norm whose sums are exact in doubles.
@@ -89,8 +93,11 @@ def _bounds(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, norm2:
     return (own + norm2 - (far + radii) ** 2) / 2 - slack, (own + norm2 - np.maximum(far - radii, 0) ** 2) / 2 + slack
 
 
-def _search(tree: CoverTree, rows: dict, query: np.ndarray, fits: np.ndarray, windows: list[tuple[int, int]], most: int, lowest: list[float], highest: list[float]) -> list[list[tuple[int, int]]]:
-    """For each window of scores, the first ``most`` ``(-score, id)`` among the rows where ``fits`` holds."""
+def _search(tree: CoverTree, leaves: dict[int, np.ndarray], ids: list[list[int]], query: np.ndarray, fits: np.ndarray, windows: list[tuple[int, int]], most: int, lowest: list[float], highest: list[float]) -> list[list[tuple[int, int]]]:
+    """For each window of scores, the first ``most`` ``(-score, id)`` among the rows where ``fits`` holds.
+
+    ``leaves`` has the vectors of each leaf's rows, and ``ids`` those of every row.
+    """
     found: list[list[tuple[int, int]]] = [[] for _ in windows]
     least = [low for low, _ in windows]
     heap = [(-highest[0], 0)]
@@ -103,9 +110,9 @@ def _search(tree: CoverTree, rows: dict, query: np.ndarray, fits: np.ndarray, wi
             for child in tree.children[node]:
                 heapq.heappush(heap, (max(best, -highest[child]), child))
             continue
-        here = tree.rows[node][fits[tree.rows[node]]]
-        down = -np.einsum("ij,j->i", rows["vector"][here], query)
+        here, down = tree.rows[node], -(leaves[node] @ query)
         inside = np.flatnonzero((down <= -min(least[i] for i in wanted)) & (down >= -max(windows[i][1] for i in wanted)))
+        inside = inside[fits[here[inside]]]
         if not len(inside):
             continue
         inside = inside[np.argsort(down[inside], kind="stable")]
@@ -115,7 +122,7 @@ def _search(tree: CoverTree, rows: dict, query: np.ndarray, fits: np.ndarray, wi
             if stop - start > most:  # those that tie with the last one stay
                 stop = bisect.bisect_right(down, down[start + most - 1])
             if start < stop:
-                new = [(int(down[j]), vec_id) for j in range(start, stop) for vec_id in rows["ids"][here[j]]]
+                new = [(int(down[j]), vec_id) for j in range(start, stop) for vec_id in ids[here[j]]]
                 found[i] = sorted(found[i] + new)[:most]
                 if len(found[i]) == most:
                     least[i] = -found[i][-1][0]
@@ -127,14 +134,46 @@ def _vectors(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(float)
 
 
+def _visits(asked: pa.RecordBatch, sample: np.ndarray, labels: np.ndarray, pivots: np.ndarray, radii: np.ndarray, parts: np.ndarray, norm2: float, groups: int, most: int, same: bool) -> Iterator[pa.RecordBatch]:
+    """Each query with every block that can hold scores it looks for, a bounded number of rows at a time.
+
+    Scores within the ``sample`` raise the lowest score of a window where ``most`` are known to be above it.
+    """
+    first = np.cumsum(parts) - parts
+    pivot_of = np.repeat(np.arange(len(parts)), parts)
+    for start in range(0, asked.num_rows, COMPARED):
+        rows = asked.slice(start, COMPARED)
+        vectors = _vectors(rows.column("vector"), sample.shape[1])
+        lowest, highest = _bounds(vectors, pivots, radii, norm2)
+        scores, visit, windows = vectors @ sample.T, np.zeros(lowest.shape, bool), []
+        for i, (label, asked_for) in enumerate(zip(rows.column("label").to_pylist(), rows.column("windows").to_pylist(), strict=True)):
+            fits, raised = np.sort(scores[i][(labels == label) == same]), []
+            for low, high in asked_for:
+                known = np.searchsorted(fits, high, "right")
+                if known - np.searchsorted(fits, low, "left") >= most:
+                    low = int(fits[known - most])
+                raised.append([low, high])
+                visit[i] |= (highest[i] >= low) & (lowest[i] <= high)
+            windows.append(raised)
+        query, block = np.nonzero(np.repeat(visit, parts, axis=1))
+        windows, group = pa.array(windows, pa.list_(pa.list_(pa.int64()))), rows.column("query").to_numpy() % groups
+        for begin in range(0, len(query), VISITS):
+            who, where = query[begin : begin + VISITS], block[begin : begin + VISITS]
+            pivot = pivot_of[where]
+            columns = [pa.array(pivot, pa.int64()), pa.array(where - first[pivot], pa.int64()), pa.array(group[who], pa.int32())]
+            columns += [rows.column(name).take(pa.array(who)) for name in ("query", "vector", "label")]
+            yield pa.RecordBatch.from_arrays([*columns, windows.take(pa.array(who))], ["pivot", "part", "group", "query", "vector", "label", "windows"])
+
+
 class _Index:
     """Candidates in blocks, with what is needed to tell which blocks a query must visit."""
 
     def __init__(self, candidates: DataFrame, size: int, norm2: float, queries: int):
         spark = candidates.sparkSession
         count = candidates.count()
-        sample = candidates.orderBy(F.xxhash64("vector", "label"), "label").limit(SAMPLE).select("vector", "label").toArrow()
-        self.size, self.norm2 = size, norm2
+        sampled = min(max(SAMPLE, count // SAMPLE_PART), MOST_SAMPLED)
+        sample = candidates.orderBy(F.xxhash64("vector", "label"), "label").limit(sampled).select("vector", "label").toArrow()
+        self.size, self.norm2, self.queries = size, norm2, queries
         self.sample, self.labels = _vectors(sample["vector"], size), sample["label"].to_numpy()
         pivots = _augmented(self.sample[: min(PIVOTS, -(-count // BLOCK_ROWS))], norm2)
         self.pivots = pivots
@@ -164,43 +203,32 @@ class _Index:
         size, norm2, groups = self.size, self.norm2, max(self.groups, 1)
         shared = queries.sparkSession.sparkContext.broadcast((self.sample, self.labels, self.pivots, self.radii, self.parts))
 
-        def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sample, labels, pivots, radii, parts = shared.value
-            for rows in batches:
-                vectors = np.stack(rows["vector"].to_list()).astype(float).reshape(len(rows), size)
-                lowest, highest = _bounds(vectors, pivots, radii, norm2)
-                scores = vectors @ sample.T
-                out = []
-                for i, (query, label, windows) in enumerate(zip(rows["query"], rows["label"], rows["windows"], strict=True)):
-                    fits = np.sort(scores[i][(labels == label) == same])[::-1]
-                    visit, raised = np.zeros(len(pivots), bool), []
-                    for low, high in windows:
-                        known = fits[(fits >= low) & (fits <= high)]
-                        low = int(known[most - 1]) if len(known) >= most else int(low)
-                        raised.append([low, int(high)])
-                        visit |= (highest[i] >= low) & (lowest[i] <= high)
-                    out += [(int(pivot), part, int(query) % groups, query, rows["vector"].iloc[i], label, raised) for pivot in np.flatnonzero(visit & (parts > 0)) for part in range(parts[pivot])]
-                yield pd.DataFrame(out, columns=["pivot", "part", "group", "query", "vector", "label", "windows"])
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for asked in batches:
+                yield from _visits(asked, *shared.value, norm2, groups, most, same)
 
         def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-            out = []
+            out = [np.zeros((0, 4), np.int64)]
             if rows.num_rows and asked.num_rows:
-                known = {"vector": _vectors(rows["vector"], size), "ids": rows["ids"].to_pylist()}
-                labels = rows["label"].to_numpy()
-                tree = CoverTree(_augmented(known["vector"], norm2))
-                vectors = _vectors(asked["vector"], size)
-                for start in range(0, len(vectors), 1000):
-                    lowest, highest = _bounds(vectors[start : start + 1000], tree.centres, tree.radii, norm2)
-                    for i, row in enumerate(asked.slice(start, 1000).select(["query", "label", "windows"]).to_pylist()):
-                        fits = (labels == row["label"]) == same
-                        found = _search(tree, known, vectors[start + i], fits, row["windows"], most, lowest[i].tolist(), highest[i].tolist())
-                        out += [(row["query"], place, -score, vec_id) for place, rows_ in enumerate(found) for score, vec_id in rows_]
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(["query", "place", "score", "vec_id"], columns, strict=True)})
+                known, ids, labels = _vectors(rows["vector"], size), rows["ids"].to_pylist(), rows["label"].to_numpy()
+                tree = CoverTree(_augmented(known, norm2))
+                leaves = {node: known[inside] for node, inside in enumerate(tree.rows) if inside is not None}
+                fitting = {label: (labels == label) == same for label in pc.unique(asked["label"]).to_pylist()}
+                for start in range(0, asked.num_rows, 1000):
+                    some = asked.slice(start, 1000)
+                    vectors = _vectors(some["vector"], size)
+                    lowest, highest = _bounds(vectors, tree.centres, tree.radii, norm2)
+                    hits = []
+                    for i, row in enumerate(some.select(["query", "label", "windows"]).to_pylist()):
+                        found = _search(tree, leaves, ids, vectors[i], fitting[row["label"]], row["windows"], most, lowest[i].tolist(), highest[i].tolist())
+                        hits += [(row["query"], place, -score, vec_id) for place, rows_ in enumerate(found) for score, vec_id in rows_]
+                    out.append(np.array(hits, np.int64).reshape(-1, 4))
+            return pa.table(dict(zip(["query", "place", "score", "vec_id"], np.concatenate(out).T.copy(), strict=True)))
 
         key = ["pivot", "part", "group"]
         schema = "pivot bigint, part bigint, group int, query bigint, vector array<int>, label int, windows array<array<bigint>>"
-        sent = queries.select("query", "vector", "label", "windows").mapInPandas(route, schema)
+        dealt = queries.select("query", "vector", "label", "windows").repartition(self.queries // (5 * COMPARED) + 1, "query")
+        sent = dealt.mapInArrow(route, schema)
         found = self.blocks.groupBy(*key).cogroup(sent.groupBy(*key)).applyInArrow(search, "query bigint, place bigint, score bigint, vec_id bigint")
         best = Window.partitionBy("query", "place").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)

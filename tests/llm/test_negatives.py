@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,22 @@ def test_tree_covers_its_rows():
         assert np.linalg.norm(points[inside(node)] - centre, axis=1).max() <= radius + 1e-9
 
 
+def test_visits_leave_a_task_in_small_batches():
+    """Made-up anchors that each visit 300 blocks: a task never holds all visits, however many blocks there are."""
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-99, 99, (400, 4)).astype(np.int32)
+    asked = pa.RecordBatch.from_pylist(
+        [{"query": i, "vector": v.tolist(), "label": 0, "windows": [[-(2**62), 2**62]]} for i, v in enumerate(vectors)],
+        schema=pa.schema([("query", pa.int64()), ("vector", pa.list_(pa.int32())), ("label", pa.int32()), ("windows", pa.list_(pa.list_(pa.int64())))]),
+    )
+    sample, norm2 = vectors[:5].astype(float), 4 * 99.0**2
+    pivots, radii, parts = negatives._augmented(sample[:2], norm2), np.array([400.0, 400.0]), np.array([100, 200])
+    batches = list(negatives._visits(asked, sample, np.zeros(5), pivots, radii, parts, norm2, groups=1, most=6, same=True))
+    assert max(batch.num_rows for batch in batches) <= negatives.VISITS
+    visits = [(row["query"], row["pivot"], row["part"]) for batch in batches for row in batch.select(["query", "pivot", "part"]).to_pylist()]
+    assert sorted(visits) == [(query, pivot, part) for query in range(400) for pivot in (0, 1) for part in range(parts[pivot])]
+
+
 def test_no_rows_and_too_large_ones(spark):
     every = F.lit(True)
     assert negatives.hard_negatives(spark.createDataFrame([], SCHEMA), every).count() == 0
