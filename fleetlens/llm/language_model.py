@@ -8,7 +8,7 @@ once, left to right.
 
 The model grows with the corpus, so no task holds it whole. Documents are dealt
 to blocks; a block asks for the counts of its own n-grams, and those who own the
-n-grams answer where other blocks have seen them too.
+n-grams answer in the order of the question, so that no n-gram travels back.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ ORDER, PRIOR = 3, 200.0
 STRETCH = 256
 #: The end of a text; also what its first word follows. No word is empty.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
+#: Bits that tell n-grams of several words apart. Among a trillion different ones, one in 70,000 would share its count with another.
+GRAM_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +54,7 @@ def _grams(tokens: np.ndarray, starts: np.ndarray, order: int) -> Iterator[tuple
         if n > 1:
             keys = mix(np.concatenate([keys[:1], keys[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
         at = np.flatnonzero(read >= max(n - 1, 1))
-        yield at, keys[at]
+        yield at, keys[at] & GRAM_BITS if n > 1 else keys[at]
 
 
 def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,13 +63,30 @@ def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(at, learn, len(distinct)).astype(np.int64), at
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values as compressed byte planes; those of zeros take no room."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _pack(keys: np.ndarray) -> bytes:
-    """Ascending keys as byte planes of their steps, which the shuffle compresses well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending keys as their steps."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_values(data).view(np.uint64), dtype=np.uint64)
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return _planes(np.ascontiguousarray(counts, np.int64))
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return _values(data)
 
 
 class BackoffAutomaton:
@@ -135,64 +156,81 @@ class BackoffAutomaton:
         return np.bincount(text, score, len(readers))
 
 
+def _deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts of ``batch`` by block, compressed together."""
+    order = np.argsort(batch.column("block").to_numpy(), kind="stable")
+    batch = batch.take(pa.array(order))
+    number = batch.column("block").to_numpy()
+    cuts = np.flatnonzero(np.diff(number, prepend=-1))
+    texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = memoryview(texts.buffers()[2] or b"")
+    stops = [*cuts[1:], len(number)]
+    offsets = pa.array([*cuts, len(number)], pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, x) for x in (batch.column("doc_id"), batch.column("learn"), pa.array(np.diff(ends)))]
+    packed = [zstandard.compress(data[ends[a] : ends[b]], 3) for a, b in zip(cuts, stops, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(number[cuts]), *lists, pa.array(packed, pa.binary())], ["block", "doc_id", "learn", "size", "texts"])
+
+
+def _read_block(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a block, where each text starts, and which tokens' texts are learnt from."""
+    tokens, sizes = [], []
+    for size, packed in zip(block["size"].to_pylist(), block["texts"].to_pylist(), strict=True):
+        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+        texts = pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(zstandard.decompress(packed))])
+        found, starts = _tokens(texts)
+        tokens.append(found)
+        sizes.append(np.diff(starts))
+    sizes = np.concatenate(sizes)
+    return np.concatenate(tokens), np.concatenate([[0], np.cumsum(sizes)]), np.repeat(_flat(block["learn"]).to_numpy(zero_copy_only=False), sizes)
+
+
+def _flat(lists: pa.ChunkedArray) -> pa.Array:
+    return lists.combine_chunks().flatten()
+
+
 def _ask(block: pa.Table, owners: int, order: int) -> pa.Table:
-    """The n-grams of a block with their counts in it, by owner."""
-    tokens, starts = _tokens(block["text"].combine_chunks())
-    learn = np.repeat(block["learn"].to_numpy(), np.diff(starts))
+    """The n-grams of a block with their counts in it, by owner; each owner is asked for words, if only for its totals."""
+    tokens, starts, learn = _read_block(block)
     out = []
     for gram, (at, keys) in enumerate(_grams(tokens, starts, order), 1):
         keys, counts, _ = _counted(keys, learn[at])
         owner = ((keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-        for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-            out.append((int(owner[a]), gram, _pack(keys[a:b]), _pack_counts(counts[a:b])))
+        cuts = np.searchsorted(owner, np.arange(owners + 1))
+        for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            if gram == 1 or a < b:
+                out.append((number, gram, _pack(keys[a:b]), _pack_counts(counts[a:b])))
     number = block["block"][0].as_py()
     columns = list(zip(*out, strict=True))
     return pa.table({"owner": pa.array(columns[0], pa.int64()), "block": pa.array([number] * len(out), pa.int64()), "gram": pa.array(columns[1], pa.int32()), "keys": pa.array(columns[2], pa.binary()), "counts": pa.array(columns[3], pa.binary())})
 
 
-def _pack_counts(counts: np.ndarray) -> bytes:
-    """64-bit counts as byte planes; those of zeros vanish when the shuffle compresses them."""
-    return np.ascontiguousarray(counts, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _counts(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
 def _answer(asked: pa.Table) -> pa.Table:
-    """To each block, the counts that differ from its own."""
+    """To each block, the counts of its n-grams in the whole model, in the order of its keys; and the owner's totals."""
     keys = [_unpack(x) for x in asked["keys"].to_pylist()]
-    own = [_counts(x) for x in asked["counts"].to_pylist()]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, at, np.concatenate(own))
-    total = total[at]
-    out_keys, out_counts, end = [], [], 0
-    for k, c in zip(keys, own, strict=True):
-        whole = total[end : end + len(k)]
-        end += len(k)
-        out_keys.append(_pack(k[whole != c]))
-        out_counts.append(_pack_counts(whole[whole != c]))
-    return pa.table({"block": asked["block"], "gram": asked["gram"], "keys": pa.array(out_keys, pa.binary()), "counts": pa.array(out_counts, pa.binary())})
-
-
-def _whole_counts(keys: np.ndarray, learn: np.ndarray, answers: pa.Table, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``_counted``, with the counts in the whole model."""
-    keys, counts, at = _counted(keys, learn)
-    for row in answers.to_pylist():
-        if row["gram"] == gram:
-            counts[np.searchsorted(keys, _unpack(row["keys"]))] = _counts(row["counts"])
-    return keys, counts, at
-
-
-def _score(block: pa.Table, answers: pa.Table, total: int, order: int, prior: float) -> pa.Table:
-    tokens, starts = _tokens(block["text"].combine_chunks())
-    learn = np.repeat(block["learn"].to_numpy(), np.diff(starts))
+    np.add.at(total, at, np.concatenate([_counts(x) for x in asked["counts"].to_pylist()]))
+    ends = np.cumsum([len(k) for k in keys])
+    counts = [_pack_counts(total[at[end - len(k) : end]]) for k, end in zip(keys, ends, strict=True)]
+    answer = asked.drop_columns(["keys", "counts"]).append_column("counts", pa.array(counts, pa.binary()))
+    for name, value in (("learnt", total.sum()), ("distinct", np.count_nonzero(total))):
+        answer = answer.append_column(name, pa.array([int(value)] * len(answer), pa.int64()))
+    return answer
+
+
+def _score(block: pa.Table, answers: pa.Table, order: int, prior: float) -> pa.Table:
+    tokens, starts, _ = _read_block(block)
+    answers = answers.sort_by("owner")
+    words = answers.filter(pc.equal(answers["gram"], 1))
+    learnt = pc.sum(words["learnt"]).as_py()
+    total = learnt + pc.sum(words["distinct"]).as_py() + 1
     grams = []
     for gram, (at, keys) in enumerate(_grams(tokens, starts, order), 1):
         ends = np.full(len(tokens), -1)
-        distinct, counts, ends[at] = _whole_counts(keys, learn[at], answers, gram)
+        distinct, ends[at] = np.unique(keys, return_inverse=True)
+        found = answers.filter(pc.equal(answers["gram"], gram))["counts"].to_pylist()
+        counts = np.concatenate([np.zeros(0, np.int64), *map(_counts, found)])  # owners hold the keys in order
         if gram == 1:
             ends[starts[:-1]] = np.searchsorted(distinct, END)
         grams.append((counts, ends))
@@ -201,10 +239,11 @@ def _score(block: pa.Table, answers: pa.Table, total: int, order: int, prior: fl
     read[starts[:-1]] = False
     sums = lambda x: np.add.reduceat(np.where(read, x, 0), starts[:-1])
     return pa.table({
-        "doc_id": block["doc_id"],
-        "held_out": pa.array(~block["learn"].to_numpy()),
+        "doc_id": _flat(block["doc_id"]),
+        "held_out": pc.invert(_flat(block["learn"])),
         "n_tokens": pa.array(np.diff(starts).astype(np.int64) - 1),
         "n_known": pa.array(sums((known > 0).astype(np.int64)[words])),
+        "train_tokens": pa.array([learnt] * (len(starts) - 1), pa.int64()),
         "base_score": pa.array(sums(np.log10((known + 1) / total)[words])),
         "score": pa.array(BackoffAutomaton(grams, total, prior).read(words, starts)),
     })
@@ -222,23 +261,18 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, prior: float
     """
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
 
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            tokens, starts = _tokens(batch.column("text"))
-            words, n = np.unique(np.delete(tokens, starts[:-1]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    blocks = (size or 0) // BLOCK_BYTES + 1
 
-    seen = docs.filter("learn").select("text").mapInArrow(vocabulary, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    distinct, learnt, size = *seen.agg(F.count("*"), F.sum("n")).first(), docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    learnt, blocks = learnt or 0, (size or 0) // BLOCK_BYTES + 1
-    total = learnt + distinct + 1
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_deal, chunks(batches))
 
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     kind = docs.schema["doc_id"].dataType.simpleString()
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("bigint"))
+    dealt = dealt.mapInArrow(deal, f"block bigint, doc_id array<{kind}>, learn array<boolean>, size array<bigint>, texts binary")
     asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, blocks, order), "owner bigint, block bigint, gram int, keys binary, counts binary")
-    answers = asked.groupBy("owner", "gram").applyInArrow(_answer, "block bigint, gram int, keys binary, counts binary")
-    scores = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda texts, found: _score(texts, found, total, order, prior),
-        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double",
+    answers = asked.groupBy("owner", "gram").applyInArrow(_answer, "owner bigint, block bigint, gram int, counts binary, learnt bigint, distinct bigint")
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda texts, found: _score(texts, found, order, prior),
+        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(learnt).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -337,6 +337,15 @@ def test_counts_beyond_32_bits():
         assert language_model._counts(answer).tolist() == [6_000_000_000, 2]
 
 
+def test_counts_travel_without_their_ngrams():
+    """Two blocks that share every n-gram get its count in far less room than the question took."""
+    keys = np.unique(np.random.default_rng(5).integers(0, 1 << 63, 20_000).astype(np.uint64))
+    column = [language_model._pack(keys)] * 2
+    asked = pa.table({"block": [0, 1], "gram": [1, 1], "keys": column, "counts": [language_model._pack_counts(np.ones(len(keys), np.int64))] * 2})
+    size = lambda table: sum(len(x) for column in table.columns if column.type == pa.binary() for x in column.to_pylist())
+    assert 4 * size(language_model._answer(asked)) < size(asked)
+
+
 CLASHING = ["_size", "_host", "_text", "_key", "_drop", "text_key", "runs", "n_words", "rate", "_rows", "node", "component"]
 
 
