@@ -346,6 +346,23 @@ def test_counts_travel_without_their_ngrams():
     assert 4 * size(language_model._answer(asked)) < size(asked)
 
 
+def test_texts_without_copies_stay_where_they_are(spark):
+    """Only texts that may be copies are moved, even if the table of copies is too large to send to every task."""
+    texts = spark.range(200, numPartitions=4).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.greatest("id", F.lit(3))).alias("text"))
+    docs = texts.withColumn("place", F.spark_partition_id()).localCheckpoint()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        left = copies.drop_exact_copies(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(row.doc_id for row in left) == list(range(3, 200))
+    assert len({(row.place, row.now) for row in left if row.doc_id > 3}) == 4
+
+
 CLASHING = ["_size", "_host", "_text", "_key", "_drop", "text_key", "runs", "n_words", "rate", "_rows", "node", "component"]
 
 
