@@ -56,6 +56,18 @@ def test_late_row_for_a_closed_window_is_dropped_and_for_an_open_window_counted(
     assert got == {"09:00": 80.0, "09:10": 80.0, "09:15": 200.0, "09:20": 80.0}
 
 
+def test_state_has_as_many_partitions_as_the_settings_allow(spark):
+    root = run_folder(spark, "state-partitions")
+    land(spark, f"{root}/landing", [record(0, 1), record(1, 22)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = StreamSettings(backfill=True, state_partitions=3)
+    q = jobs.start_window_job(spark, TopicSource(kind="files", path=f"{root}/landing"), windows.driving_patterns, "5 minutes", f"{root}/out", f"{root}/ck", settings)
+    jobs.await_all([q])
+    assert {x["numShufflePartitions"] for x in q.lastProgress["stateOperators"]} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [r.window_start.strftime("%H:%M") for r in spark.read.parquet(f"{root}/out").collect()] == ["09:00"]
+
+
 def test_processing_time_trigger_runs_until_stopped(spark):
     root = run_folder(spark, "trigger")
     landing = f"{root}/landing"
