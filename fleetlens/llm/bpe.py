@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Each match of the split pattern is encoded by itself: a segment tree over its
-byte positions holds the rank of the pair that starts at each live position,
-so the leftmost pair of lowest rank is the root, and a merge changes three
-leaves. Tasks remember matches they have encoded.
+Each match of the split pattern is encoded by itself. For a short one, a plain
+list of the pairs' ranks is searched before each merge. For a long one, a segment
+tree over its byte positions holds the rank of the pair that starts at each live
+position, so the leftmost pair of lowest rank is the root, and a merge changes
+three leaves. Tasks remember matches they have encoded.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Matches that a task remembers at once; the store starts anew beyond that.
 REMEMBERED = 300_000
 
+#: Bytes up to which searching a list costs less than keeping a tree.
+SHORT = 64
+
 _NO_PAIR = 1 << 62
 
 
@@ -34,6 +38,24 @@ def merge_pieces(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of ``data``: merge the leftmost adjacent pair of lowest rank until no pair has a rank."""
     if data in ranks:
         return [ranks[data]]
+    return _merge_short(data, ranks) if len(data) <= SHORT else _merge_long(data, ranks)
+
+
+def _merge_short(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    rank_of = ranks.get
+    starts = list(range(len(data) + 1))  # of the pieces, and the end
+    pairs = [rank_of(data[i : i + 2], _NO_PAIR) for i in range(len(data) - 1)]
+    while pairs and (least := min(pairs)) != _NO_PAIR:
+        i = pairs.index(least)
+        del pairs[i], starts[i + 1]
+        if i < len(pairs):
+            pairs[i] = rank_of(data[starts[i] : starts[i + 2]], _NO_PAIR)
+        if i:
+            pairs[i - 1] = rank_of(data[starts[i - 1] : starts[i + 1]], _NO_PAIR)
+    return [ranks[data[start:end]] for start, end in zip(starts, starts[1:])]
+
+
+def _merge_long(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(data)
     size = 1 << (n - 1).bit_length()
     after, before = list(range(1, n + 2)), list(range(-1, n))  # live neighbours of each position

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -232,6 +233,34 @@ def test_byte_pair_encoding(docs, rows, empty):
         assert np.concatenate([bpe.merge_pieces(m.encode(), ranks) for m in bpe._Encoder(ranks).matches(text)]).tolist() == reference.encode_ordinary(text)
 
 
+def test_short_and_long_matches_encode_alike():
+    ranks = bpe.load_ranks(open(bpe.default_ranks()).read().splitlines())
+    reference = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(3)
+    for letters in ("aehinorst", "ab", "éüñaeost", "日本語の人"):
+        for n in range(1, 2 * bpe.SHORT):
+            word = "".join(rng.choice(list(letters), n))
+            assert bpe.merge_pieces(word.encode(), ranks) == reference.encode_ordinary(word)
+
+
+def test_words_take_few_steps_to_encode():
+    ranks = bpe.load_ranks(open(bpe.default_ranks()).read().splitlines())
+    steps = 0
+
+    def count(frame, event, arg):
+        nonlocal steps
+        steps += event == "line"
+        return count
+
+    word, before = b" toerorered", sys.gettrace()
+    sys.settrace(count)
+    try:
+        ids = bpe.merge_pieces(word, ranks)
+    finally:
+        sys.settrace(before)
+    assert len(ids) > 1 and steps < 10 * len(word)
+
+
 def test_token_counts(docs, rows):
     import sentencepiece
 
