@@ -21,6 +21,12 @@ def select_readings(df: DataFrame, start: str, end: str, vehicles: Sequence[str]
     return df.filter(cond)
 
 
+def minute_layout_folders(day: str) -> str:
+    """The folders, as a glob, that hold one day in the year/month/day/hour/minute folder layout."""
+    y, m, d = day.split("-")
+    return f"year={y}/month={m}/day={d}/hour=*/minute=*"
+
+
 def select_minute_layout_day(df: DataFrame, day: str) -> DataFrame:
     """Readings of one day from the year/month/day/hour/minute folder layout, filtered on the folder columns."""
     y, m, d = day.split("-")

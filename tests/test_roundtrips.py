@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import with_time_columns
 from fleetlens.plans import batch
-from fleetlens.schemas import PROCESSED_COLUMNS, READING_COLUMNS
+from fleetlens.schemas import PROCESSED_COLUMNS, READING_COLUMNS, TOPIC_RECORD
 from fleetlens.sources import tables
 from fleetlens.sources.topic import decode_readings
 from tests.compare import assert_same_rows
@@ -91,6 +91,17 @@ def test_minute_layout_returns_the_selected_day(spark, sf):
     assert_same_rows(actual.collect(), expected.collect(), rel=0)
 
 
+@pytest.mark.parametrize("times, hours", [(["2025-03-25T07:05:00Z", "2025-03-25T07:05:00Z", "2025-03-25T23:59:59Z", "2025-03-26T07:05:00Z", None], ["07", "07", "23"]), (["2025-03-26T07:05:00Z", None], []), ([], [])])
+def test_minute_layout_lists_only_the_selected_day(spark, tmp_path, times, hours):
+    at = dt.datetime(2025, 3, 26)
+    rows = [(0, i, "made-up", None, json.dumps({"vehicle_id": "V", "timestamp": time}).encode() if time else None, at) for i, time in enumerate(times)]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{tmp_path}/telemetry_topic.parquet")
+    actual = batch.minute_layout_ingest(spark, str(tmp_path))
+    assert sorted(r.hour for r in actual.collect()) == hours
+    assert all("/year=2025/month=03/day=25/" in file for file in actual.inputFiles())
+    assert actual.columns == PROCESSED_COLUMNS
+
+
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
 
 
