op4_quality_rules: the quality report no longer moves the texts

Symptom: The report on quality rules shuffled more than it read, although it returns only numbers.
Evidence: The words that boilerplate lines hold were counted in the cleaned text, after the join with these lines, so every text went through that join: 115 of 133 MB shuffled on 0.10 GB of documents.
Fix: The words of a line are counted where the lines are looked up, and the join carries these counts. The text is left out of it unless the cleaned text is asked for. A line is also normalised once instead of twice.
Effect: at 0.6 GB of input CPU 688 -> 549 s, shuffle 0.83 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 136 -> 84 MB; at 6 GB of input CPU 5062 -> 3674 s, shuffle 8.24 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.20 GB, longest task 66 -> 52 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 366 -> 299 s, shuffle 0.25 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -84,9 +84,13 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _line_key(line: Column) -> Column:
-    """Hash of a line without regard to A-Z case and white space; null for a line without a word."""
-    plain = F.trim(F.regexp_replace(lower_ascii(line), r"[\x20\x09-\x0D]+", " "))
+def _plain(line: Column) -> Column:
+    """``line`` without regard to A-Z case, its words one space apart; empty for a line without a word."""
+    return F.trim(F.regexp_replace(lower_ascii(line), r"[\x20\x09-\x0D]+", " "))
+
+
+def _key(plain: Column) -> Column:
+    """Hash of a plain line; null for an empty one."""
     return F.when(plain != "", F.xxhash64(plain))
 
 
@@ -95,9 +99,21 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_host": F.coalesce("source", F.lit("")), "_doc": F.xxhash64(F.coalesce("text", F.lit("")))})
 
 
+def _plain_lines(docs: DataFrame) -> DataFrame:
+    """The keys of every text, and its ``_plain`` lines, so that each line is made plain once."""
+    return _keyed(docs).select("_host", "_doc", F.transform(_lines(F.col("text")), _plain).alias("_plain"))
+
+
 def _document_lines(docs: DataFrame) -> DataFrame:
-    keys = F.array_distinct(F.transform(_lines(F.col("text")), _line_key))
-    return _keyed(docs).select("_host", "_doc", F.explode(keys).alias("_line")).filter("_line is not null")
+    keys = F.array_distinct(F.transform("_plain", _key))
+    return _plain_lines(docs).select("_host", "_doc", F.explode(keys).alias("_line")).filter("_line is not null")
+
+
+def _counted_lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word: its key ``_line``, its place ``_at`` in the text and its number of words ``_n``."""
+    n = lambda plain: F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
+    lines = F.transform("_plain", lambda plain, at: F.struct(_key(plain).alias("_line"), at.alias("_at"), n(plain).alias("_n")))
+    return _plain_lines(docs).select("_host", "_doc", F.inline(lines)).filter("_line is not null")
 
 
 def boilerplate_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -108,7 +124,7 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     return shared.filter((F.col("n") > rules.min_documents) | (F.col("n") > rules.max_share * F.col("documents"))).select("_host", "_line")
 
 
-@own_columns("_host", "_doc", "_drop", "_words", "_lines", "_grams")
+@own_columns("_host", "_doc", "_drop", "_gone", "_words", "_lines", "_grams")
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``docs`` with its statistics, ``base_failed``, ``clean_text``, ``removed_words`` and ``kept``.
 
@@ -120,18 +136,21 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     like an added one are replaced.
     """
     frequent = stored(boilerplate_lines(docs, rules), docs.sparkSession, "boilerplate-lines")
-    hits = _document_lines(docs).join(frequent, ["_host", "_line"]).groupBy("_host", "_doc").agg(F.collect_set("_line").alias("_drop"))
-    stays = lambda line: ~F.coalesce(F.array_contains("_drop", _line_key(line)), F.lit(False))
+    # The words are counted where the lines are found, so a text only moves where its clean form is asked for.
+    # As a set, the lines of copies of one text count once.
+    lines = _counted_lines(docs).join(frequent, ["_host", "_line"]).groupBy("_host", "_doc")
+    hits = lines.agg(F.collect_set("_line").alias("_drop"), F.collect_set(F.struct("_at", "_n")).alias("_gone"))
+    stays = lambda line: ~F.coalesce(F.array_contains("_drop", _key(_plain(line))), F.lit(False))
     clean = F.when(F.col("_drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(_lines(F.col("text")), stays), "\n"))
-    removed = F.when(F.col("_drop").isNull(), F.lit(0)).otherwise(F.col("n_words") - F.size(words(F.col("clean_text"))))
+    removed = F.aggregate("_gone", F.lit(0).cast("bigint"), lambda total, line: total + line["_n"])
     return (
         text_statistics(_keyed(docs))
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | (F.col("n_repeat_words") > rules.max_repeated * F.col("n_words")))
         .join(hits, ["_host", "_doc"], "left")
         .withColumn("clean_text", clean)
-        .withColumn("removed_words", removed.cast("bigint"))
+        .withColumn("removed_words", F.coalesce(removed, F.lit(0).cast("bigint")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") <= rules.max_removed * F.col("n_words")))
-        .drop("_host", "_doc", "_drop")
+        .drop("_host", "_doc", "_drop", "_gone")
     )
 
 

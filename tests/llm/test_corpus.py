@@ -105,6 +105,23 @@ def test_boilerplate_of_a_small_share_goes(spark):
     assert cleaned == {i: f"text {i}" for i in range(2030) if line(i) == "menu of the site"}
 
 
+def test_removed_words_are_those_missing_from_the_clean_text(spark):
+    # Made-up documents: a shared line once, several times in other spellings, in copies of a text, and without a host.
+    shared = ["Menu of the site", "  MENU of\tthe  site\r", "menu of the site\u00a0Ä"]
+    rows = [(i, "\n".join([f"own text {i % 40}", *shared[: i % 4], " ", shared[0] * (i % 2)]), None if i % 3 else "h") for i in range(200)]
+    rows += [*rows[:20], (None, None, None), (1, "", "h"), (2, " \n\n", None)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    judged = quality.judge_quality(df, quality.QualityRules(min_words=1)).collect()
+    assert len(judged) == len(rows) and {r.removed_words for r in judged} == {0, 8, 16}
+    assert all(r.removed_words == r.n_words - len(WORDS.findall(r.clean_text)) for r in judged)
+
+
+def test_the_quality_report_moves_no_text(docs):
+    plan = quality.quality_report(docs)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line)
+    assert "n_words#" in plan[at + 1] and " text#" not in plan[at + 1]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_near_groups(docs, rows, width, percent, empty):
     sets = []
