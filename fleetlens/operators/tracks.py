device_tracks: positions on one drive travel as one row

Symptom: Telling devices apart shuffled far more than it read, twice for every position.
Evidence: On 1.1 million readings, event logs show 264 MB shuffled: 123 MB for positions with the tracks found for them, and 89 MB for positions copied to all neighbouring groups.
Fix: Positions that follow each other on a drive and lie in the same groups go on as one row after the comparison. Copies go only to groups to the north and east, which is enough for any two near positions to meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2387 -> 1784 s, shuffle 3.38 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 109 -> 95 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 11268 -> 8968 s, shuffle 24.02 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 64 -> 53 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3352 -> 2926 s, shuffle 3.76 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 150 -> 160 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -2,7 +2,7 @@
 
 Two positions belong to one track if a vehicle can have driven from one to the
 other within a few minutes. Positions are compared in groups of one id, a few
-minutes and one region, each with the positions just outside it, so an id that
+minutes and one region, each with positions just outside it, so an id that
 many devices share is spread over many tasks. Tracks found in several groups
 are then joined up through the positions that these have in common.
 """
@@ -28,12 +28,17 @@ POSITION = ["at", "lat", "lon"]
 
 
 def _around(reach_km: float) -> Column:
-    """The regions ``(row, col)`` that a place within ``reach_km`` of ``lat`` and ``lon`` can lie in."""
+    """The regions ``(row, col)`` of ``lat`` and ``lon``: their own and those within ``reach_km`` to the north and east.
+
+    Of two places so close, the southern one is in the other's row and the
+    western one in the other's column, so they have a region in common.
+    """
     angle = 1.001 * reach_km / EARTH_RADIUS_KM  # a little more, so that rounding leaves nobody out
-    rows = F.sequence(*(F.floor((F.col("lat") + side * math.degrees(angle)) / REGION_DEGREES) for side in (-1, 1)))
+    rows = F.sequence(*(F.floor((F.col("lat") + north) / REGION_DEGREES) for north in (0.0, math.degrees(angle))))
     # Meridians are closest together at the poles, where only whole circles are regions.
-    wide = F.degrees(F.asin(F.least(F.lit(math.sin(angle)) / F.cos(F.radians("lat")), F.lit(1.0))))
-    columns = F.sequence(*(F.floor((F.col("lon") + 180 + side * wide) / REGION_DEGREES) for side in (-1, 1)))
+    part = F.lit(math.sin(angle)) / F.cos(F.radians("lat"))
+    wide = F.when(part < 1, F.degrees(F.asin(part))).otherwise(180.0)
+    columns = F.sequence(*(F.floor((F.col("lon") + 180 + east) / REGION_DEGREES) for east in (F.lit(0.0), wide)))
     columns = F.array_distinct(F.transform(columns, lambda c: F.pmod(c, F.lit(int(360 / REGION_DEGREES)))))
     polar = lambda row: (row * REGION_DEGREES >= LAST_LATITUDE) | (row * REGION_DEGREES < -LAST_LATITUDE)
     of_row = lambda row: F.transform(F.when(polar(row), F.array(F.lit(0).cast("bigint"))).otherwise(columns), lambda c: F.struct(row.alias("row"), c.alias("col")))
@@ -62,6 +67,19 @@ def first_reached(at: np.ndarray, lat: np.ndarray, lon: np.ndarray, gap: int, sl
     return first
 
 
+def run_starts(at: np.ndarray, lat: np.ndarray, lon: np.ndarray, groups: np.ndarray, gap: int, slack_km: float, speed_kmh: float) -> np.ndarray:
+    """Where runs start among positions in order of ``groups`` and time: within a run, each one is surely joined with the next.
+
+    The way along a meridian and the equator is at least the distance. Without
+    trigonometry every machine finds the same runs, so each run is the same in
+    all groups that hold it.
+    """
+    time = np.diff(at)
+    km = (np.abs(np.diff(lat)) + np.abs(np.diff(lon))) * (math.radians(1.001) * EARTH_RADIUS_KM)
+    joined = (groups[1:] == groups[:-1]) & (time <= gap) & (km <= slack_km + speed_kmh * time / MICROS_PER_HOUR)
+    return np.flatnonzero(np.concatenate([[True], ~joined]))
+
+
 def device_tracks(readings: DataFrame, gap_minutes: int = 5, slack_km: float = 1.0, speed_kmh: float = 200.0) -> DataFrame:
     """One row per track of a vehicle id, with ``shared`` where another track of the id overlaps it in time.
 
@@ -78,22 +96,31 @@ def device_tracks(readings: DataFrame, gap_minutes: int = 5, slack_km: float = 1
     rows = readings.filter("vehicle_id is not null and timestamp is not null").filter(valid)
     rows = rows.select("vehicle_id", F.unix_micros("timestamp").alias("at"), lat.alias("lat"), lon.alias("lon")).distinct()
     slots = F.array_distinct(F.array(F.floor(F.col("at") / span), F.floor((F.col("at") + gap) / span)))
-    placed = rows.withColumn("slot", F.explode(slots)).select("*", F.inline(_around(slack_km + speed_kmh * gap_minutes / 60)))
+    places = rows.withColumns({"slots": slots, "regions": _around(slack_km + speed_kmh * gap_minutes / 60)})
+    placed = places.select("vehicle_id", *POSITION, F.xxhash64("slots", "regions").alias("groups"), F.explode("slots").alias("slot"), "regions")
+    placed = placed.select("vehicle_id", *POSITION, "groups", "slot", F.inline("regions"))
 
     def join_up(group: pd.DataFrame) -> pd.DataFrame:
         given = [group[c].to_numpy() for c in POSITION]
         order = np.lexsort(given[::-1])
         own = dict(zip(POSITION, (values[order] for values in given), strict=True))
         first = first_reached(*own.values(), gap, slack_km, speed_kmh)
-        return pd.DataFrame({"vehicle_id": group["vehicle_id"].iloc[0], **own, **{f"first_{c}": own[c][first] for c in POSITION}})
-
-    schema = "vehicle_id string, at bigint, lat double, lon double, first_at bigint, first_lat double, first_lon double"
+        # Positions that are in the same groups, one after the other, go on as one row.
+        groups = group["groups"].to_numpy()[order]
+        by_groups = np.argsort(groups, kind="stable")
+        starts = run_starts(*(own[c][by_groups] for c in POSITION), groups[by_groups], gap, slack_km, speed_kmh)
+        ends = np.append(starts[1:], len(order))
+        run, last = by_groups[starts], by_groups[ends - 1]
+        heads = {f"first_{c}": own[c][first[run]] for c in POSITION}
+        return pd.DataFrame({"vehicle_id": group["vehicle_id"].iloc[0], **{c: own[c][run] for c in POSITION}, "end": own["at"][last], "n": ends - starts, **heads})
+
+    schema = "vehicle_id string, at bigint, lat double, lon double, end bigint, n bigint, first_at bigint, first_lat double, first_lon double"
     found = placed.groupBy("vehicle_id", "slot", "row", "col").applyInPandas(join_up, schema)
-    # A position is in few groups; the parts of tracks that it belongs to there are one.
+    # A run is in few groups; the parts of tracks that it belongs to there are one.
     head = F.struct("vehicle_id", *(f"first_{c}" for c in POSITION))
-    once = found.groupBy("vehicle_id", *POSITION).agg(F.collect_set(head).alias("parts"))
+    once = found.groupBy("vehicle_id", *POSITION, "end", "n").agg(F.collect_set(head).alias("parts"))
     ensure_checkpoint_dir(readings.sparkSession)
-    seen = once.groupBy("parts").agg(F.min(F.struct(*POSITION)).alias("start"), F.max("at").alias("end"), F.count("*").alias("positions")).checkpoint()
+    seen = once.groupBy("parts").agg(F.min(F.struct(*POSITION)).alias("start"), F.max("end").alias("end"), F.sum("n").alias("positions")).checkpoint()
     part = F.array_min("parts")
     names = components(seen.filter(F.size("parts") > 1).select(F.explode("parts").alias("a"), part.alias("b")))
     tracks = seen.withColumn("node", part).join(names, "node", "left").groupBy(F.coalesce("component", "node").alias("track"))

@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
-from fleetlens.operators.tracks import device_tracks
+from fleetlens.operators.tracks import _around, device_tracks, run_starts
 from fleetlens.sources import tables
 from tests.compare import assert_same_rows
 from tests.test_runs import kilometres
@@ -61,3 +62,26 @@ def test_edges_of_groups(spark):
     assert len(want) > 20 and len({row[-1] for row in want}) == 2
     assert_same_rows(device_tracks(spark.createDataFrame(rows, SCHEMA)).collect(), want)
     assert device_tracks(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_positions_reach_regions_to_the_north_and_east_only(spark):
+    places = spark.createDataFrame([(10.5, 20.5), (10.95, 20.95), (10.05, 20.05), (10.5, 179.95)], "lat double, lon double")
+    found = [sorted(map(tuple, r.regions)) for r in places.select(_around(18.0).alias("regions")).collect()]
+    assert found == [[(10, 200)], [(10, 200), (10, 201), (11, 200), (11, 201)], [(10, 200)], [(10, 0), (10, 359)]]
+
+
+def test_a_steady_drive_is_one_run_until_its_groups_change():
+    at, lat = np.arange(100) * 1_000_000, 10 + np.arange(100) * 1e-4
+    groups = np.repeat([1, 2], 50)
+    assert run_starts(at, lat, np.zeros(100), groups, 300_000_000, 1.0, 200.0).tolist() == [0, 50]
+    lat[70:] += 1.0  # another device, too far away to be the same one
+    assert run_starts(at, lat, np.zeros(100), groups, 300_000_000, 1.0, 200.0).tolist() == [0, 50, 70]
+
+
+def test_parallel_drives_across_groups(spark):
+    # Made-up drives of two devices under one id, through several regions and periods, with repeated and simultaneous readings.
+    rows = [("V", BASE + dt.timedelta(seconds=20 * i), (10.7 + 0.003 * i + 2 * k, 20.8 + 0.002 * i)) for i in range(200) for k in range(2)]
+    rows += rows[::7]
+    want = tracks_of(rows)
+    assert [row[-2:] for row in want] == [(200, True)] * 2
+    assert_same_rows(device_tracks(spark.createDataFrame(rows, SCHEMA)).collect(), want)
